@@ -9,41 +9,52 @@ each true class by its share of rows, as Spark's multiclass evaluator does
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 METRICS = ("accuracy", "f1_score", "precision", "recall")
 
 
-def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Rows per ``(label, prediction)`` pair that occurs."""
-    return scored.groupBy(F.col(label).alias("label"), F.col(prediction).alias("prediction")).agg(
+def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction",
+                     keys: Sequence[str] = ()) -> DataFrame:
+    """Rows per ``(keys..., label, prediction)`` that occurs."""
+    return scored.groupBy(*keys, F.col(label).alias("label"), F.col(prediction).alias("prediction")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
-def weighted_metrics(confusion: DataFrame) -> DataFrame:
-    """One row: accuracy, f1_score, precision and recall (weighted by the
-    true class share)."""
-    c = confusion.select(F.col("label").cast("double").alias("label"),
+def weighted_metrics(confusion: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group: accuracy, f1_score, precision and recall (weighted by the
+    true class share) from confusion counts."""
+    keys = list(keys)
+    c = confusion.select(*keys, F.col("label").cast("double").alias("label"),
                          F.col("prediction").cast("double").alias("prediction"), "n")
-    truth = c.groupBy(F.col("label").alias("cls")).agg(
+    truth = c.groupBy(*keys, F.col("label").alias("cls")).agg(
         F.sum("n").alias("n_c"),
         F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("tp"),
     )
-    predicted = c.groupBy(F.col("prediction").alias("cls")).agg(F.sum("n").alias("pred_c"))
-    per = truth.join(predicted, "cls", "left").fillna(0, ["pred_c"])
+    predicted = c.groupBy(*keys, F.col("prediction").alias("cls")).agg(F.sum("n").alias("pred_c"))
+    per = truth.join(predicted, [*keys, "cls"], "left").fillna(0, ["pred_c"])
     p = F.when(F.col("pred_c") > 0, F.col("tp") / F.col("pred_c")).otherwise(F.lit(0.0))
     r = F.col("tp") / F.col("n_c")
     f = F.when((p + r) > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
-    per = per.select("n_c", "tp", p.alias("p"), r.alias("r"), f.alias("f"))
+    per = per.select(*keys, "n_c", "tp", p.alias("p"), r.alias("r"), f.alias("f"))
     total = F.sum("n_c")
-    return per.agg(
+    aggs = [
         (F.sum("tp") / total).alias("accuracy"),
         (F.sum(F.col("n_c") * F.col("f")) / total).alias("f1_score"),
         (F.sum(F.col("n_c") * F.col("p")) / total).alias("precision"),
         (F.sum(F.col("n_c") * F.col("r")) / total).alias("recall"),
-    )
+    ]
+    return per.groupBy(*keys).agg(*aggs) if keys else per.agg(*aggs)
+
+
+def weighted_metrics_by(scored: DataFrame, keys: Sequence[str], label: str = "label",
+                        prediction: str = "prediction") -> DataFrame:
+    """Weighted metrics of scored rows per group (one confusion pass)."""
+    return weighted_metrics(confusion_counts(scored, label, prediction, keys), keys)
 
 
 def metrics_long(metrics: DataFrame) -> DataFrame:

@@ -285,8 +285,8 @@ def distinct_row_counts(df: DataFrame, key: str = "batch_id") -> DataFrame:
     )
 
 
-_TWO_64 = 18446744073709551616
-_TWO_63 = 9223372036854775808
+_TWO_64 = "18446744073709551616"
+_TWO_63 = "9223372036854775808"
 
 
 def _u64_hex(c: F.Column) -> F.Column:

@@ -28,3 +28,18 @@ CASES = [
 @pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, job, reference):
     assert_matches(job(spark, odd_dir), reference, odd_dir)
+
+
+def test_fingerprint_ignores_order_and_sees_changes(spark, data_dir):
+    from churnwatch.operators import quality
+    from churnwatch.sources.tables import read_table
+
+    t = read_table(spark, data_dir, "training_records")
+    base = {r.batch_id: r for r in quality.fingerprint(t).collect()}
+    shuffled = {r.batch_id: r for r in quality.fingerprint(t.repartition(7).orderBy("tenure")).collect()}
+    assert {k: v.digest for k, v in base.items()} == {k: v.digest for k, v in shuffled.items()}
+    assert all(len(v.digest) == 32 for v in base.values())
+    changed = t.withColumn("tenure", t.tenure + (t.tenure == 5).cast("int"))
+    other = {r.batch_id: r.digest for r in quality.fingerprint(changed).collect()}
+    assert other["ALL"] != base["ALL"].digest
+    assert base["ALL"].n_rows == t.count()
