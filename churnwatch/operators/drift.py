@@ -79,7 +79,7 @@ def feature_stats(long: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def edges_from_stats(stats: DataFrame, bins: int = BINS) -> DataFrame:
+def edges_from_stats(stats: DataFrame, bins: int = BINS, scope: Sequence[str] = ()) -> DataFrame:
     """Baseline range per feature: ``lo``/``hi`` of the mean-filled values.
 
     Filled rows take the mean, which lies inside ``[vmin, vmax]`` up to
@@ -91,6 +91,7 @@ def edges_from_stats(stats: DataFrame, bins: int = BINS) -> DataFrame:
     hi = F.greatest(F.col("vmax"), fill)
     return (
         stats.select(
+            *scope,
             "feature",
             F.col("n_rows").alias("base_rows"),
             F.col("n_values").alias("base_values"),
@@ -113,16 +114,24 @@ def bucket_of(x: Column, lo: Column, hi: Column, width: Column, bins: int = BINS
     )
 
 
+def _small(df: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Broadcast a per-feature table; one scoped by other keys (one baseline
+    per key) is left to the planner's size check."""
+    return df if scope else F.broadcast(df)
+
+
 def binned_counts(long: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
-                  bins: int = BINS) -> DataFrame:
+                  bins: int = BINS, scope: Sequence[str] = ()) -> DataFrame:
     """Bucket counts of mean-filled values on the baseline's edges, in one pass.
 
     Output per group, feature and bucket (``-1`` and ``bins`` hold the values
     below and above the range): ``n``, plus the group's ``n_rows``,
-    ``n_values`` and ``mean`` repeated on each row.
+    ``n_values`` and ``mean`` repeated on each row. ``scope`` names key
+    columns the edges are given per (a baseline per key); they must be among
+    ``keys``.
     """
-    e = edges.select("feature", "lo", "hi", "width")
-    j = long.join(F.broadcast(e), "feature", "left")
+    e = edges.select(*scope, "feature", "lo", "hi", "width")
+    j = long.join(_small(e, scope), [*scope, "feature"], "left")
     x = F.col("x")
     partial = (
         j.withColumn("bucket", bucket_of(x, F.col("lo"), F.col("hi"), F.col("width"), bins))
@@ -152,13 +161,13 @@ def binned_counts(long: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
     )
 
 
-def bucket_grid(edges: DataFrame, bins: int = BINS) -> DataFrame:
+def bucket_grid(edges: DataFrame, bins: int = BINS, scope: Sequence[str] = ()) -> DataFrame:
     """``(feature, bucket)`` for buckets ``0..bins-1`` of every scorable feature
     (a baseline with values and ``hi > lo``)."""
     return (
         edges.filter(F.col("hi") > F.col("lo"))
         .select(
-            "feature", "lo", "hi", "width",
+            *scope, "feature", "lo", "hi", "width",
             F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bucket"),
         )
     )
@@ -177,7 +186,7 @@ def edge_table(edges: DataFrame, bins: int = BINS) -> DataFrame:
 
 
 def in_range_histogram(counts: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
-                       bins: int = BINS) -> DataFrame:
+                       bins: int = BINS, scope: Sequence[str] = ()) -> DataFrame:
     """Complete ``(keys, feature, bucket 0..bins-1)`` grid with counts ``n``
     (0 for empty buckets) and the group's ``n_out_of_range`` and in-range
     ``total``, for every group and scorable feature present in ``counts``."""
@@ -191,8 +200,8 @@ def in_range_histogram(counts: DataFrame, edges: DataFrame, keys: Sequence[str]
         )
     )
     # Groups x buckets: an equi-join on feature with the bounded bucket grid.
-    grid = per_group.join(F.broadcast(bucket_grid(edges, bins).select("feature", "bucket")),
-                          "feature", "inner")
+    grid = per_group.join(_small(bucket_grid(edges, bins, scope).select(*scope, "feature", "bucket"), scope),
+                          [*scope, "feature"], "inner")
     return (
         grid.join(counts.filter(in_range).select(*keys, "feature", "bucket", "n"),
                   [*keys, "feature", "bucket"], "left")
@@ -228,16 +237,21 @@ class DriftModel:
 
     ``edges`` (one row per feature) and ``base_hist`` (features x buckets rows)
     are bounded by the feature count, so they are broadcast to the
-    production-side plans.
+    production-side plans. With ``scope`` keys the baseline is given per key
+    (for instance one baseline per replayed cycle); production groups then
+    carry the same keys and are scored against their own baseline.
     """
 
-    def __init__(self, baseline_long: DataFrame, features: Sequence[str], bins: int = BINS):
+    def __init__(self, baseline_long: DataFrame, features: Sequence[str], bins: int = BINS,
+                 scope: Sequence[str] = ()):
         self.bins = bins
         self.features = list(features)
-        stats = feature_stats(baseline_long)
-        self.edges = edges_from_stats(stats, bins)
-        self.base_counts = binned_counts(baseline_long, self.edges, (), bins)
-        self.base_hist = with_share(in_range_histogram(self.base_counts, self.edges, (), bins))
+        self.scope = list(scope)
+        stats = feature_stats(baseline_long, self.scope)
+        self.edges = edges_from_stats(stats, bins, self.scope)
+        self.base_counts = binned_counts(baseline_long, self.edges, self.scope, bins, self.scope)
+        self.base_hist = with_share(in_range_histogram(self.base_counts, self.edges, self.scope, bins,
+                                                       self.scope))
 
     @classmethod
     def fit(cls, baseline: DataFrame, features: Sequence[str] | None = None,
@@ -246,13 +260,22 @@ class DriftModel:
         return cls(numeric_long(baseline, features, (), spec), features, bins)
 
     def _base_shares(self) -> DataFrame:
-        return F.broadcast(self.base_hist.select("feature", "bucket", F.col("share").alias("e")))
+        shares = self.base_hist.select(*self.scope, "feature", "bucket", F.col("share").alias("e"))
+        return _small(shares, self.scope)
+
+    def _keys(self, keys: Sequence[str]) -> list[str]:
+        keys = list(keys)
+        missing = [k for k in self.scope if k not in keys]
+        if missing:
+            raise ValueError(f"production groups must carry the baseline keys {missing}")
+        return keys
 
     def production_hist(self, production_long: DataFrame,
                         keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
         """Production histogram on the baseline edges and per-group statistics."""
-        counts = binned_counts(production_long, self.edges, keys, self.bins)
-        hist = with_share(in_range_histogram(counts, self.edges, keys, self.bins))
+        keys = self._keys(keys)
+        counts = binned_counts(production_long, self.edges, keys, self.bins, self.scope)
+        hist = with_share(in_range_histogram(counts, self.edges, keys, self.bins, self.scope))
         stats = counts.groupBy(*keys, "feature").agg(
             F.first("n_rows").alias("n_rows"),
             F.first("n_values").alias("n_values"),
@@ -269,7 +292,7 @@ class DriftModel:
         NULL on every bucket when production has nothing in range."""
         hist, _ = self.production_hist(production_long, keys)
         return (
-            hist.join(self._base_shares(), ["feature", "bucket"], "inner")
+            hist.join(self._base_shares(), [*self.scope, "feature", "bucket"], "inner")
             .select(*keys, "feature", "bucket", "e", F.col("share").alias("a"))
             .withColumn("term", psi_term(F.col("a"), F.col("e")))
         )
@@ -283,9 +306,10 @@ class DriftModel:
         row appear with status ``no_data``; by default the groups seen in the
         production rows are scored. Every fitted feature is reported.
         """
+        keys = self._keys(keys)
         hist, stats = self.production_hist(production_long, keys)
         terms = (
-            hist.join(self._base_shares(), ["feature", "bucket"], "inner")
+            hist.join(self._base_shares(), [*self.scope, "feature", "bucket"], "inner")
             .groupBy(*keys, "feature")
             .agg(F.sum(psi_term(F.col("share"), F.col("e"))).alias("psi_sum"))
         )
@@ -296,9 +320,10 @@ class DriftModel:
         else:
             spark = production_long.sparkSession
             frame = expand_features(spark.range(1), (), self.features)
-        feats = F.broadcast(self.edges.select("feature", "base_rows", "base_values", "lo", "hi"))
+        feats = _small(self.edges.select(*self.scope, "feature", "base_rows", "base_values", "lo", "hi"),
+                       self.scope)
         out = (
-            frame.join(feats, "feature", "left")
+            frame.join(feats, [*self.scope, "feature"], "left")
             .join(stats, [*keys, "feature"], "left")
             .join(terms, [*keys, "feature"], "left")
         )

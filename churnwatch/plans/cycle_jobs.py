@@ -202,12 +202,32 @@ def value_counts(training: DataFrame, backlog: DataFrame, exports: DataFrame) ->
     return long.groupBy("source", "batch_id", "feature", "x").agg(F.sum("w").alias("w"))
 
 
+def _advance(train: dict, back: dict, batch: str, verdict: int, repromote: bool) -> tuple[dict, dict]:
+    """Table contents after one cycle, as multiplicities of (source, batch)."""
+    back = {k: m for k, m in back.items() if k[1] != batch}
+    back[("E", batch)] = 1
+    if verdict == 1:
+        train = dict(train)
+        for k, m in back.items():
+            train[k] = train.get(k, 0) + m
+        if not repromote:
+            back = {}
+    return train, back
+
+
 def replay(spark: SparkSession, data_dir: str, repromote: bool = False,
            threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Replay the drift-gated cycle over every export batch after the training
-    table's last batch, in order. Tables are multisets of (source, batch)
-    parts with multiplicities; each cycle's verdict is one Spark job over the
-    weighted value counts."""
+    table's last batch, in order.
+
+    Tables are multisets of ``(source, batch)`` parts, tracked on the driver
+    as multiplicities (one number per part). Verdicts are computed ahead: one
+    Spark job scores every remaining cycle against the baseline it would have
+    if all earlier remaining cycles drifted, each cycle's baseline being the
+    weighted value counts of its parts (a scoped ``DriftModel``). The driver
+    then walks the verdicts; at the first cycle that does not drift the plan
+    is redone from there, so a replay where every cycle drifts costs one job.
+    """
     shared_folder(spark)
     training = read_table(spark, data_dir, "training_records")
     backlog = read_table(spark, data_dir, "backlog_records")
@@ -216,35 +236,41 @@ def replay(spark: SparkSession, data_dir: str, repromote: bool = False,
     sizes = {(r["source"], r["batch_id"]): r["n"] for r in
              vc.filter(F.col("feature") == CHURN.numeric[0]).groupBy("source", "batch_id")
              .agg(F.sum("w").alias("n")).collect()}
-    t_batches = sorted(b for s, b in sizes if s == "T")
+    t_batches = sorted(b for s_, b in sizes if s_ == "T")
     last = t_batches[-1] if t_batches else ""
-    later = sorted(b for s, b in sizes if s == "E" and b > last)
-    train_mult = {("T", b): 1 for b in t_batches}
-    if repromote:
-        back_mult = {("B", b): 1 for s, b in sizes if s == "B"}
-    else:
-        back_mult = {("B", b): 1 for s, b in sizes if s == "B" and b not in t_batches}
-    schema = "source string, batch_id string, mult long"
-    out = []
-    for step, b in enumerate(later, start=1):
-        mult = spark.createDataFrame([(s, bb, m) for (s, bb), m in train_mult.items()], schema)
-        base = vc.join(F.broadcast(mult), ["source", "batch_id"]).select(
-            "feature", "x", (F.col("w") * F.col("mult")).alias("w"))
-        prod = vc.filter((F.col("source") == "E") & (F.col("batch_id") == b)).select("feature", "x", "w")
-        scores = DriftModel(base, list(CHURN.numeric)).scores(prod)
-        v = drift.verdict(scores, (), threshold).first()["drift_detected"]
-        if v is None:
-            break
-        back_mult = {k: m for k, m in back_mult.items() if k[1] != b}
-        back_mult[("E", b)] = 1
-        if v == 1:
-            for k, m in back_mult.items():
-                train_mult[k] = train_mult.get(k, 0) + m
-            if not repromote:
-                back_mult = {}
-        t_rows = sum(sizes.get(k, 0) * m for k, m in train_mult.items())
-        b_rows = sum(sizes.get(k, 0) * m for k, m in back_mult.items())
-        out.append((b, step, int(v), int(t_rows), int(b_rows)))
+    later = sorted(b for s_, b in sizes if s_ == "E" and b > last)
+    train = {("T", b): 1 for b in t_batches}
+    back = {("B", b): 1 for s_, b in sizes if s_ == "B" and (repromote or b not in t_batches)}
+
+    def speculate(start: int, train: dict, back: dict) -> dict[int, int | None]:
+        rows, cycles = [], []
+        for i in range(start, len(later)):
+            rows += [(i, s_, b, m) for (s_, b), m in train.items()]
+            cycles.append((i, later[i]))
+            train, back = _advance(train, back, later[i], 1, repromote)
+        mult = spark.createDataFrame(rows, "cycle int, source string, batch_id string, mult long")
+        steps = spark.createDataFrame(cycles, "cycle int, batch_id string")
+        base = vc.join(mult, ["source", "batch_id"]).select(
+            "cycle", "feature", "x", (F.col("w") * F.col("mult")).alias("w"))
+        prod = vc.filter(F.col("source") == "E").join(steps, "batch_id").select("cycle", "feature", "x", "w")
+        model = DriftModel(base, list(CHURN.numeric), scope=["cycle"])
+        verdicts = drift.verdict(model.scores(prod, keys=["cycle"]), ["cycle"], threshold)
+        return {r["cycle"]: r["drift_detected"] for r in verdicts.collect()}
+
+    out, i = [], 0
+    while i < len(later):
+        planned = speculate(i, train, back)
+        while i < len(later):
+            v = planned.get(i)
+            if v is None:
+                return spark.createDataFrame(out, REPLAY_SCHEMA)
+            train, back = _advance(train, back, later[i], v, repromote)
+            t_rows = sum(sizes.get(k, 0) * m for k, m in train.items())
+            b_rows = sum(sizes.get(k, 0) * m for k, m in back.items())
+            out.append((later[i], i + 1, int(v), int(t_rows), int(b_rows)))
+            i += 1
+            if v != 1:
+                break
     return spark.createDataFrame(out, REPLAY_SCHEMA)
 
 
