@@ -185,32 +185,36 @@ def edge_table(edges: DataFrame, bins: int = BINS) -> DataFrame:
     )
 
 
+def group_summary(counts: DataFrame, keys: Sequence[str] = (), bins: int = BINS) -> DataFrame:
+    """One row per group and feature: ``n_rows``, ``n_values``,
+    ``n_out_of_range``, in-range ``total`` and ``hist``, a map from bucket to
+    count with at most ``bins`` entries (bounded whatever the data size)."""
+    in_range = F.col("bucket").between(0, bins - 1)
+    return counts.groupBy(*keys, "feature").agg(
+        F.first("n_rows").alias("n_rows"),
+        F.first("n_values").alias("n_values"),
+        F.sum(F.when(F.col("bucket").isin(-1, bins), F.col("n")).otherwise(F.lit(0))).alias("n_out_of_range"),
+        F.sum(F.when(in_range, F.col("n")).otherwise(F.lit(0))).alias("total"),
+        F.map_from_entries(F.collect_list(F.when(in_range, F.struct("bucket", "n")))).alias("hist"),
+    )
+
+
 def in_range_histogram(counts: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
                        bins: int = BINS, scope: Sequence[str] = ()) -> DataFrame:
     """Complete ``(keys, feature, bucket 0..bins-1)`` grid with counts ``n``
     (0 for empty buckets) and the group's ``n_out_of_range`` and in-range
     ``total``, for every group and scorable feature present in ``counts``."""
-    in_range = F.col("bucket").between(0, bins - 1)
-    per_group = (
-        counts.groupBy(*keys, "feature")
-        .agg(
-            F.sum(F.when(F.col("bucket").isin(-1, bins), F.col("n")).otherwise(F.lit(0)))
-            .alias("n_out_of_range"),
-            F.sum(F.when(in_range, F.col("n")).otherwise(F.lit(0))).alias("total"),
-        )
+    summary = group_summary(counts, keys, bins)
+    scorable = _small(edges.filter(F.col("hi") > F.col("lo")).select(*scope, "feature"), scope)
+    grid = summary.join(scorable, [*scope, "feature"], "inner").select(
+        *keys, "feature", "n_out_of_range", "total", "hist",
+        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bucket"),
     )
-    # Groups x buckets: an equi-join on feature with the bounded bucket grid.
-    grid = per_group.join(_small(bucket_grid(edges, bins, scope).select(*scope, "feature", "bucket"), scope),
-                          [*scope, "feature"], "inner")
-    return (
-        grid.join(counts.filter(in_range).select(*keys, "feature", "bucket", "n"),
-                  [*keys, "feature", "bucket"], "left")
-        .select(
-            *keys, "feature", "bucket",
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-            F.col("n_out_of_range").cast("long").alias("n_out_of_range"),
-            F.col("total").cast("long").alias("total"),
-        )
+    return grid.select(
+        *keys, "feature", "bucket",
+        F.coalesce(F.try_element_at(F.col("hist"), F.col("bucket")), F.lit(0)).cast("long").alias("n"),
+        F.col("n_out_of_range").cast("long").alias("n_out_of_range"),
+        F.col("total").cast("long").alias("total"),
     )
 
 
@@ -227,6 +231,13 @@ def psi_term(a: Column, e: Column, epsilon: float = EPSILON) -> Column:
     return (a - e) * F.log((a + F.lit(epsilon)) / (e + F.lit(epsilon)))
 
 
+def _local(df: DataFrame) -> DataFrame:
+    """Materialize a fitted parameter table (a few rows per feature) so later
+    plans carry it as a local relation instead of re-deriving it from the
+    baseline scan."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def expand_features(groups: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per group and listed feature."""
     return groups.select(*keys, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
@@ -235,9 +246,10 @@ def expand_features(groups: DataFrame, keys: Sequence[str], features: Sequence[s
 class DriftModel:
     """Baseline distribution fitted once, scored against many production groups.
 
+    Fitting costs two passes over the baseline (statistics, then counts);
     ``edges`` (one row per feature) and ``base_hist`` (features x buckets rows)
-    are bounded by the feature count, so they are broadcast to the
-    production-side plans. With ``scope`` keys the baseline is given per key
+    are then materialized as local tables, bounded by the feature count, and
+    broadcast to the production-side plans. With ``scope`` keys the baseline is given per key
     (for instance one baseline per replayed cycle); production groups then
     carry the same keys and are scored against their own baseline.
     """
@@ -249,9 +261,44 @@ class DriftModel:
         self.scope = list(scope)
         stats = feature_stats(baseline_long, self.scope)
         self.edges = edges_from_stats(stats, bins, self.scope)
-        self.base_counts = binned_counts(baseline_long, self.edges, self.scope, bins, self.scope)
-        self.base_hist = with_share(in_range_histogram(self.base_counts, self.edges, self.scope, bins,
-                                                       self.scope))
+        if self.scope:
+            base_counts = binned_counts(baseline_long, self.edges, self.scope, bins, self.scope)
+            self.base_hist = with_share(in_range_histogram(base_counts, self.edges, self.scope, bins,
+                                                           self.scope))
+        else:
+            self._fit_single(baseline_long, stats)
+
+    def _fit_single(self, baseline_long: DataFrame, stats: DataFrame) -> None:
+        """One baseline: two passes, each returning a few rows per feature.
+        The first gives the range and mean, the second the bucket counts of
+        the mean-filled values; shares are derived from those counts."""
+        spark = baseline_long.sparkSession
+        self.edges = _local(self.edges.join(stats.select("feature", "mean"), "feature"))
+        filled = F.coalesce(F.col("x"), F.col("mean"))
+        e = F.broadcast(self.edges.select("feature", "lo", "hi", "width", "mean"))
+        counts = (
+            baseline_long.join(e, "feature")
+            .select("feature", "w",
+                    bucket_of(filled, F.col("lo"), F.col("hi"), F.col("width"), self.bins).alias("bucket"))
+            .groupBy("feature", "bucket").agg(F.sum("w").alias("n"))
+            .collect()
+        )
+        per: dict[str, dict[int, int]] = {}
+        for r in counts:
+            if r["bucket"] is not None:
+                per.setdefault(r["feature"], {})[r["bucket"]] = r["n"]
+        rows = []
+        for edge in self.edges.collect():
+            if edge["lo"] is None or not edge["hi"] > edge["lo"]:
+                continue
+            got = per.get(edge["feature"], {})
+            total = sum(got.get(b, 0) for b in range(self.bins))
+            outside = got.get(-1, 0) + got.get(self.bins, 0)
+            for b in range(self.bins):
+                n = got.get(b, 0)
+                rows.append((edge["feature"], b, n, outside, total, n / total if total else None))
+        self.base_hist = spark.createDataFrame(
+            rows, "feature string, bucket int, n long, n_out_of_range long, total long, share double")
 
     @classmethod
     def fit(cls, baseline: DataFrame, features: Sequence[str] | None = None,
@@ -276,15 +323,7 @@ class DriftModel:
         keys = self._keys(keys)
         counts = binned_counts(production_long, self.edges, keys, self.bins, self.scope)
         hist = with_share(in_range_histogram(counts, self.edges, keys, self.bins, self.scope))
-        stats = counts.groupBy(*keys, "feature").agg(
-            F.first("n_rows").alias("n_rows"),
-            F.first("n_values").alias("n_values"),
-            F.sum(F.when(F.col("bucket").isin(-1, self.bins), F.col("n")).otherwise(F.lit(0)))
-            .alias("n_out_of_range"),
-            F.sum(F.when(F.col("bucket").between(0, self.bins - 1), F.col("n"))
-                  .otherwise(F.lit(0))).alias("n_in_range"),
-        )
-        return hist, stats
+        return hist, group_summary(counts, keys, self.bins).drop("hist")
 
     def aligned(self, production_long: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """``(keys, feature, bucket, e, a, term)``: baseline and production
@@ -297,48 +336,62 @@ class DriftModel:
             .withColumn("term", psi_term(F.col("a"), F.col("e")))
         )
 
+    def _params(self) -> DataFrame:
+        """Per feature (and scope key): baseline rows, values, range and the
+        array of bucket shares ``e``; a few rows per feature."""
+        shares = self.base_hist.groupBy(*self.scope, "feature").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("bucket", "share"))), lambda t: t["share"])
+            .alias("e")
+        )
+        params = self.edges.select(*self.scope, "feature", "base_rows", "base_values", "lo", "hi") \
+            .join(shares, [*self.scope, "feature"], "left")
+        return params if self.scope else _local(params)
+
     def scores(self, production_long: DataFrame, keys: Sequence[str] = (),
                groups: DataFrame | None = None) -> DataFrame:
         """Per group and feature: ``psi, n_baseline, n_production,
         n_out_of_range, status``.
 
-        ``groups`` (a frame of key values) makes groups without any production
-        row appear with status ``no_data``; by default the groups seen in the
-        production rows are scored. Every fitted feature is reported.
+        After the one aggregating pass each group is a single row holding its
+        bucket counts; the PSI is a higher-order expression over the buckets
+        against the broadcast baseline shares, so no rows are exploded or
+        joined per bucket. ``groups`` (a frame of key values) makes groups
+        without any production row appear with status ``no_data``; by default
+        the groups seen in the production rows are scored. Every fitted
+        feature is reported.
         """
         keys = self._keys(keys)
-        hist, stats = self.production_hist(production_long, keys)
-        terms = (
-            hist.join(self._base_shares(), [*self.scope, "feature", "bucket"], "inner")
-            .groupBy(*keys, "feature")
-            .agg(F.sum(psi_term(F.col("share"), F.col("e"))).alias("psi_sum"))
-        )
+        if not hasattr(self, "_params_df"):
+            self._params_df = self._params()
+        summary = group_summary(binned_counts(production_long, self.edges, keys, self.bins, self.scope),
+                                keys, self.bins)
         if keys:
             if groups is None:
                 groups = production_long.select(*keys).distinct()
             frame = expand_features(groups, keys, self.features)
         else:
-            spark = production_long.sparkSession
-            frame = expand_features(spark.range(1), (), self.features)
-        feats = _small(self.edges.select(*self.scope, "feature", "base_rows", "base_values", "lo", "hi"),
-                       self.scope)
-        out = (
-            frame.join(feats, [*self.scope, "feature"], "left")
-            .join(stats, [*keys, "feature"], "left")
-            .join(terms, [*keys, "feature"], "left")
-        )
+            frame = expand_features(production_long.sparkSession.range(1), (), self.features)
+        out = frame.join(_small(self._params_df, self.scope), [*self.scope, "feature"], "left") \
+            .join(summary, [*keys, "feature"], "left")
+        total = F.col("total").cast("double")
+
+        def term(acc, b):
+            a = F.coalesce(F.try_element_at(F.col("hist"), b), F.lit(0)).cast("double") / total
+            return acc + psi_term(a, F.col("e")[b])
+
+        psi_sum = F.aggregate(F.sequence(F.lit(0), F.lit(self.bins - 1)), F.lit(0.0), term)
         base_values = F.coalesce(F.col("base_values"), F.lit(0))
         prod_values = F.coalesce(F.col("n_values"), F.lit(0))
         status = (
             F.when((base_values == 0) | (prod_values == 0), F.lit(STATUS_NO_DATA))
             .when(F.col("hi") == F.col("lo"), F.lit(STATUS_CONSTANT))
-            .when(F.coalesce(F.col("n_in_range"), F.lit(0)) == 0, F.lit(STATUS_NO_PRODUCTION))
+            .when(F.coalesce(F.col("total"), F.lit(0)) == 0, F.lit(STATUS_NO_PRODUCTION))
             .otherwise(F.lit(STATUS_OK))
         )
         return out.select(
             *keys,
             "feature",
-            F.when(status == STATUS_OK, F.col("psi_sum")).alias("psi"),
+            F.when(status == STATUS_OK, psi_sum).alias("psi"),
             F.coalesce(F.col("base_rows"), F.lit(0)).cast("long").alias("n_baseline"),
             F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_production"),
             F.coalesce(F.col("n_out_of_range"), F.lit(0)).cast("long").alias("n_out_of_range"),
