@@ -137,7 +137,7 @@ def dedup_landing(spark: SparkSession, landing_dir: str, root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean landing: the distinct rows of each file's first landing, second
     landings and exactly repeated lines dropped."""
-    store = LandingStore(spark, f"{root}/landing")
+    store = LandingStore(spark, f"{root}/first_landings")
 
     def process(batch: DataFrame, epoch: int) -> None:
         store.write(store.keep_first(batch), epoch)
@@ -153,7 +153,7 @@ def monitor_backlog(spark: SparkSession, landing_dir: str, root: str, training:
     under a run id keyed by the landing) and accumulated into the backlog.
     Returns the backlog: first-landing rows of every file in the canonical
     layout, plus the initial backlog's batches that never arrived."""
-    store = LandingStore(spark, f"{root}/landing")
+    store = LandingStore(spark, f"{root}/first_landings")
     model = DriftModel.fit(training)
     model.edges.cache()
     model.base_hist.cache()
