@@ -29,8 +29,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwatch.functions.columns import to_numeric
+from churnwatch.functions.local import literal_frame
 from churnwatch.spec import CHURN, RecordSpec
 
 BINS = 10
@@ -235,7 +237,7 @@ def _local(df: DataFrame) -> DataFrame:
     """Materialize a fitted parameter table (a few rows per feature) so later
     plans carry it as a local relation instead of re-deriving it from the
     baseline scan."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+    return literal_frame(df.sparkSession, [tuple(r) for r in df.collect()], df.schema)
 
 
 def expand_features(groups: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -297,8 +299,11 @@ class DriftModel:
             for b in range(self.bins):
                 n = got.get(b, 0)
                 rows.append((edge["feature"], b, n, outside, total, n / total if total else None))
-        self.base_hist = spark.createDataFrame(
-            rows, "feature string, bucket int, n long, n_out_of_range long, total long, share double")
+        self.base_hist = literal_frame(spark, rows, T.StructType([
+            T.StructField("feature", T.StringType()), T.StructField("bucket", T.IntegerType()),
+            T.StructField("n", T.LongType()), T.StructField("n_out_of_range", T.LongType()),
+            T.StructField("total", T.LongType()), T.StructField("share", T.DoubleType()),
+        ]))
 
     @classmethod
     def fit(cls, baseline: DataFrame, features: Sequence[str] | None = None,

@@ -83,6 +83,7 @@ class ChurnModel:
 
     pipeline: PipelineModel
     spec: RecordSpec = CHURN
+    training_confusion: list | None = None
 
     @property
     def classifier(self) -> LogisticRegressionModel:
@@ -96,6 +97,14 @@ class ChurnModel:
     def features(self, raw: DataFrame) -> DataFrame:
         return self.features_model.transform(raw)
 
+    def training_metrics(self, spark: SparkSession) -> DataFrame:
+        """Accuracy and weighted metrics on the rows the classifier was fitted
+        on, from the confusion counts taken at fit time."""
+        from churnwatch.operators.evaluation import weighted_metrics
+
+        counts = spark.createDataFrame(self.training_confusion or [], "label int, prediction int, n long")
+        return weighted_metrics(counts)
+
     def score(self, raw: DataFrame) -> DataFrame:
         """Raw rows plus ``probability`` (of churn) and ``prediction`` (0/1)."""
         scored = self.pipeline.transform(raw)
@@ -179,9 +188,17 @@ def fit_churn_model(raw: DataFrame, spec: RecordSpec = CHURN, max_iter: int = DE
         lr = LogisticRegression(maxIter=max_iter, regParam=0.0, fitIntercept=True, standardization=True,
                                 featuresCol="features", labelCol="label")
         classifier = lr.fit(train)
+        # Training-set confusion counts from the cached rows (probability > 0.5).
+        p = vector_to_array("probability")[1]
+        confusion = [
+            (r["label"], r["prediction"], r["n"])
+            for r in classifier.transform(train)
+            .groupBy(F.col("label").cast("int").alias("label"), (p > F.lit(0.5)).cast("int").alias("prediction"))
+            .agg(F.count(F.lit(1)).alias("n")).collect()
+        ]
     finally:
         train.unpersist()
-    return ChurnModel(PipelineModel(stages=[*prep.stages, classifier]), spec)
+    return ChurnModel(PipelineModel(stages=[*prep.stages, classifier]), spec, confusion)
 
 
 def feature_names(spec: RecordSpec = CHURN) -> list[str]:

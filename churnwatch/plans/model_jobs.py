@@ -148,8 +148,7 @@ def train_and_log(spark: SparkSession, training: DataFrame, workspace: str,
     m = model.fit_churn_model(training)
     m.save(f"{workspace}/models/{run_id}")
     quality.fingerprint(training).write.mode("overwrite").parquet(f"{workspace}/fingerprints/{run_id}")
-    prepared = training.filter(F.col("tenure") != 0)
-    metrics = evaluation.metrics_long(training_metrics(m, prepared))
+    metrics = evaluation.metrics_long(m.training_metrics(spark))
     runlog.append(runlog.metric_frame(metrics, TRAINING_EXPERIMENT, run_id), f"{workspace}/metrics")
     logged = runlog.read(spark, f"{workspace}/metrics").filter(F.col("run_id") == run_id)
     return m, run_id, logged.select("metric", "value")
