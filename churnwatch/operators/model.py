@@ -140,15 +140,17 @@ def prepared_with_label(raw: DataFrame, spec: RecordSpec = CHURN) -> DataFrame:
     return prepare_training_set(raw, spec).withColumn("label", binary_label(spec.label).cast("double"))
 
 
-def fit_preprocessing(raw: DataFrame, spec: RecordSpec = CHURN) -> PipelineModel:
-    """Fit the preprocessing stages on a raw training table."""
+def _fit_preprocessing(raw: DataFrame, spec: RecordSpec) -> tuple[PipelineModel, DataFrame]:
+    """Fit the preprocessing stages; also return the prepared rows (whole-table
+    means filled, zero-tenure rows dropped), persisted, for the caller to
+    reuse and unpersist. The raw table is read twice: once for the
+    whole-table means, once to fill the cache every later pass reads."""
     clean = SQLTransformer(statement=_clean_sql(spec))
     nums = [f"{c}{NUM_SUFFIX}" for c in spec.numeric]
     cleaned = clean.transform(raw)
     whole = [f"{c}{NUM_SUFFIX}" for c in spec.numeric if c != "tenure"]
     imp_whole = Imputer(strategy="mean", inputCols=whole, outputCols=whole).fit(cleaned)
-    filled = imp_whole.transform(cleaned)
-    prepared = filled.filter(F.col("tenure") != 0).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = imp_whole.transform(cleaned).filter(F.col("tenure") != 0).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rest = [n for n in nums if n not in whole]
         imp_rest = Imputer(strategy="mean", inputCols=rest, outputCols=rest).fit(prepared)
@@ -162,42 +164,57 @@ def fit_preprocessing(raw: DataFrame, spec: RecordSpec = CHURN) -> PipelineModel
         numeric = VectorAssembler(inputCols=nums, outputCol="numeric_features", handleInvalid="keep")
         scaler = StandardScaler(inputCol="numeric_features", outputCol="scaled_numeric_features",
                                 withMean=True, withStd=True).fit(numeric.transform(imp_rest.transform(prepared)))
-    finally:
+    except Exception:
         prepared.unpersist()
+        raise
     features = VectorAssembler(
         inputCols=[f"{c}{CODE_SUFFIX}" for c in cats] + ["scaled_numeric_features"],
         outputCol="features", handleInvalid="keep",
     )
-    return PipelineModel(stages=[clean, imp_whole, imp_rest, indexer, numeric, scaler, features])
+    model = PipelineModel(stages=[clean, imp_whole, imp_rest, indexer, numeric, scaler, features])
+    return model, prepared
+
+
+def fit_preprocessing(raw: DataFrame, spec: RecordSpec = CHURN) -> PipelineModel:
+    """Fit the preprocessing stages on a raw training table."""
+    model, prepared = _fit_preprocessing(raw, spec)
+    prepared.unpersist()
+    return model
 
 
 def fit_churn_model(raw: DataFrame, spec: RecordSpec = CHURN, max_iter: int = DEFAULT_MAX_ITER) -> ChurnModel:
     """Fit preprocessing and logistic regression on a raw training table.
 
-    The classifier sees prepared rows (non-zero tenure) with a yes/no label.
+    The classifier sees prepared rows (non-zero tenure) with a yes/no label;
+    they come from the cache filled while fitting the preprocessing.
     """
-    prep = fit_preprocessing(raw, spec)
-    train = (
-        prep.transform(raw.filter(F.col("tenure") != 0))
-        .withColumn("label", binary_label(spec.label).cast("double"))
-        .filter(F.col("label").isNotNull())
-        .select("features", "label")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    prep, prepared = _fit_preprocessing(raw, spec)
     try:
-        lr = LogisticRegression(maxIter=max_iter, regParam=0.0, fitIntercept=True, standardization=True,
-                                featuresCol="features", labelCol="label")
-        classifier = lr.fit(train)
-        # Training-set confusion counts from the cached rows (probability > 0.5).
-        p = vector_to_array("probability")[1]
-        confusion = [
-            (r["label"], r["prediction"], r["n"])
-            for r in classifier.transform(train)
-            .groupBy(F.col("label").cast("int").alias("label"), (p > F.lit(0.5)).cast("int").alias("prediction"))
-            .agg(F.count(F.lit(1)).alias("n")).collect()
-        ]
+        after_fill = PipelineModel(stages=prep.stages[2:])
+        train = (
+            after_fill.transform(prepared)
+            .withColumn("label", binary_label(spec.label).cast("double"))
+            .filter(F.col("label").isNotNull())
+            .select("features", "label")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        try:
+            lr = LogisticRegression(maxIter=max_iter, regParam=0.0, fitIntercept=True, standardization=True,
+                                    featuresCol="features", labelCol="label")
+            classifier = lr.fit(train)
+            # Training-set confusion counts from the cached rows (probability > 0.5).
+            p = vector_to_array("probability")[1]
+            confusion = [
+                (r["label"], r["prediction"], r["n"])
+                for r in classifier.transform(train)
+                .groupBy(F.col("label").cast("int").alias("label"),
+                         (p > F.lit(0.5)).cast("int").alias("prediction"))
+                .agg(F.count(F.lit(1)).alias("n")).collect()
+            ]
+        finally:
+            train.unpersist()
     finally:
-        train.unpersist()
+        prepared.unpersist()
     return ChurnModel(PipelineModel(stages=[*prep.stages, classifier]), spec, confusion)
 
 

@@ -238,26 +238,22 @@ SELECT source_file, line_no, landed_at, batch_id,
 FROM subscriber_exports"""
 
 
-def split_intake(exports: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean rows (declared types) and quarantined rows with their
-    reason to two tables, partitioned by batch."""
-    tagged = exports.withColumn("reason", quality.intake_reason())
-    tagged.filter(F.col("reason") == "ok").drop("reason").write.mode("overwrite") \
-        .partitionBy("batch_id").parquet(clean_path)
-    tagged.filter(F.col("reason") != "ok").write.mode("overwrite") \
-        .partitionBy("batch_id").parquet(quarantine_path)
+def split_intake(exports: DataFrame, path: str) -> None:
+    """One pass over the landed rows: every row is written once, with its
+    reason, under ``lane=clean`` or ``lane=quarantine`` and its batch. The
+    clean lane reads back with the declared record schema."""
+    tagged = exports.withColumn("reason", quality.intake_reason()).withColumn(
+        "lane", F.when(F.col("reason") == "ok", F.lit("clean")).otherwise(F.lit("quarantine")))
+    tagged.write.mode("errorifexists").partitionBy("lane", "batch_id").parquet(path)
 
 
 def batch_intake_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every landed row: clean rows pass on, unusable rows go to
     quarantine with the first failing reason. Returns each row's verdict as
-    read back from the two written tables."""
-    ws = new_workspace(spark, "intake")
-    split_intake(_exports(spark, data_dir), f"{ws}/clean", f"{ws}/quarantine")
-    cols = ["source_file", "line_no", "landed_at", "batch_id"]
-    clean = spark.read.parquet(f"{ws}/clean").select(*cols, F.lit("ok").alias("reason"))
-    bad = spark.read.parquet(f"{ws}/quarantine").select(*cols, "reason")
-    return clean.unionByName(bad)
+    read back from the written lanes."""
+    path = f"{new_workspace(spark, 'intake')}/intake"
+    split_intake(_exports(spark, data_dir), path)
+    return spark.read.parquet(path).select("source_file", "line_no", "landed_at", "batch_id", "reason")
 
 
 # -- categorical drift and sketches -------------------------------------------
