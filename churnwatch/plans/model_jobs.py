@@ -176,3 +176,22 @@ def evaluate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_labelled"))
     metrics = evaluation.weighted_metrics_by(scored, ["batch_id"], "label", "churn_prediction")
     return counts.join(metrics, "batch_id").select("batch_id", "n_labelled", *evaluation.METRICS)
+
+
+def prediction_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of the model's churn probability: the scored training rows are the
+    baseline, each export batch a production group. Output drift shows up here
+    even when no single input feature moves much."""
+    from churnwatch.operators.drift import DriftModel, verdict
+
+    training = _training(spark, data_dir)
+    m = model.fit_churn_model(training)
+
+    def long(df: DataFrame, keys: list[str]) -> DataFrame:
+        return m.score(df).select(*keys, F.lit("churn_probability").alias("feature"),
+                                  F.col("churn_probability").alias("x"), F.lit(1).cast("long").alias("w"))
+
+    drift_model = DriftModel(long(training.filter(F.col("tenure") != 0), []), ["churn_probability"])
+    scores = drift_model.scores(long(_exports(spark, data_dir), ["batch_id"]), keys=["batch_id"])
+    return scores.join(verdict(scores, ["batch_id"]), "batch_id").select(
+        "batch_id", "psi", "n_baseline", "n_production", "n_out_of_range", "status", "drift_detected")

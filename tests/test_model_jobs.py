@@ -102,3 +102,13 @@ def test_evaluate_by_batch_laws(spark, data_dir):
     for r in mj.evaluate_by_batch(spark, data_dir).collect():
         assert r.recall == pytest.approx(r.accuracy)
         assert 0 <= r.f1_score <= 1 and 0 <= r.precision <= 1
+
+
+def test_prediction_drift_by_batch_laws(spark, data_dir):
+    out = mj.prediction_drift_by_batch(spark, data_dir).collect()
+    exports = read_table(spark, data_dir, "subscriber_exports")
+    assert len(out) == exports.select("batch_id").distinct().count()
+    assert sum(r.n_production for r in out) == exports.count()
+    for r in out:
+        assert r.psi is None or r.psi >= 0
+        assert r.drift_detected in (0, 1, None)

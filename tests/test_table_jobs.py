@@ -61,3 +61,30 @@ def test_empty_backlog_gives_declared_types(spark, data_dir, tmp_path):
     out = tables.replace_batch(empty.read(), batch, "2022-05")
     assert out.schema == CHURN.canonical_schema()
     assert out.count() == batch.filter("batch_id = '2022-05'").count()
+
+
+def test_header_only_csv_reads_as_zero_string_rows(spark, tmp_path):
+    from churnwatch.sources import csv as csv_io
+    from churnwatch.spec import RAW_COLUMNS
+
+    path = tmp_path / "untrained.csv"
+    path.write_text(",".join(RAW_COLUMNS) + "\r\n")
+    inferred = csv_io.read_csv(spark, str(path))
+    assert inferred.count() == 0
+    assert inferred.columns == list(RAW_COLUMNS)
+    assert all(t == "string" for _, t in inferred.dtypes)
+    declared = csv_io.read_csv(spark, str(path), CHURN.raw_schema())
+    assert declared.count() == 0 and declared.schema == CHURN.raw_schema()
+
+
+def test_csv_round_trip_keeps_spaces_empty_and_null(spark, tmp_path):
+    from churnwatch.sources import csv as csv_io
+
+    # Made-up values: surrounding spaces, empty text, NULL, a quote and a comma.
+    rows = [(" a ", "", None, 'say "hi", ok', float("nan")), ("b", " ", "x", "line\nbreak", 1.5)]
+    schema = "s1 string, s2 string, s3 string, s4 string, d double"
+    df = spark.createDataFrame(rows, schema)
+    name = csv_io.write_single_csv(df, str(tmp_path / "out"))
+    back = csv_io.read_csv(spark, str(tmp_path / "out" / name), df.schema).collect()
+    got = sorted((r.s1, r.s2, r.s3, r.s4, str(r.d)) for r in back)
+    assert got == sorted((a, b, c, d, str(e)) for a, b, c, d, e in rows)
