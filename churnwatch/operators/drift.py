@@ -122,44 +122,67 @@ def _small(df: DataFrame, scope: Sequence[str]) -> DataFrame:
     return df if scope else F.broadcast(df)
 
 
-def binned_counts(long: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
-                  bins: int = BINS, scope: Sequence[str] = ()) -> DataFrame:
-    """Bucket counts of mean-filled values on the baseline's edges, in one pass.
-
-    Output per group, feature and bucket (``-1`` and ``bins`` hold the values
-    below and above the range): ``n``, plus the group's ``n_rows``,
-    ``n_values`` and ``mean`` repeated on each row. ``scope`` names key
-    columns the edges are given per (a baseline per key); they must be among
-    ``keys``.
+def bucket_summary(long: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
+                   bins: int = BINS, scope: Sequence[str] = ()) -> DataFrame:
+    """One aggregation per group and feature over the baseline's buckets.
+
+    Output per ``(keys, feature)``: ``n_rows``, ``n_values``, ``mean``,
+    ``n_below``, ``n_above``, ``n_out_of_range``, in-range ``total`` and
+    ``hist``, the array of the ``bins`` in-range counts. Counts are of
+    mean-filled values: rows without a value are counted apart and then added
+    to the bucket (or out-of-range side) of their group's mean, which is where
+    filling them would put them. Every bucket is a conditional sum in the same
+    hash aggregation, so rows are shuffled once, already combined map-side.
+    ``scope`` names key columns the edges are given per (one baseline per
+    key); they must be among ``keys``.
     """
     e = edges.select(*scope, "feature", "lo", "hi", "width")
     j = long.join(_small(e, scope), [*scope, "feature"], "left")
-    x = F.col("x")
-    partial = (
-        j.withColumn("bucket", bucket_of(x, F.col("lo"), F.col("hi"), F.col("width"), bins))
-        .groupBy(*keys, "feature", "lo", "hi", "width", "bucket")
-        .agg(
-            F.sum("w").alias("n"),
-            F.sum(F.when(x.isNotNull(), F.col("w")).otherwise(F.lit(0))).alias("nv"),
-            F.sum(x * F.col("w")).alias("sx"),
-        )
+    x, w = F.col("x"), F.col("w")
+    b = bucket_of(x, F.col("lo"), F.col("hi"), F.col("width"), bins)
+    zero = F.lit(0).cast("long")
+    counts = [F.sum(F.when(b == k, w).otherwise(zero)).alias(f"b{k + 1}") for k in range(-1, bins + 1)]
+    g = j.groupBy(*keys, "feature").agg(
+        F.sum(w).alias("n_rows"),
+        F.sum(F.when(x.isNotNull(), w).otherwise(zero)).alias("n_values"),
+        F.sum(F.when(x.isNull(), w).otherwise(zero)).alias("n_null"),
+        F.sum(x * w).alias("sx"),
+        F.max("lo").alias("lo"), F.max("hi").alias("hi"), F.max("width").alias("width"),
+        *counts,
     )
-    # Group totals over the already aggregated counts (a few rows per group).
-    g = Window.partitionBy(*keys, "feature")
-    with_group = (
-        partial.withColumn("n_rows", F.sum("n").over(g))
-        .withColumn("n_values", F.sum("nv").over(g))
-        .withColumn("mean", F.try_divide(F.sum("sx").over(g), F.sum("nv").over(g).cast("double")))
+    mean = F.try_divide(F.col("sx"), F.col("n_values").cast("double"))
+    g = g.withColumn("mean", mean).withColumn(
+        "mb", bucket_of(F.col("mean"), F.col("lo"), F.col("hi"), F.col("width"), bins))
+
+    def placed(k: int) -> Column:
+        return F.col(f"b{k + 1}") + F.when(F.col("mb") == k, F.col("n_null")).otherwise(zero)
+
+    hist = [placed(k) for k in range(bins)]
+    below, above = placed(-1), placed(bins)
+    total = hist[0]
+    for h in hist[1:]:
+        total = total + h
+    return g.select(
+        *keys, "feature",
+        F.col("n_rows").cast("long").alias("n_rows"),
+        F.col("n_values").cast("long").alias("n_values"),
+        "mean",
+        below.cast("long").alias("n_below"),
+        above.cast("long").alias("n_above"),
+        (below + above).cast("long").alias("n_out_of_range"),
+        total.cast("long").alias("total"),
+        F.array(*[h.cast("long") for h in hist]).alias("hist"),
     )
-    # Rows without a value take the group mean's bucket (mean-fill).
-    mean_bucket = bucket_of(F.col("mean"), F.col("lo"), F.col("hi"), F.col("width"), bins)
-    placed = with_group.withColumn(
-        "bucket",
-        F.when(F.col("nv") == 0, mean_bucket).otherwise(F.col("bucket")),
-    )
-    return (
-        placed.groupBy(*keys, "feature", "bucket", "n_rows", "n_values", "mean")
-        .agg(F.sum("n").alias("n"))
+
+
+def hist_rows(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Explode a summary to ``(keys, feature, bucket, n, n_out_of_range,
+    total, share)``; ``share`` is NULL when nothing is in range."""
+    rows = summary.select(*keys, "feature", "n_out_of_range", "total",
+                          F.posexplode("hist").alias("bucket", "n"))
+    return rows.select(
+        *keys, "feature", F.col("bucket").cast("int").alias("bucket"), "n", "n_out_of_range", "total",
+        F.when(F.col("total") > 0, F.col("n").cast("double") / F.col("total").cast("double")).alias("share"),
     )
 
 
@@ -187,47 +210,6 @@ def edge_table(edges: DataFrame, bins: int = BINS) -> DataFrame:
     )
 
 
-def group_summary(counts: DataFrame, keys: Sequence[str] = (), bins: int = BINS) -> DataFrame:
-    """One row per group and feature: ``n_rows``, ``n_values``,
-    ``n_out_of_range``, in-range ``total`` and ``hist``, a map from bucket to
-    count with at most ``bins`` entries (bounded whatever the data size)."""
-    in_range = F.col("bucket").between(0, bins - 1)
-    return counts.groupBy(*keys, "feature").agg(
-        F.first("n_rows").alias("n_rows"),
-        F.first("n_values").alias("n_values"),
-        F.sum(F.when(F.col("bucket").isin(-1, bins), F.col("n")).otherwise(F.lit(0))).alias("n_out_of_range"),
-        F.sum(F.when(in_range, F.col("n")).otherwise(F.lit(0))).alias("total"),
-        F.map_from_entries(F.collect_list(F.when(in_range, F.struct("bucket", "n")))).alias("hist"),
-    )
-
-
-def in_range_histogram(counts: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
-                       bins: int = BINS, scope: Sequence[str] = ()) -> DataFrame:
-    """Complete ``(keys, feature, bucket 0..bins-1)`` grid with counts ``n``
-    (0 for empty buckets) and the group's ``n_out_of_range`` and in-range
-    ``total``, for every group and scorable feature present in ``counts``."""
-    summary = group_summary(counts, keys, bins)
-    scorable = _small(edges.filter(F.col("hi") > F.col("lo")).select(*scope, "feature"), scope)
-    grid = summary.join(scorable, [*scope, "feature"], "inner").select(
-        *keys, "feature", "n_out_of_range", "total", "hist",
-        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bucket"),
-    )
-    return grid.select(
-        *keys, "feature", "bucket",
-        F.coalesce(F.try_element_at(F.col("hist"), F.col("bucket")), F.lit(0)).cast("long").alias("n"),
-        F.col("n_out_of_range").cast("long").alias("n_out_of_range"),
-        F.col("total").cast("long").alias("total"),
-    )
-
-
-def with_share(hist: DataFrame) -> DataFrame:
-    """Add ``share = n / total``, NULL when the side has nothing in range."""
-    return hist.withColumn(
-        "share",
-        F.when(F.col("total") > 0, F.col("n").cast("double") / F.col("total").cast("double")),
-    )
-
-
 def psi_term(a: Column, e: Column, epsilon: float = EPSILON) -> Column:
     """``(a - e) * ln((a + eps) / (e + eps))``; never negative."""
     return (a - e) * F.log((a + F.lit(epsilon)) / (e + F.lit(epsilon)))
@@ -248,12 +230,14 @@ def expand_features(groups: DataFrame, keys: Sequence[str], features: Sequence[s
 class DriftModel:
     """Baseline distribution fitted once, scored against many production groups.
 
-    Fitting costs two passes over the baseline (statistics, then counts);
-    ``edges`` (one row per feature) and ``base_hist`` (features x buckets rows)
-    are then materialized as local tables, bounded by the feature count, and
-    broadcast to the production-side plans. With ``scope`` keys the baseline is given per key
-    (for instance one baseline per replayed cycle); production groups then
-    carry the same keys and are scored against their own baseline.
+    Fitting costs two passes over the baseline: statistics (range, mean), then
+    one bucket aggregation. ``edges`` (one row per feature) and ``params``
+    (range and the array of baseline shares ``e`` per feature) are then
+    materialized as local tables, bounded by the feature count, and broadcast
+    to the production-side plans. With ``scope`` keys the baseline is given per
+    key (for instance one baseline per replayed cycle); production groups then
+    carry the same keys and are scored against their own baseline, and the
+    parameter tables stay lazy.
     """
 
     def __init__(self, baseline_long: DataFrame, features: Sequence[str], bins: int = BINS,
@@ -261,49 +245,24 @@ class DriftModel:
         self.bins = bins
         self.features = list(features)
         self.scope = list(scope)
-        stats = feature_stats(baseline_long, self.scope)
-        self.edges = edges_from_stats(stats, bins, self.scope)
-        if self.scope:
-            base_counts = binned_counts(baseline_long, self.edges, self.scope, bins, self.scope)
-            self.base_hist = with_share(in_range_histogram(base_counts, self.edges, self.scope, bins,
-                                                           self.scope))
-        else:
-            self._fit_single(baseline_long, stats)
-
-    def _fit_single(self, baseline_long: DataFrame, stats: DataFrame) -> None:
-        """One baseline: two passes, each returning a few rows per feature.
-        The first gives the range and mean, the second the bucket counts of
-        the mean-filled values; shares are derived from those counts."""
-        spark = baseline_long.sparkSession
-        self.edges = _local(self.edges.join(stats.select("feature", "mean"), "feature"))
-        filled = F.coalesce(F.col("x"), F.col("mean"))
-        e = F.broadcast(self.edges.select("feature", "lo", "hi", "width", "mean"))
-        counts = (
-            baseline_long.join(e, "feature")
-            .select("feature", "w",
-                    bucket_of(filled, F.col("lo"), F.col("hi"), F.col("width"), self.bins).alias("bucket"))
-            .groupBy("feature", "bucket").agg(F.sum("w").alias("n"))
-            .collect()
+        edges = edges_from_stats(feature_stats(baseline_long, self.scope), bins, self.scope)
+        if not self.scope:
+            edges = _local(edges)
+        self.edges = edges
+        summary = bucket_summary(baseline_long, edges, self.scope, bins, self.scope)
+        params = edges.select(*self.scope, "feature", "base_rows", "base_values", "lo", "hi").join(
+            summary.select(
+                *self.scope, "feature", "total", "hist",
+                F.when(F.col("total") > 0,
+                       F.transform("hist", lambda c: c.cast("double") / F.col("total").cast("double")))
+                .alias("e"),
+            ),
+            [*self.scope, "feature"], "left",
         )
-        per: dict[str, dict[int, int]] = {}
-        for r in counts:
-            if r["bucket"] is not None:
-                per.setdefault(r["feature"], {})[r["bucket"]] = r["n"]
-        rows = []
-        for edge in self.edges.collect():
-            if edge["lo"] is None or not edge["hi"] > edge["lo"]:
-                continue
-            got = per.get(edge["feature"], {})
-            total = sum(got.get(b, 0) for b in range(self.bins))
-            outside = got.get(-1, 0) + got.get(self.bins, 0)
-            for b in range(self.bins):
-                n = got.get(b, 0)
-                rows.append((edge["feature"], b, n, outside, total, n / total if total else None))
-        self.base_hist = literal_frame(spark, rows, T.StructType([
-            T.StructField("feature", T.StringType()), T.StructField("bucket", T.IntegerType()),
-            T.StructField("n", T.LongType()), T.StructField("n_out_of_range", T.LongType()),
-            T.StructField("total", T.LongType()), T.StructField("share", T.DoubleType()),
-        ]))
+        self.params = params if self.scope else _local(params)
+        scorable = self.params.filter(F.col("hi") > F.col("lo"))
+        self.base_hist = hist_rows(scorable.withColumn("n_out_of_range", F.lit(0).cast("long")), self.scope) \
+            .select(*self.scope, "feature", "bucket", "n", "total", "share")
 
     @classmethod
     def fit(cls, baseline: DataFrame, features: Sequence[str] | None = None,
@@ -311,10 +270,6 @@ class DriftModel:
         features = list(features or spec.numeric)
         return cls(numeric_long(baseline, features, (), spec), features, bins)
 
-    def _base_shares(self) -> DataFrame:
-        shares = self.base_hist.select(*self.scope, "feature", "bucket", F.col("share").alias("e"))
-        return _small(shares, self.scope)
-
     def _keys(self, keys: Sequence[str]) -> list[str]:
         keys = list(keys)
         missing = [k for k in self.scope if k not in keys]
@@ -322,67 +277,60 @@ class DriftModel:
             raise ValueError(f"production groups must carry the baseline keys {missing}")
         return keys
 
+    def summary(self, production_long: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Per production group and feature: counts on the baseline buckets."""
+        return bucket_summary(production_long, self.edges, self._keys(keys), self.bins, self.scope)
+
     def production_hist(self, production_long: DataFrame,
                         keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-        """Production histogram on the baseline edges and per-group statistics."""
+        """Production histogram (scorable features only) and the summary."""
         keys = self._keys(keys)
-        counts = binned_counts(production_long, self.edges, keys, self.bins, self.scope)
-        hist = with_share(in_range_histogram(counts, self.edges, keys, self.bins, self.scope))
-        return hist, group_summary(counts, keys, self.bins).drop("hist")
+        summary = self.summary(production_long, keys)
+        scorable = _small(self.edges.filter(F.col("hi") > F.col("lo")).select(*self.scope, "feature"),
+                          self.scope)
+        hist = hist_rows(summary.join(scorable, [*self.scope, "feature"], "left_semi"), keys)
+        return hist, summary
 
     def aligned(self, production_long: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """``(keys, feature, bucket, e, a, term)``: baseline and production
         shares bucket by bucket; ``a`` is 0 for an empty production bucket and
         NULL on every bucket when production has nothing in range."""
         hist, _ = self.production_hist(production_long, keys)
+        base = _small(self.base_hist.select(*self.scope, "feature", "bucket", F.col("share").alias("e")),
+                      self.scope)
         return (
-            hist.join(self._base_shares(), [*self.scope, "feature", "bucket"], "inner")
+            hist.join(base, [*self.scope, "feature", "bucket"], "inner")
             .select(*keys, "feature", "bucket", "e", F.col("share").alias("a"))
             .withColumn("term", psi_term(F.col("a"), F.col("e")))
         )
 
-    def _params(self) -> DataFrame:
-        """Per feature (and scope key): baseline rows, values, range and the
-        array of bucket shares ``e``; a few rows per feature."""
-        shares = self.base_hist.groupBy(*self.scope, "feature").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("bucket", "share"))), lambda t: t["share"])
-            .alias("e")
-        )
-        params = self.edges.select(*self.scope, "feature", "base_rows", "base_values", "lo", "hi") \
-            .join(shares, [*self.scope, "feature"], "left")
-        return params if self.scope else _local(params)
-
     def scores(self, production_long: DataFrame, keys: Sequence[str] = (),
                groups: DataFrame | None = None) -> DataFrame:
         """Per group and feature: ``psi, n_baseline, n_production,
         n_out_of_range, status``.
 
         After the one aggregating pass each group is a single row holding its
-        bucket counts; the PSI is a higher-order expression over the buckets
-        against the broadcast baseline shares, so no rows are exploded or
-        joined per bucket. ``groups`` (a frame of key values) makes groups
-        without any production row appear with status ``no_data``; by default
-        the groups seen in the production rows are scored. Every fitted
-        feature is reported.
+        bucket counts; the PSI is an expression over that array and the
+        broadcast baseline shares, so no rows are exploded or joined per
+        bucket. ``groups`` (a frame of key values) adds groups without any
+        production row, with status ``no_data``; by default the groups seen
+        in the production rows are scored. Every fitted feature is reported.
         """
         keys = self._keys(keys)
-        if not hasattr(self, "_params_df"):
-            self._params_df = self._params()
-        summary = group_summary(binned_counts(production_long, self.edges, keys, self.bins, self.scope),
-                                keys, self.bins)
-        if keys:
-            if groups is None:
-                groups = production_long.select(*keys).distinct()
-            frame = expand_features(groups, keys, self.features)
+        summary = self.summary(production_long, keys).withColumnRenamed("total", "p_total") \
+            .withColumnRenamed("hist", "p_hist")
+        if groups is not None:
+            frame = expand_features(groups, keys, self.features).join(summary, [*keys, "feature"], "left")
+        elif keys:
+            frame = summary
         else:
-            frame = expand_features(production_long.sparkSession.range(1), (), self.features)
-        out = frame.join(_small(self._params_df, self.scope), [*self.scope, "feature"], "left") \
-            .join(summary, [*keys, "feature"], "left")
-        total = F.col("total").cast("double")
+            frame = expand_features(production_long.sparkSession.range(1), (), self.features) \
+                .join(summary, "feature", "left")
+        out = frame.join(_small(self.params.drop("total", "hist"), self.scope), [*self.scope, "feature"], "left")
+        p_total = F.col("p_total").cast("double")
 
-        def term(acc, b):
-            a = F.coalesce(F.try_element_at(F.col("hist"), b), F.lit(0)).cast("double") / total
-            return acc + psi_term(a, F.col("e")[b])
+        def term(acc, i):
+            return acc + psi_term(F.col("p_hist")[i].cast("double") / p_total, F.col("e")[i])
 
         psi_sum = F.aggregate(F.sequence(F.lit(0), F.lit(self.bins - 1)), F.lit(0.0), term)
         base_values = F.coalesce(F.col("base_values"), F.lit(0))
@@ -390,7 +338,7 @@ class DriftModel:
         status = (
             F.when((base_values == 0) | (prod_values == 0), F.lit(STATUS_NO_DATA))
             .when(F.col("hi") == F.col("lo"), F.lit(STATUS_CONSTANT))
-            .when(F.coalesce(F.col("total"), F.lit(0)) == 0, F.lit(STATUS_NO_PRODUCTION))
+            .when(F.coalesce(F.col("p_total"), F.lit(0)) == 0, F.lit(STATUS_NO_PRODUCTION))
             .otherwise(F.lit(STATUS_OK))
         )
         return out.select(
@@ -404,14 +352,24 @@ class DriftModel:
         )
 
 
+def _verdict_expr(above: Column, undefined: Column) -> Column:
+    return (F.when(above == 1, F.lit(1))
+            .when(undefined == 1, F.lit(None).cast("int"))
+            .otherwise(F.lit(0)))
+
+
 def verdict(scores: DataFrame, keys: Sequence[str] = (), threshold: float = 0.0) -> DataFrame:
     """0/1 drift verdict per group: 1 if any score is strictly above the
     threshold, else NULL if any score is undefined, else 0."""
     above = F.max(F.when(F.col("psi") > F.lit(threshold), 1).otherwise(0))
     undefined = F.max(F.when(F.col("psi").isNull(), 1).otherwise(0))
-    return scores.groupBy(*keys).agg(
-        F.when(above == 1, F.lit(1))
-        .when(undefined == 1, F.lit(None).cast("int"))
-        .otherwise(F.lit(0))
-        .alias("drift_detected")
-    )
+    return scores.groupBy(*keys).agg(_verdict_expr(above, undefined).alias("drift_detected"))
+
+
+def with_verdict(scores: DataFrame, keys: Sequence[str], threshold: float = 0.0) -> DataFrame:
+    """Scores with their group's verdict on every row (a window over the few
+    score rows of each group, so the scores are computed once)."""
+    g = Window.partitionBy(*keys)
+    above = F.max(F.when(F.col("psi") > F.lit(threshold), 1).otherwise(0)).over(g)
+    undefined = F.max(F.when(F.col("psi").isNull(), 1).otherwise(0)).over(g)
+    return scores.withColumn("drift_detected", _verdict_expr(above, undefined))

@@ -136,8 +136,7 @@ def _scores_by(spark: SparkSession, data_dir: str, key: str, key_expr, threshold
     training, exports = _inputs(spark, data_dir)
     model = DriftModel.fit(training)
     scores = model.scores(numeric_long(exports.withColumn(key, key_expr), keys=[key]), keys=[key])
-    verdicts = drift.verdict(scores, [key], threshold)
-    return scores.join(verdicts, key)
+    return drift.with_verdict(scores, [key], threshold)
 
 
 def drift_by_batch(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -184,12 +183,10 @@ def out_of_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
     range (after filling with the batch's own mean); PSI ignores them."""
     training, exports = _inputs(spark, data_dir)
     model = DriftModel.fit(training)
-    counts = drift.binned_counts(numeric_long(exports, keys=["batch_id"]), model.edges, ["batch_id"])
-    return counts.groupBy("batch_id", "feature").agg(
-        F.sum(F.when(F.col("bucket") == -1, F.col("n")).otherwise(0)).cast("long").alias("n_below"),
-        F.sum(F.when(F.col("bucket") == drift.BINS, F.col("n")).otherwise(0)).cast("long").alias("n_above"),
-        (F.sum(F.when(F.col("bucket").isin(-1, drift.BINS), F.col("n")).otherwise(0))
-         / F.first("n_rows")).alias("share_out"),
+    summary = model.summary(numeric_long(exports, keys=["batch_id"]), ["batch_id"])
+    return summary.select(
+        "batch_id", "feature", "n_below", "n_above",
+        ((F.col("n_below") + F.col("n_above")) / F.col("n_rows")).alias("share_out"),
     )
 
 

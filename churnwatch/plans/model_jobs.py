@@ -182,7 +182,7 @@ def prediction_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of the model's churn probability: the scored training rows are the
     baseline, each export batch a production group. Output drift shows up here
     even when no single input feature moves much."""
-    from churnwatch.operators.drift import DriftModel, verdict
+    from churnwatch.operators.drift import DriftModel, with_verdict
 
     training = _training(spark, data_dir)
     m = model.fit_churn_model(training)
@@ -193,5 +193,5 @@ def prediction_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     drift_model = DriftModel(long(training.filter(F.col("tenure") != 0), []), ["churn_probability"])
     scores = drift_model.scores(long(_exports(spark, data_dir), ["batch_id"]), keys=["batch_id"])
-    return scores.join(verdict(scores, ["batch_id"]), "batch_id").select(
+    return with_verdict(scores, ["batch_id"]).select(
         "batch_id", "psi", "n_baseline", "n_production", "n_out_of_range", "status", "drift_detected")

@@ -155,8 +155,6 @@ def monitor_backlog(spark: SparkSession, landing_dir: str, root: str, training:
     layout, plus the initial backlog's batches that never arrived."""
     store = LandingStore(spark, f"{root}/first_landings")
     model = DriftModel.fit(training)
-    model.edges.cache()
-    model.base_hist.cache()
     log_path = f"{root}/metrics"
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -190,8 +188,6 @@ def drift_monitor(spark: SparkSession, landing_dir: str, root: str, training: Da
     the report of every batch it touched is then recomputed from that batch's
     counts and upserted."""
     model = DriftModel.fit(training)
-    model.edges.cache()
-    model.base_hist.cache()
     counts_path, report_path = f"{root}/counts", f"{root}/report"
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -202,8 +198,7 @@ def drift_monitor(spark: SparkSession, landing_dir: str, root: str, training: Da
         merged = (spark.read.schema("batch_id string, feature string, x double, w long").parquet(counts_path)
                   .join(touched, "batch_id", "left_semi")
                   .groupBy("batch_id", "feature", "x").agg(F.sum("w").alias("w")))
-        scores = model.scores(merged, keys=["batch_id"])
-        report = scores.join(drift.verdict(scores, ["batch_id"]), "batch_id")
+        report = drift.with_verdict(model.scores(merged, keys=["batch_id"]), ["batch_id"])
         _upsert(report.select("feature", "psi", "n_production", "n_out_of_range", "status",
                               "drift_detected", "batch_id"), ["batch_id"], report_path)
 
