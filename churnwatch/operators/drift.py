@@ -29,7 +29,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnwatch.functions.columns import to_numeric
 from churnwatch.functions.local import literal_frame

@@ -3,32 +3,7 @@ from pyspark.sql import functions as F
 
 from churnwatch.plans import cycle_jobs as cy
 from churnwatch.plans import drift_jobs as dj
-from churnwatch.spec import CHURN
-
-
-def _write_tables(spark, folder, base_tenures, batches):
-    """Small made-up tables: training rows with the given tenures, an empty
-    backlog and export batches of the given tenures."""
-    cols = CHURN.canonical
-
-    def record(t):
-        r = {c: "No" for c in cols}
-        r.update(SeniorCitizen=0, tenure=t, MonthlyCharges=float(20 + t), TotalCharges=str(20.0 * t))
-        return r
-
-    schema = CHURN.canonical_schema()
-    train = [tuple({**record(t), "batch_id": "2020-01"}[f.name] for f in schema.fields) for t in base_tenures]
-    spark.createDataFrame(train, schema).write.parquet(f"{folder}/training_records.parquet")
-    spark.createDataFrame([], schema).write.parquet(f"{folder}/backlog_records.parquet")
-    xs = CHURN.export_schema()
-    rows = []
-    for b, tenures in batches:
-        for i, t in enumerate(tenures):
-            r = {**record(t), "customerID": f"{i:04d}-ABCDE", "batch_id": b, "source_file": f"f/{b}.csv",
-                 "line_no": i + 1, "landed_at": None}
-            rows.append(tuple(r[f.name] for f in xs.fields))
-    df = spark.createDataFrame(rows, xs).withColumn("landed_at", F.current_timestamp())
-    df.write.parquet(f"{folder}/subscriber_exports.parquet")
+from tests.small_tables import write_tables
 
 
 BATCHES = ["2021-01", "2021-02", "2021-03"]
@@ -40,7 +15,7 @@ BATCHES = ["2021-01", "2021-02", "2021-03"]
     ((1, 1), True, [6, 10, 16], [2, 4, 6]),
 ])
 def test_replay_table_sizes(spark, tmp_path, tenures, repromote, training, backlog):
-    _write_tables(spark, str(tmp_path), [1, 1, 2, 2], [(b, list(tenures)) for b in BATCHES])
+    write_tables(spark, str(tmp_path), [1, 1, 2, 2], [(b, list(tenures)) for b in BATCHES])
     out = sorted(cy.replay(spark, str(tmp_path), repromote=repromote).collect(), key=lambda r: r.step)
     assert [r.training_rows for r in out] == training
     assert [r.backlog_rows for r in out] == backlog
