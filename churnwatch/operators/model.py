@@ -142,19 +142,22 @@ def prepared_with_label(raw: DataFrame, spec: RecordSpec = CHURN) -> DataFrame:
 
 def _fit_preprocessing(raw: DataFrame, spec: RecordSpec) -> tuple[PipelineModel, DataFrame]:
     """Fit the preprocessing stages; also return the prepared rows (whole-table
-    means filled, zero-tenure rows dropped), persisted, for the caller to
-    reuse and unpersist. The raw table is read twice: once for the
-    whole-table means, once to fill the cache every later pass reads."""
+    means filled, zero-tenure rows dropped, only the columns later stages
+    read), persisted, for the caller to reuse and unpersist. The raw table is
+    read twice: once for the whole-table means, once to fill the cache every
+    later pass reads."""
     clean = SQLTransformer(statement=_clean_sql(spec))
     nums = [f"{c}{NUM_SUFFIX}" for c in spec.numeric]
     cleaned = clean.transform(raw)
     whole = [f"{c}{NUM_SUFFIX}" for c in spec.numeric if c != "tenure"]
     imp_whole = Imputer(strategy="mean", inputCols=whole, outputCols=whole).fit(cleaned)
-    prepared = imp_whole.transform(cleaned).filter(F.col("tenure") != 0).persist(StorageLevel.MEMORY_AND_DISK)
+    cats = code_columns(spec)
+    needed = [*nums, *[_indexer_input(c, spec) for c in cats], spec.label]
+    prepared = (imp_whole.transform(cleaned).filter(F.col("tenure") != 0)
+                .select(*needed).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         rest = [n for n in nums if n not in whole]
         imp_rest = Imputer(strategy="mean", inputCols=rest, outputCols=rest).fit(prepared)
-        cats = code_columns(spec)
         indexer = StringIndexer(
             inputCols=[_indexer_input(c, spec) for c in cats],
             outputCols=[f"{c}{CODE_SUFFIX}" for c in cats],
