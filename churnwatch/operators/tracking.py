@@ -66,7 +66,7 @@ def wide_runs(log: DataFrame, experiment: str, metrics: Sequence[str],
     pivot = current.groupBy("run_id").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in metrics]
     )
-    meta_aggs = [F.min("logged_at").alias("started_at")]
+    meta_aggs = [F.min("logged_at").alias("started_at"), F.first("experiment_name").alias("experiment_name")]
     if with_batch:
         meta_aggs.append(F.max("batch_id").alias("batch_id"))
     meta = runs.groupBy("run_id").agg(*meta_aggs)
@@ -81,10 +81,10 @@ def drift_history(log: DataFrame) -> DataFrame:
 
 def training_history(log: DataFrame) -> DataFrame:
     """Training runs in start order with their metrics and the change in
-    accuracy from the previous run. The log holds one row per run metric, so
-    the ordering window runs over run summaries, not data rows."""
+    accuracy from the previous run. The ordering window runs over one summary
+    row per run of the experiment, not over data rows."""
     wide = wide_runs(log, TRAINING_EXPERIMENT, TRAINING_METRICS)
-    order = Window.orderBy("started_at", "run_id")
+    order = Window.partitionBy("experiment_name").orderBy("started_at", "run_id")
     return wide.select(
         "run_id", "started_at", *TRAINING_METRICS,
         (F.col("accuracy") - F.lag("accuracy").over(order)).alias("accuracy_change"),

@@ -150,7 +150,7 @@ def monitor_backlog(spark: SparkSession, landing_dir: str, root: str, training:
                     initial_backlog: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Incremental pick-up of landed files: each file's first landing is
     checked for drift against the training table (metrics logged per file
-    under a run id keyed by the landing) and accumulated into the backlog.
+    under a run id keyed by the file) and accumulated into the backlog.
     Returns the backlog: first-landing rows of every file in the canonical
     layout, plus the initial backlog's batches that never arrived."""
     store = LandingStore(spark, f"{root}/first_landings")
@@ -167,7 +167,9 @@ def monitor_backlog(spark: SparkSession, landing_dir: str, root: str, training:
                              F.col("psi").alias("value")).unionByName(
             verdicts.select(*keys, F.lit("drift_detected").alias("metric"),
                             F.col("drift_detected").cast("double").alias("value")))
-        run_id = F.md5(F.concat_ws("\x1f", F.col("source_file"), F.col("landed_at").cast("string")))
+        # One run per file: if an earlier landing of a file arrives after a
+        # later one, its metrics replace the later landing's run.
+        run_id = F.md5(F.col("source_file"))
         runlog.append(runlog.metric_frame(long, DRIFT_FILE_EXPERIMENT, run_id, F.col("batch_id")), log_path)
         kept.unpersist()
 
