@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 METRICS = ("accuracy", "f1_score", "precision", "recall")
@@ -26,29 +26,36 @@ def confusion_counts(scored: DataFrame, label: str = "label", prediction: str =
 
 
 def weighted_metrics(confusion: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group: accuracy, f1_score, precision and recall (weighted by the
-    true class share) from confusion counts."""
+    """Per group: ``n`` (rows), accuracy, f1_score, precision and recall
+    (weighted by the true class share) from confusion counts.
+
+    Class totals come from windows over the confusion rows (a few per group),
+    so the scored rows behind them are aggregated once. A class with no true
+    positive has precision, recall and F1 of 0 and adds nothing, so only the
+    diagonal rows are summed.
+    """
     keys = list(keys)
     c = confusion.select(*keys, F.col("label").cast("double").alias("label"),
-                         F.col("prediction").cast("double").alias("prediction"), "n")
-    truth = c.groupBy(*keys, F.col("label").alias("cls")).agg(
-        F.sum("n").alias("n_c"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("tp"),
-    )
-    predicted = c.groupBy(*keys, F.col("prediction").alias("cls")).agg(F.sum("n").alias("pred_c"))
-    per = truth.join(predicted, [*keys, "cls"], "left").fillna(0, ["pred_c"])
-    p = F.when(F.col("pred_c") > 0, F.col("tp") / F.col("pred_c")).otherwise(F.lit(0.0))
-    r = F.col("tp") / F.col("n_c")
+                         F.col("prediction").cast("double").alias("prediction"), F.col("n").cast("double").alias("n"))
+    by_true = Window.partitionBy(*keys, "label")
+    by_pred = Window.partitionBy(*keys, "prediction")
+    by_group = Window.partitionBy(*keys)
+    c = (c.withColumn("n_c", F.sum("n").over(by_true))
+         .withColumn("pred_c", F.sum("n").over(by_pred))
+         .withColumn("total", F.sum("n").over(by_group)))
+    diag = F.col("label") == F.col("prediction")
+    tp = F.when(diag, F.col("n")).otherwise(F.lit(0.0))
+    p = F.when(diag, F.col("n") / F.col("pred_c")).otherwise(F.lit(0.0))
+    r = F.when(diag, F.col("n") / F.col("n_c")).otherwise(F.lit(0.0))
     f = F.when((p + r) > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
-    per = per.select(*keys, "n_c", "tp", p.alias("p"), r.alias("r"), f.alias("f"))
-    total = F.sum("n_c")
     aggs = [
-        (F.sum("tp") / total).alias("accuracy"),
-        (F.sum(F.col("n_c") * F.col("f")) / total).alias("f1_score"),
-        (F.sum(F.col("n_c") * F.col("p")) / total).alias("precision"),
-        (F.sum(F.col("n_c") * F.col("r")) / total).alias("recall"),
+        F.max("total").cast("long").alias("n"),
+        (F.sum(tp) / F.max("total")).alias("accuracy"),
+        (F.sum(F.col("n_c") * f) / F.max("total")).alias("f1_score"),
+        (F.sum(F.col("n_c") * p) / F.max("total")).alias("precision"),
+        (F.sum(F.col("n_c") * r) / F.max("total")).alias("recall"),
     ]
-    return per.groupBy(*keys).agg(*aggs) if keys else per.agg(*aggs)
+    return c.groupBy(*keys).agg(*aggs) if keys else c.agg(*aggs)
 
 
 def weighted_metrics_by(scored: DataFrame, keys: Sequence[str], label: str = "label",

@@ -38,8 +38,10 @@ from pyspark.ml.feature import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwatch.functions.columns import binary_label
+from churnwatch.functions.local import literal_frame
 from churnwatch.operators.cleaning import prepare_training_set
 from churnwatch.spec import CHURN, RecordSpec
 
@@ -229,23 +231,27 @@ def feature_names(spec: RecordSpec = CHURN) -> list[str]:
 def category_codes(prepared: DataFrame, columns: list[str]) -> DataFrame:
     """Code of each value of each categorical column: most frequent first,
     ties by value; NULL (always listed) gets the number of distinct values.
-    Counting is one aggregation over all columns; ranking runs on the counts."""
+
+    One aggregation counts every column's values (a zero-weight NULL row per
+    column makes the NULL entry present even without NULLs); one window over
+    those counts ranks them, NULL last, so its rank is the extra code."""
     long = prepared.select(
         F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                     F.lit(1).cast("long").alias("w"))
+            for c in columns
         ])).alias("v")
     ).select("v.*")
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    seen = counts.filter(F.col("value").isNotNull())
-    rank = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    coded = seen.withColumn("code", (F.row_number().over(rank) - 1).cast("int"))
-    null_code = seen.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("code"))
-    null_counts = counts.filter(F.col("value").isNull()).select("column_name", F.col("n").alias("nn"))
-    nulls = null_code.join(null_counts, "column_name", "left").select(
-        "column_name", F.lit(None).cast("string").alias("value"), "code",
-        F.coalesce(F.col("nn"), F.lit(0)).cast("long").alias("n"),
-    )
-    return coded.select("column_name", "value", "code", F.col("n").cast("long").alias("n")).unionByName(nulls)
+    null_rows = prepared.sparkSession.range(1).select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("value"),
+                 F.lit(0).cast("long").alias("w"))
+        for c in columns
+    ])).alias("v")).select("v.*")
+    counts = long.unionByName(null_rows).groupBy("column_name", "value").agg(F.sum("w").alias("n"))
+    rank = Window.partitionBy("column_name").orderBy(
+        F.col("value").isNull().asc(), F.col("n").desc(), F.col("value").asc())
+    return counts.select("column_name", "value", (F.row_number().over(rank) - 1).cast("int").alias("code"),
+                         F.col("n").cast("long").alias("n"))
 
 
 def standardization(prepared: DataFrame, columns: list[str]) -> DataFrame:
@@ -273,5 +279,7 @@ def coefficients(model: ChurnModel) -> DataFrame:
     rows = [("intercept", -1, float(lr.intercept))]
     rows += [(n, i, float(v)) for i, (n, v) in enumerate(zip(names, lr.coefficients.toArray()))]
     spark = SparkSession.getActiveSession()
-    return spark.createDataFrame(rows, "term string, position int, coefficient double")
+    return literal_frame(spark, rows, T.StructType([
+        T.StructField("term", T.StringType()), T.StructField("position", T.IntegerType()),
+        T.StructField("coefficient", T.DoubleType())]))
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwatch.functions.columns import (
     binary_label,
@@ -22,6 +23,7 @@ from churnwatch.functions.columns import (
     strip_ws,
     text_form,
 )
+from churnwatch.functions.local import literal_frame
 from churnwatch.spec import CHURN, RecordSpec
 
 LANDING_KEY = ("source_file", "line_no", "landed_at")
@@ -313,22 +315,16 @@ def fingerprint(df: DataFrame, key: str = "batch_id", all_label: str = "ALL") ->
         (F.col("h1") * F.col("copies")).alias("h1"),
         (F.col("h2") * F.col("copies")).alias("h2"),
     )
-    per_key = weighted.groupBy(key).agg(
+    both = weighted.rollup(key).agg(
         F.sum("copies").cast("long").alias("n_rows"),
         F.count(F.lit(1)).cast("long").alias("n_distinct_rows"),
         F.sum("h1").alias("h1"),
         F.sum("h2").alias("h2"),
+        F.grouping(key).alias("g"),
     )
-    overall = per_key.agg(
-        F.lit(all_label).alias(key),
-        F.sum("n_rows").cast("long").alias("n_rows"),
-        F.sum("n_distinct_rows").cast("long").alias("n_distinct_rows"),
-        F.sum("h1").alias("h1"),
-        F.sum("h2").alias("h2"),
-    )
-    both = per_key.unionByName(overall)
     return both.select(
-        key, "n_rows", "n_distinct_rows",
+        F.when(F.col("g") == 1, F.lit(all_label)).otherwise(F.col(key)).alias(key),
+        "n_rows", "n_distinct_rows",
         F.concat(_u64_hex(F.col("h1")), _u64_hex(F.col("h2"))).alias("digest"),
     )
 
@@ -361,9 +357,12 @@ def categorical_psi(baseline: DataFrame, exports: DataFrame, columns: Sequence[s
     """PSI of categorical columns per batch, categories as buckets.
 
     Categories are the exact values seen in the baseline (NULL is one more
-    category); other production values are out of range. Both sides are
-    reduced to ``(column, value) -> count`` before they meet, so the join is
-    between category tables, never rows.
+    category); other production values are out of range. The baseline's
+    category shares are fitted once into a local table (one row per column
+    and category). Production rows are reduced to ``(batch, column, value)``
+    counts in one aggregation, matched to category indexes through a
+    broadcast join, and each ``(batch, column)`` becomes one row whose PSI is
+    an expression over the category arrays.
     """
     def long(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         return df.select(
@@ -374,32 +373,39 @@ def categorical_psi(baseline: DataFrame, exports: DataFrame, columns: Sequence[s
             ])).alias("v"),
         ).select(*keys, "v.column_name", "v.value")
 
-    base = long(baseline, []).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("nb"))
-    base = base.withColumn("e", F.col("nb") / F.sum("nb").over(Window.partitionBy("column_name")))
-    prod = long(exports, ["batch_id"]).groupBy("batch_id", "column_name", "value").agg(
-        F.count(F.lit(1)).alias("np")
-    )
-    cats = base.select(F.col("column_name").alias("cn"), F.col("value").alias("cv"), "e")
-    tagged = prod.join(
-        cats, (prod.column_name == cats.cn) & prod.value.eqNullSafe(cats.cv), "left"
-    ).select("batch_id", "column_name", "value", "np", F.col("cn").isNotNull().alias("known"))
+    spark = exports.sparkSession
+    base_counts = long(baseline, []).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("nb")).collect()
+    per_column: dict[str, list] = {}
+    for r in sorted(base_counts, key=lambda r: (r["column_name"], r["value"] is None, r["value"] or "")):
+        per_column.setdefault(r["column_name"], []).append((r["value"], r["nb"]))
+    cats, shares = [], []
+    for col_name, items in per_column.items():
+        total = sum(n for _, n in items)
+        for i, (value, _) in enumerate(items):
+            cats.append((col_name, value, i))
+        shares.append((col_name, [n / total for _, n in items]))
+    cat_table = literal_frame(spark, cats, T.StructType([
+        T.StructField("cn", T.StringType()), T.StructField("cv", T.StringType()), T.StructField("idx", T.IntegerType())]))
+    share_table = literal_frame(spark, shares, T.StructType([
+        T.StructField("column_name", T.StringType()), T.StructField("e", T.ArrayType(T.DoubleType()))]))
+    prod = long(exports, ["batch_id"]).groupBy("batch_id", "column_name", "value").agg(F.count(F.lit(1)).alias("np"))
+    tagged = prod.join(F.broadcast(cat_table),
+                       (prod.column_name == cat_table.cn) & prod.value.eqNullSafe(cat_table.cv), "left")
+    known = F.col("idx").isNotNull()
     per_batch = tagged.groupBy("batch_id", "column_name").agg(
-        F.sum(F.when(F.col("known"), F.col("np")).otherwise(0)).alias("in_range"),
-        F.sum(F.when(~F.col("known"), F.col("np")).otherwise(0)).alias("n_out_of_range"),
-    )
-    # Every (batch, column, baseline category), a missing one counting zero.
-    grid = per_batch.join(cats, per_batch.column_name == cats.cn, "inner")
-    counts = tagged.filter(F.col("known")).select(
-        F.col("batch_id").alias("b2"), F.col("column_name").alias("c2"), F.col("value").alias("v2"), "np"
-    )
-    full = grid.join(
-        counts,
-        (grid.batch_id == counts.b2) & (grid.column_name == counts.c2) & grid.cv.eqNullSafe(counts.v2),
-        "left",
-    )
-    a = F.when(F.col("in_range") > 0, F.coalesce(F.col("np"), F.lit(0)) / F.col("in_range"))
-    term = (a - F.col("e")) * F.log((a + F.lit(epsilon)) / (F.col("e") + F.lit(epsilon)))
-    return full.groupBy("batch_id", "column_name").agg(
-        F.sum(term).alias("psi"),
-        F.first("n_out_of_range").cast("long").alias("n_out_of_range"),
+        F.sum(F.when(known, F.col("np")).otherwise(0)).alias("in_range"),
+        F.sum(F.when(~known, F.col("np")).otherwise(0)).cast("long").alias("n_out_of_range"),
+        F.map_from_entries(F.collect_list(F.when(known, F.struct("idx", "np")))).alias("hist"),
+    ).join(F.broadcast(share_table), "column_name", "left")
+
+    def term(acc, i):
+        a = F.coalesce(F.try_element_at(F.col("hist"), i), F.lit(0)).cast("double") / F.col("in_range").cast("double")
+        e = F.col("e")[i]
+        return acc + (a - e) * F.log((a + F.lit(epsilon)) / (e + F.lit(epsilon)))
+
+    psi = F.aggregate(F.sequence(F.lit(0), F.size("e") - 1), F.lit(0.0), term)
+    return per_batch.select(
+        "batch_id", "column_name",
+        F.when((F.col("in_range") > 0) & F.col("e").isNotNull(), psi).alias("psi"),
+        "n_out_of_range",
     )

@@ -44,33 +44,32 @@ def decision(value: F.Column) -> F.Column:
 
 def retrain_decisions(log: DataFrame, experiment: str = DRIFT_EXPERIMENT,
                       metric: str = "drift_detected") -> DataFrame:
-    """Branch decision of every drift run from its current verdict."""
+    """Branch decision of every drift run from its current verdict, in one
+    aggregation per run (a run without the metric keeps a NULL verdict)."""
     runs = log.filter(F.col("experiment_name") == experiment)
-    verdicts = (
-        runs.filter(F.col("metric") == metric)
-        .groupBy("run_id")
-        .agg(F.max(F.struct("logged_at", "value")).alias("s"))
-        .select("run_id", F.col("s.value").alias("drift_detected"))
-    )
-    ids = runs.select("run_id").distinct()
-    out = ids.join(verdicts, "run_id", "left")
+    latest = F.max(F.when(F.col("metric") == metric, F.struct("logged_at", "value")))
+    out = runs.groupBy("run_id").agg(latest.alias("s")).select(
+        "run_id", F.col("s.value").alias("drift_detected"))
     return out.select("run_id", "drift_detected", decision(F.col("drift_detected")).alias("decision"))
 
 
 def wide_runs(log: DataFrame, experiment: str, metrics: Sequence[str],
               with_batch: bool = False) -> DataFrame:
     """One row per run of an experiment: current value of each listed metric
-    (NULL if never logged) and ``started_at``, the run's first log time."""
+    (NULL if never logged), ``started_at`` (the run's first log time, over
+    every logged row) and the run's batch. Two aggregations, one scan."""
     runs = log.filter(F.col("experiment_name") == experiment)
-    current = latest_metrics(runs)
-    pivot = current.groupBy("run_id").agg(
-        *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in metrics]
+    per_metric = runs.groupBy("run_id", "metric").agg(
+        F.max(F.struct("logged_at", "value")).alias("s"),
+        F.min("logged_at").alias("first_at"),
+        F.max("batch_id").alias("batch_id"),
+        F.first("experiment_name").alias("experiment_name"),
     )
-    meta_aggs = [F.min("logged_at").alias("started_at"), F.first("experiment_name").alias("experiment_name")]
+    aggs = [F.min("first_at").alias("started_at"), F.first("experiment_name").alias("experiment_name")]
     if with_batch:
-        meta_aggs.append(F.max("batch_id").alias("batch_id"))
-    meta = runs.groupBy("run_id").agg(*meta_aggs)
-    return meta.join(pivot, "run_id", "left")
+        aggs.append(F.max("batch_id").alias("batch_id"))
+    aggs += [F.max(F.when(F.col("metric") == m, F.col("s.value"))).alias(m) for m in metrics]
+    return per_metric.groupBy("run_id").agg(*aggs)
 
 
 def drift_history(log: DataFrame) -> DataFrame:

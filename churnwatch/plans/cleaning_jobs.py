@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from churnwatch.functions.local import literal_frame
 from churnwatch.operators import cleaning
 from churnwatch.plans.drift_sql import parse_text_sql
 from churnwatch.sources.tables import read_table, schema_from_column_spec, table_path
@@ -67,9 +68,8 @@ def categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorical columns of the prepared training table, in schema order."""
     prepared = cleaning.prepare_training_set(read_table(spark, data_dir, "training_records"))
     names = cleaning.categorical_columns(prepared.schema)
-    return spark.createDataFrame(
-        [(n, i + 1) for i, n in enumerate(names)], "column_name string, position int"
-    )
+    return literal_frame(spark, [(n, i + 1) for i, n in enumerate(names)], T.StructType([
+        T.StructField("column_name", T.StringType()), T.StructField("position", T.IntegerType())]))
 
 
 def read_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from churnwatch.functions.local import literal_frame
 from churnwatch.operators import drift, runlog, tables
 from churnwatch.operators.drift import DriftModel, numeric_long
 from churnwatch.plans.drift_jobs import DEFAULT_THRESHOLD, latest_batch
@@ -26,6 +28,10 @@ from churnwatch.spec import CHURN
 DRIFT_EXPERIMENT = "subscriber_drift"
 
 
+def _struct(ddl: str) -> T.StructType:
+    return T.StructType.fromDDL(ddl)
+
+
 class UndecidedDriftError(RuntimeError):
     """A drift score is undefined and no score exceeds the threshold, so the
     verdict is NULL and the cycle must not continue."""
@@ -182,7 +188,7 @@ def monthly_drift_gated_retrain(spark: SparkSession, data_dir: str, batch_id: st
     import_table(spark, f"{state.root}/training", read_table(spark, data_dir, "training_records"))
     import_table(spark, f"{state.root}/backlog", read_table(spark, data_dir, "backlog_records"))
     row = run_cycle(state, exports, batch_id, threshold)
-    return spark.createDataFrame([tuple(row.values())], CYCLE_SCHEMA)
+    return literal_frame(spark, [tuple(row.values())], _struct(CYCLE_SCHEMA))
 
 
 # -- replays over compressed value counts --------------------------------------------
@@ -263,7 +269,7 @@ def replay(spark: SparkSession, data_dir: str, repromote: bool = False,
         while i < len(later):
             v = planned.get(i)
             if v is None:
-                return spark.createDataFrame(out, REPLAY_SCHEMA)
+                return literal_frame(spark, out, _struct(REPLAY_SCHEMA))
             train, back = _advance(train, back, later[i], v, repromote)
             t_rows = sum(sizes.get(k, 0) * m for k, m in train.items())
             b_rows = sum(sizes.get(k, 0) * m for k, m in back.items())
@@ -271,7 +277,7 @@ def replay(spark: SparkSession, data_dir: str, repromote: bool = False,
             i += 1
             if v != 1:
                 break
-    return spark.createDataFrame(out, REPLAY_SCHEMA)
+    return literal_frame(spark, out, _struct(REPLAY_SCHEMA))
 
 
 def retrain_cycle_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,9 +173,8 @@ def evaluate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model.fit_churn_model(_training(spark, data_dir))
     scored = m.score(_exports(spark, data_dir)).withColumn("label", binary_label(CHURN.label)) \
         .filter(F.col("label").isNotNull())
-    counts = scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_labelled"))
     metrics = evaluation.weighted_metrics_by(scored, ["batch_id"], "label", "churn_prediction")
-    return counts.join(metrics, "batch_id").select("batch_id", "n_labelled", *evaluation.METRICS)
+    return metrics.select("batch_id", F.col("n").alias("n_labelled"), *evaluation.METRICS)
 
 
 def prediction_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
