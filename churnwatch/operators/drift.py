@@ -121,27 +121,20 @@ def _small(df: DataFrame, scope: Sequence[str]) -> DataFrame:
     return df if scope else F.broadcast(df)
 
 
-def bucket_summary(long: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
-                   bins: int = BINS, scope: Sequence[str] = ()) -> DataFrame:
-    """One aggregation per group and feature over the baseline's buckets.
-
-    Output per ``(keys, feature)``: ``n_rows``, ``n_values``, ``mean``,
-    ``n_below``, ``n_above``, ``n_out_of_range``, in-range ``total`` and
-    ``hist``, the array of the ``bins`` in-range counts. Counts are of
-    mean-filled values: rows without a value are counted apart and then added
-    to the bucket (or out-of-range side) of their group's mean, which is where
-    filling them would put them. Every bucket is a conditional sum in the same
-    hash aggregation, so rows are shuffled once, already combined map-side.
-    ``scope`` names key columns the edges are given per (one baseline per
-    key); they must be among ``keys``.
-    """
+def bucket_sums(long: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
+                bins: int = BINS, scope: Sequence[str] = ()) -> DataFrame:
+    """The mergeable part of a bucket summary: per ``(keys, feature)`` sums of
+    rows, values, missing values, value totals and one conditional sum per
+    bucket (``-1`` and ``bins`` for values below and above the range). Every
+    aggregate is a sum, so partial results of the same group can be added:
+    map-side, across micro-batches or in a streaming state store."""
     e = edges.select(*scope, "feature", "lo", "hi", "width")
     j = long.join(_small(e, scope), [*scope, "feature"], "left")
     x, w = F.col("x"), F.col("w")
     b = bucket_of(x, F.col("lo"), F.col("hi"), F.col("width"), bins)
     zero = F.lit(0).cast("long")
     counts = [F.sum(F.when(b == k, w).otherwise(zero)).alias(f"b{k + 1}") for k in range(-1, bins + 1)]
-    g = j.groupBy(*keys, "feature").agg(
+    return j.groupBy(*keys, "feature").agg(
         F.sum(w).alias("n_rows"),
         F.sum(F.when(x.isNotNull(), w).otherwise(zero)).alias("n_values"),
         F.sum(F.when(x.isNull(), w).otherwise(zero)).alias("n_null"),
@@ -149,8 +142,15 @@ def bucket_summary(long: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
         F.max("lo").alias("lo"), F.max("hi").alias("hi"), F.max("width").alias("width"),
         *counts,
     )
+
+
+def finish_summary(sums: DataFrame, keys: Sequence[str] = (), bins: int = BINS) -> DataFrame:
+    """Turn bucket sums into a summary: rows without a value go to the bucket
+    (or out-of-range side) of their group's mean, which is where filling them
+    with the mean would put them."""
+    zero = F.lit(0).cast("long")
     mean = F.try_divide(F.col("sx"), F.col("n_values").cast("double"))
-    g = g.withColumn("mean", mean).withColumn(
+    g = sums.withColumn("mean", mean).withColumn(
         "mb", bucket_of(F.col("mean"), F.col("lo"), F.col("hi"), F.col("width"), bins))
 
     def placed(k: int) -> Column:
@@ -174,6 +174,21 @@ def bucket_summary(long: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
     )
 
 
+def bucket_summary(long: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
+                   bins: int = BINS, scope: Sequence[str] = ()) -> DataFrame:
+    """One aggregation per group and feature over the baseline's buckets.
+
+    Output per ``(keys, feature)``: ``n_rows``, ``n_values``, ``mean``,
+    ``n_below``, ``n_above``, ``n_out_of_range``, in-range ``total`` and
+    ``hist``, the array of the ``bins`` in-range counts of mean-filled values.
+    Every bucket is a conditional sum in the same hash aggregation, so rows
+    are shuffled once, already combined map-side. ``scope`` names key columns
+    the edges are given per (one baseline per key); they must be among
+    ``keys``.
+    """
+    return finish_summary(bucket_sums(long, edges, keys, bins, scope), keys, bins)
+
+
 def hist_rows(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Explode a summary to ``(keys, feature, bucket, n, n_out_of_range,
     total, share)``; ``share`` is NULL when nothing is in range."""
@@ -316,8 +331,7 @@ class DriftModel:
         in the production rows are scored. Every fitted feature is reported.
         """
         keys = self._keys(keys)
-        summary = self.summary(production_long, keys).withColumnRenamed("total", "p_total") \
-            .withColumnRenamed("hist", "p_hist")
+        summary = self.summary(production_long, keys)
         if groups is not None:
             frame = expand_features(groups, keys, self.features).join(summary, [*keys, "feature"], "left")
         elif keys:
@@ -325,6 +339,12 @@ class DriftModel:
         else:
             frame = expand_features(production_long.sparkSession.range(1), (), self.features) \
                 .join(summary, "feature", "left")
+        return self.score_summary(frame, keys)
+
+    def score_summary(self, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Scores from per-group summaries (as ``bucket_summary`` returns)."""
+        keys = self._keys(keys)
+        frame = summary.withColumnRenamed("total", "p_total").withColumnRenamed("hist", "p_hist")
         out = frame.join(_small(self.params.drop("total", "hist"), self.scope), [*self.scope, "feature"], "left")
         p_total = F.col("p_total").cast("double")
 

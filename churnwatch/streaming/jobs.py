@@ -186,25 +186,24 @@ def drift_monitor(spark: SparkSession, landing_dir: str, root: str, training: Da
     """Drift report per batch over every landed row (late and repeated
     landings counted), kept current as files land.
 
-    Each micro-batch is reduced to value counts ``(batch, feature, x) -> w``;
-    the report of every batch it touched is then recomputed from that batch's
-    counts and upserted."""
+    Rows are bucketed on the fitted baseline edges as they arrive and kept as
+    running bucket sums per ``(batch, feature)`` in Spark's streaming state
+    (all sums, so they merge exactly). Each micro-batch emits the updated
+    groups; their PSI is computed from those sums alone and the report of
+    every touched batch is upserted. Nothing already processed is re-read."""
     model = DriftModel.fit(training)
-    counts_path, report_path = f"{root}/counts", f"{root}/report"
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        counts = numeric_long(batch, keys=["batch_id"]).groupBy("batch_id", "feature", "x") \
-            .agg(F.sum("w").alias("w"))
-        _write_epoch(counts, epoch, counts_path)
-        touched = batch.select("batch_id").distinct()
-        merged = (spark.read.schema("batch_id string, feature string, x double, w long").parquet(counts_path)
-                  .join(touched, "batch_id", "left_semi")
-                  .groupBy("batch_id", "feature", "x").agg(F.sum("w").alias("w")))
-        report = drift.with_verdict(model.scores(merged, keys=["batch_id"]), ["batch_id"])
+    report_path = f"{root}/report"
+    sums = drift.bucket_sums(numeric_long(export_stream(spark, landing_dir, max_files_per_trigger),
+                                          keys=["batch_id"]),
+                             model.edges, ["batch_id"], model.bins)
+
+    def process(updated: DataFrame, epoch: int) -> None:
+        summary = drift.finish_summary(updated, ["batch_id"], model.bins)
+        report = drift.with_verdict(model.score_summary(summary, ["batch_id"]), ["batch_id"])
         _upsert(report.select("feature", "psi", "n_production", "n_out_of_range", "status",
                               "drift_detected", "batch_id"), ["batch_id"], report_path)
 
-    run_to_end(export_stream(spark, landing_dir, max_files_per_trigger), f"{root}/checkpoints/drift", process)
+    run_to_end(sums, f"{root}/checkpoints/drift", process, output_mode="update")
     schema = ("feature string, psi double, n_production long, n_out_of_range long, status string, "
               "drift_detected int, batch_id string")
     return spark.read.schema(schema).parquet(report_path).select(
