@@ -298,26 +298,32 @@ def _u64_hex(c: F.Column) -> F.Column:
     return F.lpad(F.lower(F.hex(signed.cast("long"))), 16, "0")
 
 
-def fingerprint(df: DataFrame, key: str = "batch_id", all_label: str = "ALL") -> DataFrame:
+def fingerprint(df: DataFrame, key: str = "batch_id", all_label: str = "ALL",
+                distinct: bool = True) -> DataFrame:
     """Per key and overall: rows, distinct rows and an order-independent
     128-bit digest (the sum, modulo 2**64, of two 64-bit halves of each row's
     MD5). Reordering or repartitioning rows cannot change it; adding or
-    changing a row changes it with near certainty."""
+    changing a row changes it with near certainty.
+
+    The digest and row count are plain sums, combined map-side. Counting
+    distinct rows needs one shuffle of whole rows; with ``distinct=False``
+    (enough to identify the data a model saw) that shuffle is skipped and
+    ``n_distinct_rows`` is NULL.
+    """
     row_md5 = F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_row = per_row.select(
+    if distinct:
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    else:
+        rows = df.withColumn("copies", F.lit(1).cast("long"))
+    hashed = rows.select(
         key, "copies",
-        F.conv(F.substring(row_md5, 1, 16), 16, 10).cast("decimal(20,0)").alias("h1"),
-        F.conv(F.substring(row_md5, 17, 16), 16, 10).cast("decimal(20,0)").alias("h2"),
+        (F.conv(F.substring(row_md5, 1, 16), 16, 10).cast("decimal(20,0)") * F.col("copies")).alias("h1"),
+        (F.conv(F.substring(row_md5, 17, 16), 16, 10).cast("decimal(20,0)") * F.col("copies")).alias("h2"),
     )
-    weighted = per_row.select(
-        key, "copies",
-        (F.col("h1") * F.col("copies")).alias("h1"),
-        (F.col("h2") * F.col("copies")).alias("h2"),
-    )
-    both = weighted.rollup(key).agg(
+    n_distinct = F.count(F.lit(1)).cast("long") if distinct else F.lit(None).cast("long")
+    both = hashed.rollup(key).agg(
         F.sum("copies").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).cast("long").alias("n_distinct_rows"),
+        n_distinct.alias("n_distinct_rows"),
         F.sum("h1").alias("h1"),
         F.sum("h2").alias("h2"),
         F.grouping(key).alias("g"),

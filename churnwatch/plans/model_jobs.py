@@ -147,7 +147,8 @@ def train_and_log(spark: SparkSession, training: DataFrame, workspace: str,
     run_id = run_id or runlog.new_run_id()
     m = model.fit_churn_model(training)
     m.save(f"{workspace}/models/{run_id}")
-    quality.fingerprint(training).write.mode("overwrite").parquet(f"{workspace}/fingerprints/{run_id}")
+    quality.fingerprint(training, distinct=False).write.mode("overwrite") \
+        .parquet(f"{workspace}/fingerprints/{run_id}")
     metrics = evaluation.metrics_long(m.training_metrics(spark))
     runlog.append(runlog.metric_frame(metrics, TRAINING_EXPERIMENT, run_id), f"{workspace}/metrics")
     logged = runlog.read(spark, f"{workspace}/metrics").filter(F.col("run_id") == run_id)

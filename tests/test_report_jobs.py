@@ -43,3 +43,13 @@ def test_fingerprint_ignores_order_and_sees_changes(spark, data_dir):
     other = {r.batch_id: r.digest for r in quality.fingerprint(changed).collect()}
     assert other["ALL"] != base["ALL"].digest
     assert base["ALL"].n_rows == t.count()
+
+
+def test_fingerprint_without_distinct_has_same_digest(spark, data_dir):
+    from churnwatch.operators import quality
+    from churnwatch.sources.tables import read_table
+
+    t = read_table(spark, data_dir, "training_records")
+    full = {r.batch_id: (r.n_rows, r.digest) for r in quality.fingerprint(t).collect()}
+    light = {r.batch_id: (r.n_rows, r.digest) for r in quality.fingerprint(t, distinct=False).collect()}
+    assert full == light
