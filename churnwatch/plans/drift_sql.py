@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the drift jobs.
+"""Check SQL (DuckDB dialect) for the drift jobs.
 
 These statements compute the drift outputs the literal way, filling each
 side with a window mean and bucketing every row, so that tests can compare

@@ -17,9 +17,9 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_cleaning_job_matches_sql(spark, odd_dir, job, reference):
-    assert_matches(job(spark, odd_dir), reference, odd_dir)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_cleaning_job_matches_sql(spark, odd_dir, job, sql):
+    assert_matches(job(spark, odd_dir), sql, odd_dir)
 
 
 def test_prepare_fills_before_filtering(spark):

@@ -26,11 +26,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_drift_job_matches_sql(spark, data_dir, job, reference):
-    assert_matches(job(spark, data_dir), reference, data_dir)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_drift_job_matches_sql(spark, data_dir, job, sql):
+    assert_matches(job(spark, data_dir), sql, data_dir)
 
 
-@pytest.mark.parametrize("job,reference", CASES[:4] + CASES[10:12], ids=[c[0].__name__ for c in CASES[:4] + CASES[10:12]])
-def test_drift_job_matches_sql_on_odd_rows(spark, odd_dir, job, reference):
-    assert_matches(job(spark, odd_dir), reference, odd_dir)
+@pytest.mark.parametrize("job,sql", CASES[:4] + CASES[10:12], ids=[c[0].__name__ for c in CASES[:4] + CASES[10:12]])
+def test_drift_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_matches(job(spark, odd_dir), sql, odd_dir)
