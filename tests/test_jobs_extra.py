@@ -61,3 +61,16 @@ def test_group_means_fill_each_group(spark):
                                "g string, x double")
     got = sorted((r.g, r.x) for r in cleaning.fill_with_group_means(df, ["x"], ["g"]).collect())
     assert got == [("a", 1.0), ("a", 2.0), ("a", 3.0), ("b", 10.0), ("b", 10.0), ("c", None)]
+
+
+def test_sampled_psi_with_whole_tables_is_exact(spark, data_dir):
+    from churnwatch.plans import drift_jobs
+
+    sampled = cy.approx_psi_sampled(spark, data_dir, fraction=1.0)
+    exact = drift_jobs.drift_by_batch(spark, data_dir)
+    got = {(r.batch_id, r.feature): (r.psi, r.n_production) for r in sampled.collect()}
+    want = {(r.batch_id, r.feature): (r.psi, r.n_production) for r in exact.collect()}
+    assert got.keys() == want.keys()
+    for k, (psi, n) in want.items():
+        assert got[k][1] == n
+        assert (got[k][0] is None and psi is None) or abs(got[k][0] - psi) < 1e-9
