@@ -70,9 +70,11 @@ def _clean_sql(spec: RecordSpec) -> str:
     return f"SELECT *, {', '.join(parts)} FROM __THIS__"
 
 
-def code_columns(spec: RecordSpec = CHURN) -> list[str]:
-    """Columns encoded as category codes, in record order (flags recoded)."""
-    return spec.model_categorical
+def code_columns(spec: RecordSpec = CHURN, include_label: bool = False) -> list[str]:
+    """Columns encoded as category codes, in record order (flags recoded).
+    ``include_label`` adds the label as a code column, which leaks it into the
+    features; it exists only to measure that leak."""
+    return spec.model_categorical + ([spec.label] if include_label else [])
 
 
 def _indexer_input(c: str, spec: RecordSpec) -> str:
@@ -142,7 +144,8 @@ def prepared_with_label(raw: DataFrame, spec: RecordSpec = CHURN) -> DataFrame:
     return prepare_training_set(raw, spec).withColumn("label", binary_label(spec.label).cast("double"))
 
 
-def _fit_preprocessing(raw: DataFrame, spec: RecordSpec) -> tuple[PipelineModel, DataFrame]:
+def _fit_preprocessing(raw: DataFrame, spec: RecordSpec,
+                       include_label: bool = False) -> tuple[PipelineModel, DataFrame]:
     """Fit the preprocessing stages; also return the prepared rows (whole-table
     means filled, zero-tenure rows dropped, only the columns later stages
     read), persisted, for the caller to reuse and unpersist. The raw table is
@@ -153,8 +156,8 @@ def _fit_preprocessing(raw: DataFrame, spec: RecordSpec) -> tuple[PipelineModel,
     cleaned = clean.transform(raw)
     whole = [f"{c}{NUM_SUFFIX}" for c in spec.numeric if c != "tenure"]
     imp_whole = Imputer(strategy="mean", inputCols=whole, outputCols=whole).fit(cleaned)
-    cats = code_columns(spec)
-    needed = [*nums, *[_indexer_input(c, spec) for c in cats], spec.label]
+    cats = code_columns(spec, include_label)
+    needed = list(dict.fromkeys([*nums, *[_indexer_input(c, spec) for c in cats], spec.label]))
     prepared = (imp_whole.transform(cleaned).filter(F.col("tenure") != 0)
                 .select(*needed).persist(StorageLevel.MEMORY_AND_DISK))
     try:
@@ -187,13 +190,14 @@ def fit_preprocessing(raw: DataFrame, spec: RecordSpec = CHURN) -> PipelineModel
     return model
 
 
-def fit_churn_model(raw: DataFrame, spec: RecordSpec = CHURN, max_iter: int = DEFAULT_MAX_ITER) -> ChurnModel:
+def fit_churn_model(raw: DataFrame, spec: RecordSpec = CHURN, max_iter: int = DEFAULT_MAX_ITER,
+                    include_label: bool = False) -> ChurnModel:
     """Fit preprocessing and logistic regression on a raw training table.
 
     The classifier sees prepared rows (non-zero tenure) with a yes/no label;
     they come from the cache filled while fitting the preprocessing.
     """
-    prep, prepared = _fit_preprocessing(raw, spec)
+    prep, prepared = _fit_preprocessing(raw, spec, include_label)
     try:
         after_fill = PipelineModel(stages=prep.stages[2:])
         train = (

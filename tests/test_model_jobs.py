@@ -112,3 +112,12 @@ def test_prediction_drift_by_batch_laws(spark, data_dir):
     for r in out:
         assert r.psi is None or r.psi >= 0
         assert r.drift_detected in (0, 1, None)
+
+
+def test_label_among_features_leaks(spark, data_dir, fitted):
+    training = read_table(spark, data_dir, "training_records")
+    leaky = model.fit_churn_model(training, include_label=True)
+    honest = {r.metric: r.value for r in evaluation.metrics_long(fitted.training_metrics(spark)).collect()}
+    leaked = {r.metric: r.value for r in evaluation.metrics_long(leaky.training_metrics(spark)).collect()}
+    assert len(leaky.classifier.coefficients) == 20
+    assert leaked["accuracy"] > 0.99 > honest["accuracy"]
