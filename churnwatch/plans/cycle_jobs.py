@@ -8,6 +8,7 @@ cycle over every later batch in order and report table sizes.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -221,62 +222,166 @@ def _advance(train: dict, back: dict, batch: str, verdict: int, repromote: bool)
     return train, back
 
 
+def _bucket(x: float | None, lo: float | None, hi: float | None, width: float | None, bins: int) -> int | None:
+    """The bucket rule of ``drift.bucket_of`` on plain floats."""
+    if x is None or lo is None:
+        return None
+    if x < lo:
+        return -1
+    if x > hi:
+        return bins
+    if hi == lo:
+        return 0
+    return min(math.floor((x - lo) / width), bins - 1)
+
+
+class _Parts:
+    """Aggregates of the table parts ``(source, batch)`` a replay combines.
+
+    ``stats`` holds, per part and feature, rows, values, value total, minimum
+    and maximum (one aggregation). ``counts`` holds per-part bucket counts for
+    each set of baseline edges needed so far, all sets of one request in one
+    aggregation. Counts are additive over parts for fixed edges, so every
+    cycle's baseline and production histograms are sums of these few rows.
+    """
+
+    def __init__(self, spark: SparkSession, vc: DataFrame, features: list[str], bins: int = drift.BINS):
+        self.spark, self.vc, self.features, self.bins = spark, vc, features, bins
+        has_x = F.col("x").isNotNull()
+        rows = vc.groupBy("source", "batch_id", "feature").agg(
+            F.sum("w").alias("n_rows"),
+            F.sum(F.when(has_x, F.col("w")).otherwise(0)).alias("n_values"),
+            F.sum(F.col("x") * F.col("w")).alias("sx"),
+            F.min("x").alias("vmin"), F.max("x").alias("vmax"),
+        ).collect()
+        self.stats = {(r["source"], r["batch_id"], r["feature"]): r for r in rows}
+        self.counts: dict[tuple, dict] = {}
+
+    def edges(self, mult: dict) -> tuple:
+        """Per-feature ``(lo, hi, width, mean, n_rows, n_values)`` of the
+        mean-filled union of the parts, as ``DriftModel`` fits them."""
+        out = []
+        for f in self.features:
+            parts = [(self.stats.get((s_, b, f)), m) for (s_, b), m in mult.items()]
+            parts = [(st, m) for st, m in parts if st is not None and m > 0]
+            nr = sum(st["n_rows"] * m for st, m in parts)
+            nv = sum(st["n_values"] * m for st, m in parts)
+            sx = sum(st["sx"] * m for st, m in parts if st["sx"] is not None)
+            mean = sx / nv if nv else None
+            mins = [st["vmin"] for st, _ in parts if st["vmin"] is not None]
+            maxs = [st["vmax"] for st, _ in parts if st["vmax"] is not None]
+            fill = [mean] if nr > nv and mean is not None else []
+            lo = min(mins + fill) if mins or fill else None
+            hi = max(maxs + fill) if maxs or fill else None
+            width = (hi - lo) / float(self.bins) if lo is not None else None
+            out.append((f, lo, hi, width, mean, nr, nv))
+        return tuple(out)
+
+    def count(self, edge_sets: list[tuple]) -> None:
+        """Per-part bucket counts for edge sets not counted yet (one job)."""
+        todo = [e for e in dict.fromkeys(edge_sets) if e not in self.counts]
+        if not todo:
+            return
+        rows = [(i, f, lo, hi, width) for i, e in enumerate(todo) for (f, lo, hi, width, *_rest) in e]
+        edges = literal_frame(self.spark, rows, T.StructType([
+            T.StructField("set_id", T.IntegerType()), T.StructField("feature", T.StringType()),
+            T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
+            T.StructField("width", T.DoubleType())]))
+        bucket = drift.bucket_of(F.col("x"), F.col("lo"), F.col("hi"), F.col("width"), self.bins)
+        got = (self.vc.join(F.broadcast(edges), "feature")
+               .withColumn("bucket", bucket).filter(F.col("bucket").isNotNull())
+               .groupBy("set_id", "source", "batch_id", "feature", "bucket").agg(F.sum("w").alias("n"))
+               .collect())
+        for e in todo:
+            self.counts[e] = {}
+        for r in got:
+            self.counts[todo[r["set_id"]]][(r["source"], r["batch_id"], r["feature"], r["bucket"])] = r["n"]
+
+    def histogram(self, edges: tuple, feature: str, mult: dict, fill_mean: float | None) -> list[int]:
+        """Counts in buckets ``-1..bins`` of the mean-filled union of parts."""
+        spec = next(e for e in edges if e[0] == feature)
+        _, lo, hi, width, *_ = spec
+        counts = self.counts[edges]
+        hist = [0] * (self.bins + 2)
+        missing = 0
+        for (s_, b), m in mult.items():
+            st = self.stats.get((s_, b, feature))
+            if st is None or m == 0:
+                continue
+            missing += (st["n_rows"] - st["n_values"]) * m
+            for k in range(-1, self.bins + 1):
+                hist[k + 1] += counts.get((s_, b, feature, k), 0) * m
+        placed = _bucket(fill_mean, lo, hi, width, self.bins)
+        if placed is not None:
+            hist[placed + 1] += missing
+        return hist
+
+    def verdict(self, base: dict, batch: str, threshold: float) -> int | None:
+        """Drift verdict of export batch ``batch`` against the union ``base``."""
+        edges = self.edges(base)
+        self.count([edges])
+        prod = {("E", batch): 1}
+        above = undefined = False
+        for f, lo, hi, width, mean, nr, nv in edges:
+            st = self.stats.get(("E", batch, f))
+            p_nv = st["n_values"] if st else 0
+            p_mean = st["sx"] / p_nv if p_nv else None
+            base_hist = self.histogram(edges, f, base, mean)[1:-1]
+            prod_hist = self.histogram(edges, f, prod, p_mean)[1:-1]
+            b_total, p_total = sum(base_hist), sum(prod_hist)
+            if not nv or not p_nv or hi == lo or p_total == 0 or b_total == 0:
+                undefined = True
+                continue
+            psi = 0.0
+            for n_e, n_a in zip(base_hist, prod_hist):
+                e, a = n_e / b_total, n_a / p_total
+                psi += (a - e) * math.log((a + drift.EPSILON) / (e + drift.EPSILON))
+            above = above or psi > threshold
+        return 1 if above else (None if undefined else 0)
+
+
 def replay(spark: SparkSession, data_dir: str, repromote: bool = False,
            threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Replay the drift-gated cycle over every export batch after the training
     table's last batch, in order.
 
     Tables are multisets of ``(source, batch)`` parts, tracked on the driver
-    as multiplicities (one number per part). Verdicts are computed ahead: one
-    Spark job scores every remaining cycle against the baseline it would have
-    if all earlier remaining cycles drifted, each cycle's baseline being the
-    weighted value counts of its parts (a scoped ``DriftModel``). The driver
-    then walks the verdicts; at the first cycle that does not drift the plan
-    is redone from there, so a replay where every cycle drifts costs one job.
+    as multiplicities (one number per part). Spark reduces the tables to
+    per-part statistics and per-part bucket counts for each set of baseline
+    edges the replay needs; histograms are additive over parts for fixed
+    edges, and a baseline's edges change only when its range widens, so a
+    whole replay costs a few aggregating passes instead of one per cycle.
+    The edge sets of the all-drift path are counted up front in one job; a
+    cycle that does not drift may need one more.
     """
     shared_folder(spark)
     training = read_table(spark, data_dir, "training_records")
     backlog = read_table(spark, data_dir, "backlog_records")
     exports = read_table(spark, data_dir, "subscriber_exports")
     vc = value_counts(training, backlog, exports).checkpoint(eager=True)
-    sizes = {(r["source"], r["batch_id"]): r["n"] for r in
-             vc.filter(F.col("feature") == CHURN.numeric[0]).groupBy("source", "batch_id")
-             .agg(F.sum("w").alias("n")).collect()}
+    parts = _Parts(spark, vc, list(CHURN.numeric))
+    sizes = {(s_, b): st["n_rows"] for (s_, b, f), st in parts.stats.items() if f == CHURN.numeric[0]}
     t_batches = sorted(b for s_, b in sizes if s_ == "T")
     last = t_batches[-1] if t_batches else ""
     later = sorted(b for s_, b in sizes if s_ == "E" and b > last)
     train = {("T", b): 1 for b in t_batches}
     back = {("B", b): 1 for s_, b in sizes if s_ == "B" and (repromote or b not in t_batches)}
 
-    def speculate(start: int, train: dict, back: dict) -> dict[int, int | None]:
-        rows, cycles = [], []
-        for i in range(start, len(later)):
-            rows += [(i, s_, b, m) for (s_, b), m in train.items()]
-            cycles.append((i, later[i]))
-            train, back = _advance(train, back, later[i], 1, repromote)
-        mult = spark.createDataFrame(rows, "cycle int, source string, batch_id string, mult long")
-        steps = spark.createDataFrame(cycles, "cycle int, batch_id string")
-        base = vc.join(mult, ["source", "batch_id"]).select(
-            "cycle", "feature", "x", (F.col("w") * F.col("mult")).alias("w"))
-        prod = vc.filter(F.col("source") == "E").join(steps, "batch_id").select("cycle", "feature", "x", "w")
-        model = DriftModel(base, list(CHURN.numeric), scope=["cycle"])
-        verdicts = drift.verdict(model.scores(prod, keys=["cycle"]), ["cycle"], threshold)
-        return {r["cycle"]: r["drift_detected"] for r in verdicts.collect()}
-
-    out, i = [], 0
-    while i < len(later):
-        planned = speculate(i, train, back)
-        while i < len(later):
-            v = planned.get(i)
-            if v is None:
-                return literal_frame(spark, out, _struct(REPLAY_SCHEMA))
-            train, back = _advance(train, back, later[i], v, repromote)
-            t_rows = sum(sizes.get(k, 0) * m for k, m in train.items())
-            b_rows = sum(sizes.get(k, 0) * m for k, m in back.items())
-            out.append((later[i], i + 1, int(v), int(t_rows), int(b_rows)))
-            i += 1
-            if v != 1:
-                break
+    planned, t, bk = [], train, back
+    for b in later:
+        planned.append(parts.edges(t))
+        t, bk = _advance(t, bk, b, 1, repromote)
+    parts.count(planned)
+
+    out = []
+    for step, b in enumerate(later, start=1):
+        v = parts.verdict(train, b, threshold)
+        if v is None:
+            break
+        train, back = _advance(train, back, b, v, repromote)
+        t_rows = sum(sizes.get(k, 0) * m for k, m in train.items())
+        b_rows = sum(sizes.get(k, 0) * m for k, m in back.items())
+        out.append((b, step, int(v), int(t_rows), int(b_rows)))
     return literal_frame(spark, out, _struct(REPLAY_SCHEMA))
 
 

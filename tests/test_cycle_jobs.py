@@ -43,3 +43,27 @@ def test_cycle_replay_reuses_recorded_verdict(spark, data_dir):
     assert again["drift_detected"] == first["drift_detected"]
     if first["retrained"]:
         assert first["backlog_rows"] == 0
+
+
+def test_replay_matches_brute_force_cycles(spark, data_dir):
+    from churnwatch.operators import drift
+    from churnwatch.operators.drift import DriftModel, numeric_long
+    from churnwatch.operators.tables import canonical_rows
+    from churnwatch.sources.tables import read_table
+
+    training = canonical_rows(read_table(spark, data_dir, "training_records"))
+    backlog = canonical_rows(read_table(spark, data_dir, "backlog_records"))
+    exports = read_table(spark, data_dir, "subscriber_exports")
+    t_batches = {r.batch_id for r in training.select("batch_id").distinct().collect()}
+    backlog = backlog.filter(~backlog.batch_id.isin(*t_batches))
+    replayed = sorted(cy.retrain_cycle_replay(spark, data_dir).collect(), key=lambda r: r.step)[:4]
+    base = training
+    for r in replayed:
+        production = exports.filter(exports.batch_id == r.batch_id)
+        scores = DriftModel.fit(base).scores(numeric_long(production))
+        assert drift.verdict(scores).first().drift_detected == r.drift_detected
+        backlog = backlog.filter(backlog.batch_id != r.batch_id).unionByName(canonical_rows(production))
+        if r.drift_detected == 1:
+            base = base.unionByName(backlog)
+            backlog = backlog.limit(0)
+        assert base.count() == r.training_rows and backlog.count() == r.backlog_rows
