@@ -42,7 +42,6 @@ from pyspark.sql import types as T
 
 from churnwatch.functions.columns import binary_label
 from churnwatch.functions.local import literal_frame
-from churnwatch.operators.cleaning import prepare_training_set
 from churnwatch.spec import CHURN, RecordSpec
 
 DEFAULT_MAX_ITER = 2
@@ -106,7 +105,9 @@ class ChurnModel:
         on, from the confusion counts taken at fit time."""
         from churnwatch.operators.evaluation import weighted_metrics
 
-        counts = spark.createDataFrame(self.training_confusion or [], "label int, prediction int, n long")
+        counts = literal_frame(spark, self.training_confusion or [], T.StructType([
+            T.StructField("label", T.IntegerType()), T.StructField("prediction", T.IntegerType()),
+            T.StructField("n", T.LongType())]))
         return weighted_metrics(counts)
 
     def score(self, raw: DataFrame) -> DataFrame:
@@ -138,12 +139,6 @@ class ChurnModel:
         return cls(reader.load(f"{path}/model"), spec)
 
 
-def prepared_with_label(raw: DataFrame, spec: RecordSpec = CHURN) -> DataFrame:
-    """Prepared training rows with ``label`` (1.0 churned, 0.0 stayed, NULL
-    for any other or missing answer)."""
-    return prepare_training_set(raw, spec).withColumn("label", binary_label(spec.label).cast("double"))
-
-
 def _fit_preprocessing(raw: DataFrame, spec: RecordSpec,
                        include_label: bool = False) -> tuple[PipelineModel, DataFrame]:
     """Fit the preprocessing stages; also return the prepared rows (whole-table
