@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwatch.llm.links import components
-from churnwatch.llm.tables import saved
+from churnwatch.llm.tables import block_pairs, saved
 from churnwatch.llm.words import mix
 
 #: Tables, projections per table and width of a cell. Unit vectors 0.2 apart
@@ -110,10 +110,7 @@ def embedding_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col:
         .select("id", "label", "vector", "copies"), seed), "vectors")
     keys = different.select("id", F.posexplode("keys").alias("table", "key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    placed = keys.join(shared, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "id", "key", "table", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+    paired = block_pairs(keys.join(shared, "key").select("id", "key", "table"), "key", "id", BLOCK)
     groups = paired.join(different.select("id", "vector", "copies", "keys"), "id").groupBy("key", "left", "right")
     found = saved(groups.applyInPandas(lambda g: _linked(g, min_cosine), "id long, n_links long, reach long"), "linked")
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))

@@ -6,18 +6,22 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwatch.llm.links import components
-from churnwatch.llm.tables import saved
+from churnwatch.llm.tables import block_pairs, saved
 from churnwatch.llm.words import mix, run_hashes, word_hashes
 
 #: Bands and coordinates per band. Two sets of similarity 0.8 share a band with
 #: probability 1 - (1 - 0.8 ** 6) ** 32, about 0.99994.
 BANDS, ROWS = 32, 6
 
+#: Members of a bucket whose sets one task compares at a time.
+BLOCK = 512
+
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -84,7 +88,7 @@ def _with_sets(docs: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                items = [shingle_set(text.as_py(), words).view(np.int64) for text in part.column(1)]
+                items = [np.sort(shingle_set(text.as_py(), words).view(np.int64)) for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(items, pa.list_(pa.int64()))], ["id", "items"])
 
     return docs.mapInArrow(sets, "id long, items array<long>")
@@ -105,6 +109,21 @@ def _comparable(a: str, b: str, min_percent: int) -> Column:
     return (100 * F.col(a) >= min_percent * F.col(b)) & (100 * F.col(b) >= min_percent * F.col(a))
 
 
+def _links_between_groups(members: pd.DataFrame, min_percent: int) -> pd.DataFrame:
+    """Links of the members outside their bucket's largest group to other groups, one for each of them."""
+    ids, component = members["id"].to_numpy(), members["component"].to_numpy()
+    sets = members["items"].to_list()
+    sizes = np.array([len(s) for s in sets])
+    items, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    found = []
+    for i in np.flatnonzero(component != members["largest"].to_numpy()):
+        place = np.minimum(np.searchsorted(sets[i], items), sizes[i] - 1)
+        common = np.bincount(owner[sets[i][place] == items], minlength=len(sets))
+        near = np.flatnonzero((100 * common >= min_percent * (sizes + sizes[i] - common)) & (component != component[i]))
+        found += [(ids[i], ids[near[j]]) for j in np.unique(component[near], return_index=True)[1]]
+    return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     min_percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``min_percent`` % or more.
@@ -118,9 +137,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal sets become one representative before anything is compared. In each
     band bucket, every representative is first compared with the smallest one.
-    Only where a bucket still holds several groups are members of different
-    groups compared with each other, so a large group of copies costs one
-    comparison per member, and no similar pair of different groups is skipped.
+    Only where a bucket still holds several groups are the members outside the
+    largest one compared with all others, in blocks of bounded size. A large group
+    of copies thus costs one comparison per member and bucket, and no similar pair
+    that would join two groups is skipped.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     signed = saved(_signed(docs, words), "signed")
@@ -138,21 +158,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = saved(_similar(pairs, sets, min_percent), "similar")
     groups = components(links)
 
-    placed = members.join(groups, "id", "left").select(
-        "key", "id", "size", "first", F.coalesce("component", "id").alias("component"))
+    placed = members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     counted = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = counted.groupBy("key").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
     split = saved(placed.join(largest.where("groups > 1").drop("groups"), "key"), "split")
-    apart, other = split.where("component <> largest"), split.select(
-        "key", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")))
-    rest = apart.join(other, "key").where(
-        (F.col("component") != F.col("other_component"))
-        & ((F.col("other_component") == F.col("largest")) | (F.col("id") < F.col("other_id")))
-        & (F.col("id") != F.col("first")) & (F.col("other_id") != F.col("first"))
-        & _comparable("size", "other_size", min_percent)
-    ).select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
-    late = saved(_similar(rest, sets, min_percent), "similar")
+    late = saved(
+        block_pairs(split, "key", "id", BLOCK).join(sets, "id").groupBy("key", "left", "right")
+        .applyInPandas(lambda group: _links_between_groups(group, min_percent), "a long, b long"), "similar")
     if not late.isEmpty():
         groups = components(links.union(late))
 

@@ -45,3 +45,16 @@ def numbered(df: DataFrame, keys: list[str], id_col: str, seed: int, name: str =
     joined = dealt.withColumn("_row", F.row_number().over(within) - 1).join(
         starts, [*safe, F.col("_slice") == F.col("_of")], "left")
     return joined.select(*df.columns, (F.col("_start") + F.col("_row")).alias(name))
+
+
+def block_pairs(rows: DataFrame, key: str, id_col: str, size: int) -> DataFrame:
+    """Deal the rows of each key into blocks of about ``size``, and repeat each row
+    for every pair of blocks that its own is part of.
+
+    Grouped by ``key``, ``left`` and ``right``, any two rows of a key meet, and no
+    group holds more than two blocks. ``block`` is the row's own block.
+    """
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / size).cast("int").alias("_blocks"))
+    dealt = rows.join(counts, key).withColumn("block", F.pmod(F.xxhash64(id_col), F.col("_blocks")).cast("int"))
+    return dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
+        *rows.columns, "block", F.least("block", "_other").alias("left"), F.greatest("block", "_other").alias("right"))
