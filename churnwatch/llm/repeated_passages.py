@@ -56,12 +56,12 @@ def _text_key(words: np.ndarray) -> int:
 
 
 def _window_rows(docs: DataFrame, window: int) -> DataFrame:
-    """Windows of each document that hold an anchor shared with another text."""
+    """The different windows of each document that hold an anchor shared with another text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                hashes, ids, places = [], [], []
+                hashes, ids = [], []
                 for own, text, shared in zip(part.column(0).to_pylist(), part.column(1), part.column(2), strict=True):
                     words = word_hashes(text.as_py())
                     at, anchors = _anchors(words, window)
@@ -70,12 +70,11 @@ def _window_rows(docs: DataFrame, window: int) -> DataFrame:
                     before = np.cumsum(marks)
                     first = np.arange(len(words) - window + 1)
                     first = first[before[first + PERIOD] > before[first]]
-                    hashes.append(run_hashes(words, window)[first].view(np.int64))
-                    ids.append(np.full(len(first), own))
-                    places.append(first)
-                yield pa.RecordBatch.from_arrays(_long_arrays(hashes, ids, places), ["window", "id", "place"])
+                    hashes.append(np.unique(run_hashes(words, window)[first].view(np.int64)))
+                    ids.append(np.full(len(hashes[-1]), own))
+                yield pa.RecordBatch.from_arrays(_long_arrays(hashes, ids), ["window", "id"])
 
-    return docs.mapInArrow(rows, "window long, id long, place long")
+    return docs.mapInArrow(rows, "window long, id long")
 
 
 def _cut(docs: DataFrame, window: int) -> DataFrame:
@@ -84,13 +83,14 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 total, removed, kept = [], [], []
-                for text, copy, places in zip(*(part.column(i) for i in (1, 2, 3)), strict=True):
+                for text, copy, repeated in zip(*(part.column(i) for i in (1, 2, 3)), strict=True):
                     words = (text.as_py() or b"").split()
                     if copy.as_py() and len(words) >= window:
                         stay = []
-                    elif places.is_valid:
+                    elif repeated.is_valid:
                         edge = np.zeros(len(words) + 1, np.int64)
-                        at = np.array(places.as_py())
+                        runs = run_hashes(word_hashes(text.as_py()), window).view(np.int64)
+                        at = np.flatnonzero(np.isin(runs, np.array(repeated.as_py())))
                         np.add.at(edge, at, 1)
                         np.add.at(edge, at + window, -1)
                         stay = [words[i] for i in np.flatnonzero(np.cumsum(edge)[:-1] == 0)]
@@ -136,7 +136,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeated = (
         _window_rows(docs.join(shared.where("not copy").select("id", "anchors"), "id"), window)
         .withColumn("first", F.min("id").over(first)).where("id > first")
-        .groupBy("id").agg(F.collect_set("place").alias("places")))
-    removed = shared.where("copy").select("id", "copy", F.lit(None).cast("array<long>").alias("places")).union(
-        repeated.select("id", F.lit(False), "places"))
-    return _cut(docs.join(saved(removed, "removed"), "id", "left").select("id", "text", "copy", "places"), window)
+        .groupBy("id").agg(F.collect_set("window").alias("windows")))
+    removed = shared.where("copy").select("id", "copy", F.lit(None).cast("array<long>").alias("windows")).union(
+        repeated.select("id", F.lit(False), "windows"))
+    return _cut(docs.join(saved(removed, "removed"), "id", "left").select("id", "text", "copy", "windows"), window)
