@@ -36,11 +36,12 @@ def shares(sizes: dict[str | None, int], weights: tuple[float, ...], most: int)
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
-    """How many documents of each size add up to ``budget`` words, or as near below it as can be.
+    """How many documents of each size add up to ``budget`` words, or come near it.
 
     Each size first gives its even share. Single documents, in seeded order, then
     fill all but a few documents' worth of the budget, and a bounded knapsack over
-    the documents left fills the rest.
+    the documents left fills the rest. Where they cannot fill it, one document more
+    is taken if that comes nearer.
     """
     taken = (counts * min(1.0, budget / max(1, int(sizes @ counts)))).astype(np.int64)
     left = budget - int(sizes @ taken)
@@ -66,6 +67,10 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0
         if not before >> total & 1:
             taken[i] += many
             total -= many * int(sizes[i])
+    missing = budget - int(sizes @ taken)
+    larger = np.flatnonzero((taken < counts) & (sizes > missing) & (sizes < 2 * missing))
+    if len(larger):
+        taken[larger[sizes[larger].argmin()]] += 1
     return taken
 
 

@@ -30,7 +30,7 @@ _DISGUISES = str.maketrans("013457@$!|+", "oieastasiit")
 #: Words on each side of an insult in which a second person counts as near.
 NEAR = 5
 
-FEATURES = ("length", "lexicon_density", "lexicon_sum", "lexicon_most", "lexicon_hits", "near_second_person",
+FEATURES = ("lexicon_density", "lexicon_sum", "lexicon_most", "lexicon_hits", "near_second_person",
             "second_person_density", "capitals", "exclamations", "punctuation", "disguised_density", "disguised_hits")
 
 _UPPER = bytes(range(65, 91))
@@ -72,7 +72,7 @@ def _features(weights: dict[str, float]):
             gap = np.minimum(np.abs(seconds[np.minimum(after, len(seconds) - 1)] - at), np.abs(seconds[np.maximum(after - 1, 0)] - at))
             near = int((gap <= NEAR).sum())
         n, size, total = max(1, len(words)), max(1, len(data)), sum(w for _, w, _ in hits)
-        return [math.log1p(len(words)), total / n, math.log1p(total), max((w for _, w, _ in hits), default=0.0),
+        return [total / n, math.log1p(total), max((w for _, w, _ in hits), default=0.0),
                 math.log1p(len(hits)), near / n, len(seconds) / n, (len(data) - len(data.translate(None, _UPPER))) / size,
                 data.count(b"!") / n, (len(data) - len(data.translate(None, _MARKS))) / size,
                 sum(d for *_, d in marked) / n, float(sum(d for *_, d in hits))]
@@ -109,7 +109,7 @@ def _learned(labelled: DataFrame, most: int) -> dict[str, float]:
     counted = labelled.select("label", "text").mapInArrow(count, "term string, clean long, toxic long")
     odds = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1.0)) - F.log((F.col("clean") + 0.5) / (sizes[0] + 1.0))
     best = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(
-        "toxic >= 3 and toxic > 4 * clean").select("term", odds.alias("weight")).where("weight > 3")
+        "toxic >= 5 and toxic > 4 * clean").select("term", odds.alias("weight")).where("weight > 3")
     return {r["term"]: r["weight"] for r in best.orderBy(F.desc("weight"), "term").limit(most).collect()}
 
 
