@@ -171,7 +171,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     training, rest = described.where("part % 5 > 0"), described.where("part % 5 = 0")
     if not both(training):
         return ToxicityModel(weights, None, None)
-    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, stepSize=0.3, seed=seed).fit(
+    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, minInstancesPerNode=10, stepSize=0.3, seed=seed).fit(
         training.select("label", array_to_vector("values").alias("features")))
     model = ToxicityModel(weights, trees, None)
     if not both(rest):
