@@ -297,13 +297,20 @@ class DriftModel:
 
     def production_hist(self, production_long: DataFrame,
                         keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-        """Production histogram (scorable features only) and the summary."""
+        """Production histogram (scorable features only) and the summary. Without
+        group keys every scorable feature has all its buckets, whether or not
+        production has any row."""
         keys = self._keys(keys)
         summary = self.summary(production_long, keys)
         scorable = _small(self.edges.filter(F.col("hi") > F.col("lo")).select(*self.scope, "feature"),
                           self.scope)
-        hist = hist_rows(summary.join(scorable, [*self.scope, "feature"], "left_semi"), keys)
-        return hist, summary
+        if keys:
+            return hist_rows(summary.join(scorable, [*self.scope, "feature"], "left_semi"), keys), summary
+        none = F.lit(0).cast("long")
+        counted = scorable.join(summary, "feature", "left").select(
+            "feature", F.coalesce("hist", F.array_repeat(none, self.bins)).alias("hist"),
+            *(F.coalesce(c, none).alias(c) for c in ("total", "n_out_of_range")))
+        return hist_rows(counted), summary
 
     def aligned(self, production_long: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """``(keys, feature, bucket, e, a, term)``: baseline and production

@@ -195,8 +195,8 @@ def monthly_drift_gated_retrain(spark: SparkSession, data_dir: str, batch_id: st
     exports = read_table(spark, data_dir, "subscriber_exports")
     batch_id = batch_id or latest_batch(exports)
     state = CycleState(spark, new_workspace(spark, "cycle"))
-    import_table(spark, f"{state.root}/training", read_table(spark, data_dir, "training_records"))
-    import_table(spark, f"{state.root}/backlog", read_table(spark, data_dir, "backlog_records"))
+    import_table(spark, f"{state.root}/training", data_dir, "training_records")
+    import_table(spark, f"{state.root}/backlog", data_dir, "backlog_records")
     row = run_cycle(state, exports, batch_id, threshold)
     return literal_frame(spark, [tuple(row.values())], _struct(CYCLE_SCHEMA))
 

@@ -62,8 +62,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                spec: RecordSpec = CHURN) -> DataFrame:
-    """Read one table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(declared_schema(name, spec)).parquet(table_path(data_dir, name))
+    """Read one table of ``data_dir`` with its declared types.
+
+    A declared column that the files lack, or spell in another case, is left out
+    and not read as NULL, so that a job which needs it fails."""
+    path = table_path(data_dir, name)
+    found = set(spark.read.parquet(path).columns)
+    present = [field for field in declared_schema(name, spec).fields if field.name in found]
+    return spark.read.schema(T.StructType(present)).parquet(path)
 
 
 def schema_from_column_spec(column_spec: DataFrame) -> T.StructType:

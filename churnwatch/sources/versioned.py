@@ -1,21 +1,27 @@
 """Tables replaced by publishing complete versions.
 
-A table is a folder of versions ``v=000001``, ``v=000002``, ... Each version is
-written by one Spark job into its own folder; Spark's commit protocol writes
-``_SUCCESS`` only after every task committed. Readers always take the newest
-version holding ``_SUCCESS``, so an interrupted write leaves them on the old
-version, and a job may derive a new version from the current one without ever
-overwriting the files it reads. Single writer per table is assumed.
+A table is a folder of versions ``v=000001``, ``v=000002``, ... A version holds
+the batches it changed, and in ``_batches`` a list of all its batches with the
+place where each one lies. Unchanged batches stay where an earlier version, or
+the table that the first version took over, has them. The list is written last,
+and readers always take the newest version whose list is complete, so an
+interrupted write leaves them on the old version, and a job may derive a new
+version from the current one without ever overwriting the files it reads. A
+single writer per table is assumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _PREFIX = "v="
+_LIST = "_batches"
+_LIST_SCHEMA = "batch string, path string"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,12 +46,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 class VersionedTable:
     """A parquet table published as immutable, complete versions."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_by: Sequence[str] = ("batch_id",)):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, batch_column: str = "batch_id"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.partition_by = list(partition_by)
+        self.batch_column = batch_column
 
     def _version_dirs(self) -> list[int]:
         out = []
@@ -59,26 +64,70 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Complete versions, oldest first."""
-        return [v for v in self._version_dirs() if exists(self.spark, f"{self.path_of(v)}/_SUCCESS")]
+        return [v for v in self._version_dirs() if exists(self.spark, f"{self.path_of(v)}/{_LIST}/_SUCCESS")]
 
     def current(self) -> int | None:
         done = self.versions()
         return done[-1] if done else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Rows of a version (default: the newest complete one); an empty frame
-        with the declared schema when nothing was published yet."""
+    def places(self, version: int | None = None) -> list[tuple[str | None, str]]:
+        """Batches of a version (default: the newest) and the folders they lie
+        in, one row per batch and folder."""
         version = version if version is not None else self.current()
         if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self.path_of(version))
-        return df.select(*[f.name for f in self.schema.fields])
-
-    def publish(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number. The target
-        folder is new, so the job may read the current version while writing."""
-        taken = self._version_dirs()
-        version = (taken[-1] if taken else 0) + 1
-        ordered = df.select(*[f.name for f in self.schema.fields])
-        ordered.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(self.path_of(version))
+            return []
+        rows = self.spark.read.schema(_LIST_SCHEMA).parquet(f"{self.path_of(version)}/{_LIST}").collect()
+        return [(r["batch"], r["path"]) for r in rows]
+
+    def batches(self) -> set[str | None]:
+        """Batches of the newest version."""
+        return {batch for batch, _ in self.places()}
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """Rows of a version (default: the newest complete one); an empty frame
+        with the declared schema when it holds no batch."""
+        held: dict[str, list[str | None]] = {}
+        for batch, path in self.places(version):
+            held.setdefault(path, []).append(batch)
+        parts = [self._rows(path).filter(self._is_one_of(batches)) for path, batches in sorted(held.items())]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], self.schema)
+
+    def _rows(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+
+    def _is_one_of(self, batches: list[str | None]) -> Column:
+        column = F.col(self.batch_column)
+        known = column.isin([b for b in batches if b is not None])
+        return known | column.isNull() if None in batches else known
+
+    def _batches_at(self, path: str) -> list[tuple[str | None, str]]:
+        """One row per batch; the scan reads no other column."""
+        return [(r[0], path) for r in self._rows(path).select(self.batch_column).distinct().collect()]
+
+    def _new_version(self) -> int:
+        return max(self._version_dirs(), default=0) + 1
+
+    def _list(self, version: int, places: list[tuple[str | None, str]]) -> int:
+        frame = self.spark.createDataFrame(places, _LIST_SCHEMA).coalesce(1)
+        frame.write.mode("errorifexists").parquet(f"{self.path_of(version)}/{_LIST}")
         return version
+
+    def take_over(self, path: str) -> int:
+        """Publish a version made of the parquet table at ``path``, which is not
+        copied and has to stay as it is."""
+        return self._list(self._new_version(), self._batches_at(path))
+
+    def publish(self, df: DataFrame | None, without: Iterable[str | None] | None = None) -> int:
+        """Publish the rows of ``df`` and return the version's number.
+
+        By default they are the whole table. With ``without``, the current
+        version's other batches stay, unread and uncopied, and ``df`` adds to
+        them; it may then be None."""
+        version = self._new_version()
+        gone = None if without is None else set(without)
+        places = [] if gone is None else [(b, p) for b, p in self.places() if b not in gone]
+        if df is not None:
+            path = f"{self.path_of(version)}/rows"
+            df.select(*self.schema.names).write.mode("errorifexists").partitionBy(self.batch_column).parquet(path)
+            places += self._batches_at(path)
+        return self._list(version, places)

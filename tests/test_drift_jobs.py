@@ -34,3 +34,12 @@ def test_drift_job_matches_sql(spark, data_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:4] + CASES[10:12], ids=[c[0].__name__ for c in CASES[:4] + CASES[10:12]])
 def test_drift_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_batch_without_rows_has_all_buckets(spark, small_dir):
+    for job, rows in [(dj.aligned_histogram, 30), (dj.bucket_shares, 60), (dj.align_distributions, 30), (dj.psi_terms, 30)]:
+        found = job(spark, small_dir, "1999-01").collect()
+        assert len(found) == rows
+    assert {(r["n"], r["n_out_of_range"]) for r in dj.aligned_histogram(spark, small_dir, "1999-01").collect()} == {(0, 0)}
+    sides = dj.bucket_shares(spark, small_dir, "1999-01").filter("share is null").groupBy("side").count().collect()
+    assert [tuple(r) for r in sides] == [("production", 30)]

@@ -1,7 +1,10 @@
 import pytest
 
 from churnwatch.operators import tables
+from churnwatch.operators.cleaning import MissingColumnsError
 from churnwatch.plans import table_jobs as tj
+from churnwatch.plans.cleaning_jobs import conform_schema, union_batches
+from churnwatch.plans.cycle_jobs import monthly_drift_gated_retrain
 from churnwatch.sources.tables import read_table
 from churnwatch.sources.versioned import VersionedTable
 from churnwatch.spec import CHURN
@@ -20,13 +23,13 @@ def test_table_job_matches_sql(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), sql, odd_dir)
 
 
-def _table(spark, tmp_path, name, df):
-    return tj.import_table(spark, str(tmp_path / name), df)
+def _table(spark, tmp_path, name, data_dir):
+    return tj.import_table(spark, str(tmp_path / name), data_dir, f"{name}_records")
 
 
 def test_combine_replay_replaces_own_batch(spark, data_dir, tmp_path):
     exports = read_table(spark, data_dir, "subscriber_exports")
-    backlog = _table(spark, tmp_path, "backlog", read_table(spark, data_dir, "backlog_records"))
+    backlog = _table(spark, tmp_path, "backlog", data_dir)
     tables.combine_into(backlog, exports, "2022-07")
     once = backlog.read().count()
     tables.combine_into(backlog, exports, "2022-07")
@@ -35,7 +38,7 @@ def test_combine_replay_replaces_own_batch(spark, data_dir, tmp_path):
 
 
 def test_interrupted_version_is_invisible(spark, data_dir, tmp_path):
-    backlog = _table(spark, tmp_path, "backlog", read_table(spark, data_dir, "backlog_records"))
+    backlog = _table(spark, tmp_path, "backlog", data_dir)
     n = backlog.read().count()
     # A version folder without _SUCCESS, as a crashed writer leaves it.
     partial = backlog.path_of(2)
@@ -46,8 +49,8 @@ def test_interrupted_version_is_invisible(spark, data_dir, tmp_path):
 
 
 def test_promote_twice_changes_nothing(spark, data_dir, tmp_path):
-    training = _table(spark, tmp_path, "training", read_table(spark, data_dir, "training_records"))
-    backlog = _table(spark, tmp_path, "backlog", read_table(spark, data_dir, "backlog_records"))
+    training = _table(spark, tmp_path, "training", data_dir)
+    backlog = _table(spark, tmp_path, "backlog", data_dir)
     tables.promote_into(training, backlog)
     first = training.read().count()
     assert backlog.read().count() == 0
@@ -55,12 +58,36 @@ def test_promote_twice_changes_nothing(spark, data_dir, tmp_path):
     assert training.read().count() == first
 
 
-def test_empty_backlog_gives_declared_types(spark, data_dir, tmp_path):
-    empty = VersionedTable(spark, str(tmp_path / "empty"), CHURN.canonical_schema())
-    batch = read_table(spark, data_dir, "subscriber_exports")
-    out = tables.replace_batch(empty.read(), batch, "2022-05")
-    assert out.schema == CHURN.canonical_schema()
-    assert out.count() == batch.filter("batch_id = '2022-05'").count()
+def test_promotion_writes_new_batches_only(spark, data_dir, tmp_path):
+    training, backlog = (_table(spark, tmp_path, name, data_dir) for name in ("training", "backlog"))
+    before = training.batches()
+    tables.combine_into(backlog, read_table(spark, data_dir, "subscriber_exports"), "2022-07")
+    assert [p.name for p in (tmp_path / "backlog/v=000002/rows").glob("batch_id=*")] == ["batch_id=2022-07"]
+    added = backlog.batches() - before
+    tables.promote_into(training, backlog)
+    assert {p.name for p in (tmp_path / "training/v=000002/rows").glob("batch_id=*")} == {f"batch_id={b}" for b in added}
+    assert not list((tmp_path / "training/v=000001").glob("rows")) and not list((tmp_path / "backlog/v=000003").glob("rows"))
+
+
+def test_empty_table_gives_declared_types(spark, data_dir, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "new"), CHURN.canonical_schema())
+    assert table.read().schema == CHURN.canonical_schema() and table.read().count() == 0
+    exports = read_table(spark, data_dir, "subscriber_exports")
+    tables.combine_into(table, exports, "2022-05")
+    assert table.read().count() == exports.filter("batch_id = '2022-05'").count() > 0
+
+
+@pytest.mark.parametrize("job", [
+    conform_schema, union_batches, tj.combine_backlog_with_batch, tj.promote_backlog_to_training,
+    tj.replace_table_version, monthly_drift_gated_retrain])
+def test_jobs_name_every_missing_column(spark, small_dir, tmp_path, job):
+    for name in ("subscriber_exports", "training_records", "backlog_records"):
+        # one column is gone and one is spelled in another case
+        spark.read.parquet(f"{small_dir}/{name}.parquet").drop("Partner").withColumnRenamed("Contract", "contract") \
+            .write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(MissingColumnsError) as failure:
+        job(spark, str(tmp_path))
+    assert failure.value.missing == ["Partner", "Contract"]
 
 
 def test_header_only_csv_reads_as_zero_string_rows(spark, tmp_path):
@@ -85,6 +112,6 @@ def test_csv_round_trip_keeps_spaces_empty_and_null(spark, tmp_path):
     schema = "s1 string, s2 string, s3 string, s4 string, d double"
     df = spark.createDataFrame(rows, schema)
     name = csv_io.write_single_csv(df, str(tmp_path / "out"))
-    back = csv_io.read_csv(spark, str(tmp_path / "out" / name), df.schema).collect()
+    back = csv_io.read_csv(spark, str(tmp_path / "out" / name), df.schema, multi_line=True).collect()
     got = sorted((r.s1, r.s2, r.s3, r.s4, str(r.d)) for r in back)
     assert got == sorted((a, b, c, d, str(e)) for a, b, c, d, e in rows)
