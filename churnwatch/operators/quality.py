@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnwatch.functions.columns import (
     binary_label,
@@ -23,15 +22,17 @@ from churnwatch.functions.columns import (
     strip_ws,
     text_form,
 )
-from churnwatch.functions.local import literal_frame
+from churnwatch.operators.drift import psi_term
 from churnwatch.spec import CHURN, RecordSpec
 
 LANDING_KEY = ("source_file", "line_no", "landed_at")
 
 
 def row_hash(df: DataFrame, columns: Sequence[str] | None = None) -> F.Column:
-    """64-bit hash of whole rows; NULLs and NaNs hash equal to themselves."""
-    return F.xxhash64(*[F.col(c) for c in (columns or df.columns)])
+    """64-bit hash of whole rows; NULLs and NaNs hash equal to themselves. The
+    hash function skips NULLs, so where they stand is hashed too."""
+    own = [F.col(c) for c in (columns or df.columns)]
+    return F.xxhash64(*own, *[c.isNull() for c in own])
 
 
 def hot_identifiers(exports: DataFrame, k: int = 20, id_column: str = "customerID") -> DataFrame:
@@ -363,12 +364,10 @@ def categorical_psi(baseline: DataFrame, exports: DataFrame, columns: Sequence[s
     """PSI of categorical columns per batch, categories as buckets.
 
     Categories are the exact values seen in the baseline (NULL is one more
-    category); other production values are out of range. The baseline's
-    category shares are fitted once into a local table (one row per column
-    and category). Production rows are reduced to ``(batch, column, value)``
-    counts in one aggregation, matched to category indexes through a
-    broadcast join, and each ``(batch, column)`` becomes one row whose PSI is
-    an expression over the category arrays.
+    category); other production values are out of range. Both sides are reduced
+    to counts per value and joined on it, so a column may have any number of
+    values. Categories that a batch lacks give the same sum for every batch; it
+    is computed once, and each value that does occur corrects it.
     """
     def long(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         return df.select(
@@ -379,39 +378,22 @@ def categorical_psi(baseline: DataFrame, exports: DataFrame, columns: Sequence[s
             ])).alias("v"),
         ).select(*keys, "v.column_name", "v.value")
 
-    spark = exports.sparkSession
-    base_counts = long(baseline, []).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("nb")).collect()
-    per_column: dict[str, list] = {}
-    for r in sorted(base_counts, key=lambda r: (r["column_name"], r["value"] is None, r["value"] or "")):
-        per_column.setdefault(r["column_name"], []).append((r["value"], r["nb"]))
-    cats, shares = [], []
-    for col_name, items in per_column.items():
-        total = sum(n for _, n in items)
-        for i, (value, _) in enumerate(items):
-            cats.append((col_name, value, i))
-        shares.append((col_name, [n / total for _, n in items]))
-    cat_table = literal_frame(spark, cats, T.StructType([
-        T.StructField("cn", T.StringType()), T.StructField("cv", T.StringType()), T.StructField("idx", T.IntegerType())]))
-    share_table = literal_frame(spark, shares, T.StructType([
-        T.StructField("column_name", T.StringType()), T.StructField("e", T.ArrayType(T.DoubleType()))]))
-    prod = long(exports, ["batch_id"]).groupBy("batch_id", "column_name", "value").agg(F.count(F.lit(1)).alias("np"))
-    tagged = prod.join(F.broadcast(cat_table),
-                       (prod.column_name == cat_table.cn) & prod.value.eqNullSafe(cat_table.cv), "left")
-    known = F.col("idx").isNotNull()
-    per_batch = tagged.groupBy("batch_id", "column_name").agg(
-        F.sum(F.when(known, F.col("np")).otherwise(0)).alias("in_range"),
-        F.sum(F.when(~known, F.col("np")).otherwise(0)).cast("long").alias("n_out_of_range"),
-        F.map_from_entries(F.collect_list(F.when(known, F.struct("idx", "np")))).alias("hist"),
-    ).join(F.broadcast(share_table), "column_name", "left")
-
-    def term(acc, i):
-        a = F.coalesce(F.try_element_at(F.col("hist"), i), F.lit(0)).cast("double") / F.col("in_range").cast("double")
-        e = F.col("e")[i]
-        return acc + (a - e) * F.log((a + F.lit(epsilon)) / (e + F.lit(epsilon)))
-
-    psi = F.aggregate(F.sequence(F.lit(0), F.size("e") - 1), F.lit(0.0), term)
-    return per_batch.select(
-        "batch_id", "column_name",
-        F.when((F.col("in_range") > 0) & F.col("e").isNotNull(), psi).alias("psi"),
-        "n_out_of_range",
+    counted = long(baseline, []).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    totals = counted.groupBy("column_name").agg(F.sum("n").alias("total"))
+    shares = counted.join(totals, "column_name").select(
+        "column_name", "value", (F.col("n").cast("double") / F.col("total")).alias("e"))
+    absent = shares.groupBy("column_name").agg(F.sum(psi_term(F.lit(0.0), F.col("e"), epsilon)).alias("absent"))
+
+    seen = long(exports, ["batch_id"]).groupBy("batch_id", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    known = shares.withColumnsRenamed({"column_name": "known_column", "value": "known_value"})
+    matched = seen.join(known, (F.col("column_name") == F.col("known_column"))
+                        & F.col("value").eqNullSafe(F.col("known_value")), "left")
+    in_range = F.sum(F.when(F.col("e").isNotNull(), F.col("n"))).over(Window.partitionBy("batch_id", "column_name"))
+    share = F.col("n").cast("double") / F.col("in_range")
+    correction = psi_term(share, F.col("e"), epsilon) - psi_term(F.lit(0.0), F.col("e"), epsilon)
+    per_batch = matched.withColumn("in_range", in_range).groupBy("batch_id", "column_name").agg(
+        F.sum(correction).alias("correction"),
+        F.sum(F.when(F.col("e").isNull(), F.col("n")).otherwise(0)).cast("long").alias("n_out_of_range"),
     )
+    return per_batch.join(absent, "column_name", "left").select(
+        "batch_id", "column_name", (F.col("absent") + F.col("correction")).alias("psi"), "n_out_of_range")

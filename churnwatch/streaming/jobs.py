@@ -17,6 +17,7 @@ split into micro-batches or where it is stopped and restarted.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.ml.functions import vector_to_array
@@ -190,8 +191,14 @@ def drift_monitor(spark: SparkSession, landing_dir: str, root: str, training: Da
     running bucket sums per ``(batch, feature)`` in Spark's streaming state
     (all sums, so they merge exactly). Each micro-batch emits the updated
     groups; their PSI is computed from those sums alone and the report of
-    every touched batch is upserted. Nothing already processed is re-read."""
+    every touched batch is upserted. Nothing already processed is re-read.
+
+    Saved sums only fit the baseline they were counted on, so each baseline has
+    its own report and progress: after the training table has changed, the next
+    call starts a new report from all landed files."""
     model = DriftModel.fit(training)
+    fitted = sorted(map(str, model.params.collect()))
+    root = f"{root}/baseline-{hashlib.md5(repr(fitted).encode()).hexdigest()}"
     report_path = f"{root}/report"
     sums = drift.bucket_sums(numeric_long(export_stream(spark, landing_dir, max_files_per_trigger),
                                           keys=["batch_id"]),

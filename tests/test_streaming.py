@@ -38,6 +38,18 @@ def test_drift_monitor_equals_batch_report_after_restart(spark, data_dir, export
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
 
 
+def test_drift_monitor_starts_anew_for_a_new_baseline(spark, data_dir, exports, tmp_path):
+    training = read_table(spark, data_dir, "training_records")
+    land(exports.filter("batch_id >= '2024-06'"), str(tmp_path / "in"), 2)
+    jobs.drift_monitor(spark, str(tmp_path / "in"), str(tmp_path), training)
+    wider = training.unionByName(training.limit(1).withColumn("tenure", F.lit(500)))
+    got = jobs.drift_monitor(spark, str(tmp_path / "in"), str(tmp_path), wider)
+    model = DriftModel.fit(wider)
+    want = model.scores(numeric_long(exports.filter("batch_id >= '2024-06'"), keys=["batch_id"]), keys=["batch_id"])
+    columns = ["batch_id", "feature", "psi", "n_production", "status"]
+    assert spark_rows(got.select(columns)) == spark_rows(want.select(columns))
+
+
 def test_backlog_monitor_keeps_first_landings(spark, data_dir, exports, tmp_path):
     training = read_table(spark, data_dir, "training_records")
     backlog = read_table(spark, data_dir, "backlog_records")
