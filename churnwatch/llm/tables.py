@@ -30,7 +30,8 @@ def numbered(df: DataFrame, keys: list[str], id_col: str, seed: int, name: str =
 
     A key may hold any share of the rows: its rows are dealt into ``SLICES``
     slices, numbered within each slice, and shifted by the rows of the slices
-    before it. Rows with equal ids are numbered in no particular order.
+    before it. Rows with equal ids follow their other columns, so that a task that
+    runs again gives each row the same number.
     """
     order = shuffled_order(seed, id_col)
     dealt = df.withColumn("_order", order).withColumn("_slice", F.pmod("_order", F.lit(SLICES)))
@@ -41,7 +42,7 @@ def numbered(df: DataFrame, keys: list[str], id_col: str, seed: int, name: str =
         .select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("_slice").alias("_of"),
                 F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     )
-    within = Window.partitionBy(*keys, "_slice").orderBy("_order", id_col)
+    within = Window.partitionBy(*keys, "_slice").orderBy("_order", *(c for c in df.columns if c not in keys))
     joined = dealt.withColumn("_row", F.row_number().over(within) - 1).join(
         starts, [*safe, F.col("_slice") == F.col("_of")], "left")
     return joined.select(*df.columns, (F.col("_start") + F.col("_row")).alias(name))
