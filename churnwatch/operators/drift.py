@@ -399,3 +399,19 @@ def with_verdict(scores: DataFrame, keys: Sequence[str], threshold: float = 0.0)
     above = F.max(F.when(F.col("psi") > F.lit(threshold), 1).otherwise(0)).over(g)
     undefined = F.max(F.when(F.col("psi").isNull(), 1).otherwise(0)).over(g)
     return scores.withColumn("drift_detected", _verdict_expr(above, undefined))
+
+
+def metric_rows(scores: DataFrame, keys: list[str], threshold: float = 0.0) -> DataFrame:
+    """Long ``(keys..., metric, value)`` run metrics from drift scores:
+    ``psi_<feature>`` per feature and one ``drift_detected`` per group. The
+    verdict comes from a window over the group's few score rows and both kinds
+    of row are emitted from the same pass, so the scores are computed once."""
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy("feature")) == 1
+    scored = with_verdict(scores, keys, threshold).withColumn("first", first)
+    rows = F.array(
+        F.struct(F.concat(F.lit("psi_"), F.col("feature")).alias("metric"), F.col("psi").alias("value")),
+        F.when(F.col("first"), F.struct(F.lit("drift_detected").alias("metric"),
+                                        F.col("drift_detected").cast("double").alias("value"))),
+    )
+    return (scored.select(*keys, F.explode(rows).alias("m")).filter(F.col("m").isNotNull())
+            .select(*keys, "m.metric", "m.value"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,28 +38,12 @@ class UndecidedDriftError(RuntimeError):
     verdict is NULL and the cycle must not continue."""
 
 
-def metric_rows(scores: DataFrame, keys: list[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Long ``(keys..., metric, value)`` run metrics from drift scores:
-    ``psi_<feature>`` per feature and one ``drift_detected`` per group. The
-    verdict comes from a window over the group's few score rows and both kinds
-    of row are emitted from the same pass, so the scores are computed once."""
-    first = F.row_number().over(Window.partitionBy(*keys).orderBy("feature")) == 1
-    scored = drift.with_verdict(scores, keys, threshold).withColumn("first", first)
-    rows = F.array(
-        F.struct(F.concat(F.lit("psi_"), F.col("feature")).alias("metric"), F.col("psi").alias("value")),
-        F.when(F.col("first"), F.struct(F.lit("drift_detected").alias("metric"),
-                                        F.col("drift_detected").cast("double").alias("value"))),
-    )
-    return (scored.select(*keys, F.explode(rows).alias("m")).filter(F.col("m").isNotNull())
-            .select(*keys, "m.metric", "m.value"))
-
-
 def drift_metrics(training: DataFrame, production: DataFrame,
                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """``(metric, value)`` rows of one drift run: ``psi_<feature>`` and
     ``drift_detected``."""
     scores = DriftModel.fit(training).scores(numeric_long(production))
-    return metric_rows(scores.withColumn("run", F.lit(1)), ["run"], threshold).drop("run")
+    return drift.metric_rows(scores.withColumn("run", F.lit(1)), ["run"], threshold).drop("run")
 
 
 def run_drift_check(spark: SparkSession, training: DataFrame, production: DataFrame, batch_id: str,
@@ -106,7 +90,7 @@ def metrics_table(spark: SparkSession, data_dir: str, threshold: float = DEFAULT
     log_path = log_path or f"{new_workspace(spark, 'metrics')}/metrics"
     model = DriftModel.fit(training)
     scores = model.scores(numeric_long(exports, keys=["batch_id"]), keys=["batch_id"])
-    long = metric_rows(scores, ["batch_id"], threshold)
+    long = drift.metric_rows(scores, ["batch_id"], threshold)
     run_id = F.md5(F.concat_ws("\x1f", F.lit(DRIFT_EXPERIMENT), F.col("batch_id"), F.lit(data_dir)))
     rows = runlog.metric_frame(long, DRIFT_EXPERIMENT, run_id, F.col("batch_id"))
     runlog.append(rows, log_path)

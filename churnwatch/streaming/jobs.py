@@ -163,11 +163,7 @@ def monitor_backlog(spark: SparkSession, landing_dir: str, root: str, training:
         store.write(kept, epoch)
         keys = ["source_file", "landed_at", "batch_id"]
         scores = model.scores(numeric_long(kept, keys=keys), keys=keys)
-        verdicts = drift.verdict(scores, keys)
-        long = scores.select(*keys, F.concat(F.lit("psi_"), F.col("feature")).alias("metric"),
-                             F.col("psi").alias("value")).unionByName(
-            verdicts.select(*keys, F.lit("drift_detected").alias("metric"),
-                            F.col("drift_detected").cast("double").alias("value")))
+        long = drift.metric_rows(scores, keys)
         # One run per file: if an earlier landing of a file arrives after a
         # later one, its metrics replace the later landing's run.
         run_id = F.md5(F.col("source_file"))
@@ -221,22 +217,22 @@ def drift_monitor(spark: SparkSession, landing_dir: str, root: str, training: Da
 
 def intake_quarantine(spark: SparkSession, landing_dir: str, root: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Validate rows as they land: quarantined rows (with their reason) and
-    clean rows are written aside per micro-batch, and running counts per
-    batch and reason are kept by a stateful aggregation."""
+    """Validate rows as they land. Each micro-batch is read once and stored below
+    ``rows``, one folder per reason (``reason=ok`` holds the clean rows). Its
+    counts per batch and reason are taken from what was stored, so a micro-batch
+    that is replayed replaces both; the totals are returned."""
     stream = export_stream(spark, landing_dir, max_files_per_trigger).withColumn("reason", quality.intake_reason())
-    counts_path = f"{root}/counts"
+    rows_path, counts_path = f"{root}/rows", f"{root}/counts"
 
     def route(batch: DataFrame, epoch: int) -> None:
-        _write_epoch(batch.filter(F.col("reason") != "ok"), epoch, f"{root}/quarantine")
-        _write_epoch(batch.filter(F.col("reason") == "ok").drop("reason"), epoch, f"{root}/clean")
-
-    run_to_end(stream, f"{root}/checkpoints/route", route)
-    counts = stream.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("n"))
-    run_to_end(counts, f"{root}/checkpoints/counts",
-               lambda b, e: _upsert(b, ["batch_id", "reason"], counts_path), output_mode="update")
-    return spark.read.schema("n long, batch_id string, reason string").parquet(counts_path) \
-        .select("batch_id", "reason", "n")
+        _upsert(batch.withColumn("epoch", F.lit(epoch).cast("long")), ["reason", "epoch"], rows_path)
+        stored = spark.read.schema("batch_id string, reason string, epoch long").parquet(rows_path)
+        counts = stored.filter(F.col("epoch") == epoch).groupBy("batch_id", "reason").agg(F.count("*").alias("n"))
+        _write_epoch(counts, epoch, counts_path)
+
+    run_to_end(stream, f"{root}/checkpoints/intake", route)
+    return spark.read.schema("batch_id string, reason string, n long").parquet(counts_path) \
+        .groupBy("batch_id", "reason").agg(F.sum("n").alias("n"))
 
 
 def feature_stats(spark: SparkSession, landing_dir: str, root: str,

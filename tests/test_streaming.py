@@ -3,10 +3,10 @@ from pyspark.sql import functions as F
 
 from churnwatch.operators import model as churn_model
 from churnwatch.operators.drift import DriftModel, numeric_long
-from churnwatch.plans import drift_jobs, report_jobs
+from churnwatch.plans import drift_jobs, drift_sql, report_jobs, stream_jobs
 from churnwatch.sources.tables import read_table
 from churnwatch.streaming import jobs
-from tests.oracle import spark_rows
+from tests.oracle import assert_matches, spark_rows
 
 
 def land(df, folder, files):
@@ -95,3 +95,35 @@ def test_baseline_histogram_equals_rdd_histogram(spark, data_dir):
         ours = [r.n for r in sorted(model.base_hist.filter(F.col("feature") == feature).collect(),
                                     key=lambda r: r.bucket)]
         assert ours == counts
+
+
+def test_dedup_survives_restart(spark, exports, tmp_path):
+    land(exports, str(tmp_path / "one/in"), 12)
+    expected = jobs.dedup_landing(spark, str(tmp_path / "one/in"), str(tmp_path / "one"), 4)
+    land(exports.filter("batch_id < '2023-06'"), str(tmp_path / "two/in"), 3)
+    jobs.dedup_landing(spark, str(tmp_path / "two/in"), str(tmp_path / "two"), 1)
+    land(exports.filter("batch_id >= '2023-06'"), str(tmp_path / "two/in"), 4)
+    restarted = jobs.dedup_landing(spark, str(tmp_path / "two/in"), str(tmp_path / "two"), 2)
+    assert spark_rows(expected) == spark_rows(restarted)
+    assert restarted.count() == restarted.select("source_file", "line_no").distinct().count()
+
+
+def test_intake_counts_survive_restart(spark, data_dir, exports, tmp_path):
+    land(exports.filter("batch_id < '2023-01'"), str(tmp_path / "in"), 4)
+    jobs.intake_quarantine(spark, str(tmp_path / "in"), str(tmp_path), 2)
+    land(exports.filter("batch_id >= '2023-01'"), str(tmp_path / "in"), 4)
+    counts = jobs.intake_quarantine(spark, str(tmp_path / "in"), str(tmp_path), 2)
+    assert_matches(counts, stream_jobs.STREAMING_INTAKE_QUARANTINE_SQL, data_dir)
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == exports.count()
+
+
+@pytest.mark.parametrize("job,sql", [
+    (stream_jobs.incremental_batch_monitor, stream_jobs.INCREMENTAL_BATCH_MONITOR_SQL),
+    (stream_jobs.streaming_dedup_landing, stream_jobs.STREAMING_DEDUP_LANDING_SQL),
+    (stream_jobs.streaming_drift_monitor, drift_sql.DRIFT_BY_BATCH_SQL),
+    (stream_jobs.streaming_intake_quarantine, stream_jobs.STREAMING_INTAKE_QUARANTINE_SQL),
+    (stream_jobs.streaming_feature_stats, stream_jobs.STREAMING_FEATURE_STATS_SQL),
+    (stream_jobs.streaming_retrain_trigger, report_jobs.RETRAIN_DECISIONS_SQL),
+])
+def test_streams_over_table_files_equal_sql(spark, data_dir, job, sql):
+    assert_matches(job(spark, data_dir), sql, data_dir)
