@@ -87,6 +87,18 @@ class ChurnModel:
     pipeline: PipelineModel
     spec: RecordSpec = CHURN
     training_confusion: list | None = None
+    stored_signature: T.StructType | None = None
+
+    @property
+    def signature(self) -> T.StructType:
+        """The raw feature columns that the model reads, with their types."""
+        return self.stored_signature or T.StructType([f for f in self.spec.raw_schema() if f.name in self.spec.features])
+
+    def mismatches(self, raw: DataFrame) -> tuple[list[str], list[str]]:
+        """Signature columns that ``raw`` lacks (case matters), and those of another type."""
+        types = {f.name: f.dataType for f in raw.schema}
+        missing = [f.name for f in self.signature if f.name not in types]
+        return missing, [f.name for f in self.signature if f.name in types and types[f.name] != f.dataType]
 
     @property
     def classifier(self) -> LogisticRegressionModel:
@@ -111,7 +123,12 @@ class ChurnModel:
         return weighted_metrics(counts)
 
     def score(self, raw: DataFrame) -> DataFrame:
-        """Raw rows plus ``probability`` (of churn) and ``prediction`` (0/1)."""
+        """Raw rows plus ``churn_probability`` and ``churn_prediction`` (0/1).
+
+        Fails if the rows don't match the model's signature."""
+        missing, wrong = self.mismatches(raw)
+        if missing or wrong:
+            raise ValueError(f"rows do not match the model: missing columns {missing}, columns of another type {wrong}")
         scored = self.pipeline.transform(raw)
         p = vector_to_array("probability")[1]
         return scored.withColumn("churn_probability", p).withColumn(
@@ -123,7 +140,7 @@ class ChurnModel:
         self.pipeline.write().save(f"{path}/model")
         spark = SparkSession.getActiveSession()
         schemas = {
-            "input": self.spec.raw_schema().jsonValue(),
+            "input": self.signature.jsonValue(),
             "output": {"type": "struct", "fields": [
                 {"name": "probability", "type": "double", "nullable": True, "metadata": {}},
                 {"name": "prediction", "type": "integer", "nullable": True, "metadata": {}},
@@ -136,7 +153,9 @@ class ChurnModel:
         reader = PipelineModel.read()
         if session is not None:
             reader = reader.session(session)
-        return cls(reader.load(f"{path}/model"), spec)
+        session = session or SparkSession.getActiveSession()
+        schemas = json.loads(session.read.text(f"{path}/schema").first()["value"])
+        return cls(reader.load(f"{path}/model"), spec, stored_signature=T.StructType.fromJson(schemas["input"]))
 
 
 def _fit_preprocessing(raw: DataFrame, spec: RecordSpec,

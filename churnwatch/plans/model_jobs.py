@@ -5,10 +5,10 @@ classifier on the subscriber tables. Each function takes ``(spark, data_dir)``.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwatch.functions.columns import binary_label
+from churnwatch.functions.columns import binary_label, strip_ws
 from churnwatch.operators import evaluation, model, quality, runlog
 from churnwatch.operators.cleaning import prepare_training_set
 from churnwatch.plans.cleaning_jobs import PREPARE_TRAINING_SET_SQL
@@ -20,6 +20,9 @@ from churnwatch.spec import CHURN
 TRAINING_EXPERIMENT = "churn_training"
 _CODES = model.code_columns(CHURN)
 
+#: Stands for every customer whose identifier is unknown.
+UNLINKED_CUSTOMER = "0000-UNLNK"
+
 INDEX_CATEGORIES_SQL = f"""
 WITH p AS ({PREPARE_TRAINING_SET_SQL}),
 l AS ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM p" for c in _CODES)}),
@@ -195,3 +198,57 @@ def prediction_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = drift_model.scores(long(_exports(spark, data_dir), ["batch_id"]), keys=["batch_id"])
     return with_verdict(scores, ["batch_id"]).select(
         "batch_id", "psi", "n_baseline", "n_production", "n_out_of_range", "status", "drift_detected")
+
+
+def checked_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer five tables to the stored model and score those that match its signature.
+
+    The signature is read back from the stored model. Tables that lack a column, or
+    have it under another case or type, are reported and not scored.
+    """
+    training, exports = _training(spark, data_dir), _exports(spark, data_dir)
+    path = f"{new_workspace(spark, 'model')}/churn"
+    model.fit_churn_model(training).save(path)
+    stored = model.ChurnModel.load(path)
+    offered = {
+        "training": training,
+        "backlog": read_table(spark, data_dir, "backlog_records"),
+        "exports": exports,
+        "prepared": prepare_training_set(training),
+        "lowercase": exports.toDF(*(c.lower() for c in exports.columns)),
+    }
+
+    def report(name: str, rows: DataFrame) -> DataFrame:
+        missing, wrong = stored.mismatches(rows)
+        accepted = not (missing or wrong)
+        scored = stored.score(rows) if accepted else rows.withColumn("churn_probability", F.lit(None).cast("double"))
+        names = lambda columns: F.array(*map(F.lit, columns)).cast("array<string>")
+        return scored.agg(F.count("*").alias("n_rows"), F.avg("churn_probability").alias("mean_probability")).select(
+            F.lit(name).alias("table_name"), F.lit(accepted).alias("accepted"), names(missing).alias("missing_columns"),
+            names(wrong).alias("wrong_type_columns"), "n_rows",
+            (F.col("n_rows") if accepted else F.lit(0).cast("long")).alias("n_scored"), "mean_probability")
+
+    first, *others = (report(name, rows) for name, rows in offered.items())
+    for other in others:
+        first = first.union(other)
+    return first
+
+
+def churn_risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn risk of the newest month's customers who have not left, and its change
+    since the last month in which each was seen.
+
+    A customer's risk in a month is the highest of its rows. Rows of unlinked
+    customers are left out before anything is grouped.
+    """
+    exports = _exports(spark, data_dir)
+    newest = exports.agg(F.max("batch_id")).first()[0]
+    customer = F.upper(strip_ws(CHURN.id_column))
+    scored = model.fit_churn_model(_training(spark, data_dir)).score(exports.where(customer != UNLINKED_CUSTOMER))
+    months = scored.groupBy(customer.alias("customerID"), "batch_id").agg(
+        F.max("churn_probability").alias("risk"), F.max(F.coalesce(binary_label(CHURN.label), F.lit(0))).alias("left"))
+    before = Window.partitionBy("customerID").orderBy("batch_id")
+    return months.withColumns({
+        "previous_batch_id": F.lag("batch_id").over(before), "previous_risk": F.lag("risk").over(before),
+    }).where((F.col("batch_id") == newest) & (F.col("left") == 0)).select(
+        "customerID", "risk", "previous_batch_id", "previous_risk", (F.col("risk") - F.col("previous_risk")).alias("risk_change"))

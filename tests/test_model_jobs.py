@@ -6,6 +6,7 @@ from churnwatch.functions.columns import binary_label
 from churnwatch.operators import evaluation, model
 from churnwatch.plans import model_jobs as mj
 from churnwatch.sources.tables import read_table
+from churnwatch.spec import CHURN
 from tests.oracle import assert_matches
 
 CASES = [
@@ -121,3 +122,33 @@ def test_label_among_features_leaks(spark, data_dir, fitted):
     leaked = {r.metric: r.value for r in evaluation.metrics_long(leaky.training_metrics(spark)).collect()}
     assert len(leaky.classifier.coefficients) == 20
     assert leaked["accuracy"] > 0.99 > honest["accuracy"]
+
+
+def test_stored_model_refuses_tables_that_do_not_match(spark, odd_dir):
+    out = {r.table_name: r for r in mj.checked_model_scoring(spark, odd_dir).collect()}
+    assert [n for n, r in out.items() if r.accepted] == ["training", "backlog", "exports"]
+    assert out["prepared"].wrong_type_columns == ["SeniorCitizen", "TotalCharges"]
+    assert out["lowercase"].missing_columns == [c for c in CHURN.features if c != c.lower()]
+    for r in out.values():
+        assert r.n_scored == (r.n_rows if r.accepted else 0)
+        assert (r.mean_probability is not None) == (r.n_scored > 0)
+
+
+def test_watchlist_has_the_newest_customers_and_their_last_month(spark, odd_dir):
+    got = {r.customerID: r for r in mj.churn_risk_watchlist(spark, odd_dir).collect()}
+    risks, left = {}, set()
+    scores = {(r.source_file, r.line_no, r.landed_at): r.probability for r in mj.score_rows(spark, odd_dir).collect()}
+    rows = read_table(spark, odd_dir, "subscriber_exports").collect()
+    newest = max(r.batch_id for r in rows)
+    for r in rows:
+        key = r.customerID.strip().upper(), r.batch_id
+        risks[key] = max(risks.get(key, 0), scores[r.source_file, r.line_no, r.landed_at])
+        if r.batch_id == newest and (r.Churn or "").strip().lower() == "yes":
+            left.add(key[0])
+    assert set(got) == {c for c, b in risks if b == newest} - left - {mj.UNLINKED_CUSTOMER}
+    for c, r in got.items():
+        earlier = max((b for other, b in risks if other == c and b < newest), default=None)
+        assert r.previous_batch_id == earlier
+        assert r.risk == pytest.approx(risks[c, newest], abs=1e-6)
+        if earlier:
+            assert r.risk_change == pytest.approx(risks[c, newest] - risks[c, earlier], abs=1e-6)
