@@ -6,6 +6,8 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,14 +16,28 @@ from pyspark.sql import DataFrame
 HIDDEN = frozenset("head script style noscript template iframe object svg math canvas audio video select textarea button".split())
 
 #: Elements that hold no article text.
-BOILERPLATE = frozenset("nav footer aside form menu dialog header".split())
+BOILERPLATE = frozenset("nav footer aside menu dialog".split())
 
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Words in an element's class, id or role that hint that it is no part of the article.
 LABELS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs byline comment comments
     complementary contentinfo cookie cookies consent disqus dialog discussion footer header masthead menu nav
     navbar navigation newsletter notice notices pager pagination popup promo promoted promotion recommended related reply
     replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
 
+#: Labels of readers' comments, which may well be longer than the article.
+READERS = frozenset("comment comments discussion disqus replies reply respond".split())
+
+#: What the score of a path is multiplied by if labels speak against it.
+LABELLED = 0.01
+
+#: First and last words of class names that tell a state or topic, as in ``has-sidebar``.
+STATES = frozenset("has no with without category tag".split()), frozenset("open closed enabled disabled".split())
+
+#: Words of class names that stand for an article on pages without such an element.
+ARTICLE = frozenset("article entry hentry post story".split())
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 #: Elements that stand in the line of text around them.
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span
     strike strong sub sup time tt u var wbr""".split())
@@ -30,30 +46,74 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ARTICLE = re.compile(r"<(?:article|main)[\s>]", re.I)
 _WORD = re.compile(r"[a-z]+")
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "iframe")}
 _PUNCTUATION = re.compile(r"[.,;:!?…。、！？]")
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
-    """Blocks of a page in order: path of tags with labels, text, and whether an
-    element on the path is boilerplate. Missing end tags are tolerated."""
-    found: list[tuple[tuple[str, ...], str, bool]] = []
-    path: list[tuple[str, str, bool]] = []  # tag, tag with labels, boilerplate or hidden
+class Block(NamedTuple):
+    """A run of text between the tags of two blocks."""
+
+    path: tuple[str, ...]  # tags with the words of their labels
+    text: str
+    plain: int  # characters outside links; all of a heading
+    article: bool  # inside an article or main element
+    labelled: tuple[tuple[int, frozenset[str]], ...]  # number and LABELS of the elements around it that have any
+
+
+class Element(NamedTuple):
+    tag: str
+    name: str
+    dropped: bool
+    article: bool
+    own: bool  # a header in here is the article's
+    labels: frozenset[str]
+    number: int = 0  # tells labelled elements of a page apart
+
+
+@lru_cache(4096)
+def _element(tag: str, attributes: str, in_article: bool, in_own: bool) -> Element:
+    """The element that a start tag opens inside one with these properties."""
+    names = [_WORD.findall(name) for m in _LABEL.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    name = ".".join([tag, *(w for words in names for w in words)])
+    if tag in ("html", "body"):
+        return Element(tag, name, False, False, False, frozenset())
+    words = {w for n in names if n and n[0] not in STATES[0] and n[-1] not in STATES[1] for w in n}
+    article = in_article or tag in ("article", "main")
+    own = article or in_own or bool(ARTICLE & words)
+    labels = LABELS & words | {tag} & {"form", "header"}
+    if own:
+        labels -= {"header"}
+    # an article within another one may be a reader's comment
+    if tag == "main" or tag in HEADINGS or tag == "header" and own or tag == "article" and not in_article:
+        labels = frozenset()
+    return Element(tag, name, tag in BOILERPLATE, article, own, frozenset(labels))
+
+
+def blocks(page: str) -> list[Block]:
+    """Blocks of a page in order, without those in boilerplate elements. Missing
+    end tags are tolerated."""
+    found: list[Block] = []
+    path: list[Element] = []
     parts: list[str] = []
-    hidden = 0
+    hidden = links = linked = 0
 
     def close_block() -> None:
+        nonlocal linked
         text = " ".join("".join(parts).split())
         parts.clear()
-        if text:
-            outer = [p for p in path if p[0] not in INLINE]
-            found.append((tuple(p[1] for p in outer), text, any(p[2] for p in path)))
+        if text and not any(p.dropped for p in path):
+            plain = len(text) if any(p.tag in HEADINGS for p in path) else max(0, len(text) - linked)
+            found.append(Block(tuple(p.name for p in path if p.tag not in INLINE), text, plain, bool(path) and path[-1].article,
+                               tuple((p.number, p.labels) for p in path if p.labels)))
+        linked = 0
 
     def leave(count: int) -> None:
-        nonlocal hidden
-        for tag, _, _ in path[count:]:
-            hidden -= tag in HIDDEN
+        nonlocal hidden, links
+        for p in path[count:]:
+            hidden -= p.tag in HIDDEN
+            links -= p.tag == "a"
         del path[count:]
 
     at = 0
@@ -61,6 +121,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
         match = _MARKUP.search(page, at)
         if not hidden:
             parts.append(html.unescape(page[at:match.start() if match else len(page)]))
+            linked += len(parts[-1]) if links else 0
         if not match:
             break
         at = match.end()
@@ -74,9 +135,9 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
         if tag not in INLINE:
             close_block()
         if closing:
-            depth = max((i for i, p in enumerate(path) if p[0] == tag), default=None)
+            depth = max((i for i, p in enumerate(path) if p.tag == tag), default=None)
             # an inline end tag never closes the block around it
-            if depth is not None and (tag not in INLINE or all(p[0] in INLINE for p in path[depth:])):
+            if depth is not None and (tag not in INLINE or all(p.tag in INLINE for p in path[depth:])):
                 leave(depth)
             continue
         if tag in VOID or rest.endswith("/") and tag not in INLINE and tag in ("path", "circle", "rect"):
@@ -84,16 +145,15 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
         if tag not in INLINE:  # an open paragraph or item ends where the next block of its kind begins
             if tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                 stop = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "option": ("select",)}.get(tag, ("table",))
-                last = max((i for i, p in enumerate(path) if p[0] in stop), default=-1)
-                own = next((i for i in range(last + 1, len(path)) if path[i][0] == tag or {path[i][0], tag} == {"dt", "dd"}), None)
+                last = max((i for i, p in enumerate(path) if p.tag in stop), default=-1)
+                own = next((i for i in range(last + 1, len(path)) if path[i].tag == tag or {path[i].tag, tag} == {"dt", "dd"}), None)
                 if own is not None:
                     leave(own)
-            elif (own := next((i for i, p in enumerate(path) if p[0] == "p"), None)) is not None:
+            elif (own := next((i for i, p in enumerate(path) if p.tag == "p"), None)) is not None:
                 leave(own)
-        labels = [w for m in _LABEL.finditer(rest) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())]
-        inside = any(p[0] in ("article", "main") for p in path)
-        plain = tag == "header" and inside  # an article's own header holds its title
-        path.append((tag, ".".join([tag, *labels]), not plain and tag in BOILERPLATE or tag not in ("html", "body") and bool(LABELS & set(labels))))
+        element = _element(tag, rest, bool(path) and path[-1].article, bool(path) and path[-1].own)
+        path.append(element._replace(number=at) if element.labels else element)
+        links += tag == "a"
         hidden += tag in HIDDEN
         if tag in _RAW_END:
             end = _RAW_END[tag].search(page, at)
@@ -103,41 +163,78 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
     return found
 
 
+def _doubtful(found: list[Block], page: str) -> list[bool]:
+    """Whether labels speak against each block.
+
+    An element around most of the text is the article's own, whatever its class.
+    So are elements with one label that hold most of it together, as on pages
+    built of widgets. On pages with an article element, both must hold most of the
+    text in there too. Links don't count as text, so that large menus stay labelled.
+    """
+    if not any(b.labelled for b in found):
+        return [False] * len(found)
+    total, within = sum(b.plain for b in found), sum(b.plain for b in found if b.article)
+    named = within or _ARTICLE.search(page)
+
+    def most(held: dict) -> set:
+        return {k for k, (all_text, inside) in held.items() if 2 * all_text > total and (not named or 2 * inside > within)}
+
+    elements, words = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
+    for b in found:
+        for number, labels in b.labelled:
+            if not labels & READERS:
+                elements[number][0] += b.plain
+                elements[number][1] += b.plain * b.article
+    wrappers = most(elements)
+    for b in found:
+        for word in {w for number, labels in b.labelled if number not in wrappers for w in labels - READERS}:
+            words[word][0] += b.plain
+            words[word][1] += b.plain * b.article
+    common = most(words)
+    return [any(number not in wrappers and labels - common for number, labels in b.labelled) for b in found]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, a line for each block.
 
     Length and punctuation of the text are summed for each path of tags. Both
-    sums are smoothed over paths that lie next to each other, fused, and paths
-    above a share of the best one mark the content. The closest element around
-    them that is an article, or else their common parent, gives the text; its
-    short headings and paragraphs stay.
+    sums are smoothed over paths that lie next to each other, fused, and lowered
+    where labels speak against a path. Paths above a share of the best one mark
+    the content. The closest element around them that is an article, or else
+    their common parent, gives the text; its short headings and paragraphs stay,
+    labelled ones only if their path is content.
     """
-    all_blocks = [b for b in blocks(page or "") if not b[2]]
-    if not all_blocks:
+    found = blocks(page or "")
+    doubtful = _doubtful(found, page or "")
+    if all(doubtful):
         return ""
+    keys = [(b.path, doubt) for b, doubt in zip(found, doubtful, strict=True)]
     length, marks = defaultdict(float), defaultdict(float)
-    order = list(dict.fromkeys(path for path, _, _ in all_blocks))
-    for path, text, _ in all_blocks:
-        length[path] += len(text)
-        marks[path] += len(_PUNCTUATION.findall(text))
+    order = list(dict.fromkeys(keys))
+    for key, b in zip(keys, found, strict=True):
+        length[key] += len(b.text)
+        marks[key] += len(_PUNCTUATION.findall(b.text))
 
     def smooth(values: dict) -> list[float]:
-        row = [values[path] for path in order]
+        row = [values[key] for key in order]
         return [0.8 * v + 0.1 * (row[max(0, i - 1)] + row[min(len(row) - 1, i + 1)]) for i, v in enumerate(row)]
 
-    fused = [a * (1 + b) for a, b in zip(smooth(length), smooth(marks), strict=True)]
-    content = [path for path, score in zip(order, fused, strict=True) if score >= 0.2 * max(fused)]
-    best = order[fused.index(max(fused))]
+    fused = [(a * (1 + b)) ** 0.5 * (LABELLED if doubt else 1)
+             for a, b, (_, doubt) in zip(smooth(length), smooth(marks), order, strict=True)]
+    top = max(fused)
+    content = {key: None for key, score in zip(order, fused, strict=True) if score >= 0.2 * top}
+    best = order[fused.index(top)][0]
     named = [i for i, tag in enumerate(best) if tag.split(".")[0] in ("article", "main")]
     if named:
         root = best[:named[-1] + 1]
     else:
-        near = [path[:-1] for path in content if path[:2] == best[:2]] or [best[:-1]]
+        near = [path[:-1] for path, _ in content if path[:2] == best[:2]] or [best[:-1]]
         depth = 0
         while all(len(p) > depth and p[depth] == near[0][depth] for p in near):
             depth += 1
         root = near[0][:depth]
-    return "\n".join(text for path, text, _ in all_blocks if path[:len(root)] == root)
+    return "\n".join(b.text for key, b in zip(keys, found, strict=True)
+                     if b.path[:len(root)] == root and (not key[1] or key in content))
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", output_col: str = "text") -> DataFrame:

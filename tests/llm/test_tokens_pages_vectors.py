@@ -124,6 +124,30 @@ def test_main_text_keeps_the_article_alone():
     assert main_text("plain < text") == "plain < text"
 
 
+def test_main_text_keeps_articles_with_ordinary_class_names():
+    text, side = "<p>Long text, here. And more.<p>Second, part.", "<div class=sidebar><p>Other, stuff. here.</div>"
+    whole = "Title\nLong text, here. And more.\nSecond, part."
+    for page in (
+        f"<div class='content has-sidebar'><h1>Title</h1>{text}</div>{side}",
+        f"<article class='post category-social-media'><h1>Title</h1>{text}</article>{side}",
+        f"<article><header class='entry-header'><h1>Title</h1></header>{text}</article>{side}",
+        f"<div class=post><div class='post-header'><h1>Title</h1></div>{text}</div>{side}",
+        f"<div class='sidebar-layout'><h1 id=related>Title</h1>{text}{side}</div>",
+        f"<form id=page><h1>Title</h1>{text}</form>{side}",
+        "<div class=widget><h1>Title</h1></div><div class=widget><p>Long text, here. And more.</div><div class=widget><p>Second, part.</div>" + side,
+    ):
+        assert main_text(f"<html><body class='no-sidebar'>{page}</body></html>") == whole, page
+
+
+def test_main_text_drops_long_comments_and_menus():
+    comments = "<div id=comments>" + "<article class=comment><p>A reader, says. a lot, of things.</p></article>" * 4 + "</div>"
+    menu = "<div class=menu>" + "<a href=x>Some other page, of this site.</a> " * 9 + "</div>"
+    article = "<h1>Title</h1><p>Short text, here. And no more.</p>"
+    for page in (f"{menu}<article>{article}{comments}</article>", f"{menu}<div class=post>{article}{comments}</div>"):
+        assert main_text(page) == "Title\nShort text, here. And no more."
+    assert main_text("<div class=ad>Buy, now.</div><article></article>") == ""
+
+
 def test_main_text_keeps_rows_and_columns(spark):
     rows = [(1, "u", PAGE, "old"), (1, "u", PAGE, "old"), (None, None, None, None), (2, "v", "<p>" + "word " * 100_000, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
