@@ -49,6 +49,7 @@ _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _ARTICLE = re.compile(r"<(?:article|main)[\s>]", re.I)
 _WORD = re.compile(r"[a-z]+")
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "iframe")}
+_SENTENCE = re.compile(r"[.!?…。！？][\"'”’»)]*$")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、！？]")
 
 
@@ -194,6 +195,27 @@ def _doubtful(found: list[Block], page: str) -> list[bool]:
     return [any(number not in wrappers and labels - common for number, labels in b.labelled) for b in found]
 
 
+def _around(root: tuple[str, ...], found: list[Block]) -> list[Block]:
+    """The blocks below ``root`` and those that belong to them.
+
+    A title or a short section often lies in a container beside the one with most
+    of the text. So the closest element that holds all headings and sentences gives
+    the blocks, without containers beside ``root`` whose text is mostly links.
+    """
+    beside = []  # number of elements shared with root, container; None below root
+    sizes = defaultdict(lambda: [0, 0])
+    for b in found:
+        shared = next((i for i, (a, r) in enumerate(zip(b.path, root, strict=False)) if a != r), min(len(b.path), len(root)))
+        beside.append(None if shared == len(root) else (shared, b.path[:shared + 1]))
+        if beside[-1]:
+            sizes[beside[-1]][0] += len(b.text)
+            sizes[beside[-1]][1] += b.plain
+    prose = {key for key, (size, plain) in sizes.items() if 2 * plain >= size}
+    depth = min((key[0] for b, key in zip(found, beside, strict=True) if key in prose and (
+        _SENTENCE.search(b.text) or any(tag.split(".")[0] in HEADINGS for tag in b.path))), default=len(root))
+    return [b for b, key in zip(found, beside, strict=True) if key is None or key in prose and key[0] >= depth]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, a line for each block.
 
@@ -201,8 +223,9 @@ def main_text(page: str | None) -> str:
     sums are smoothed over paths that lie next to each other, fused, and lowered
     where labels speak against a path. Paths above a share of the best one mark
     the content. The closest element around them that is an article, or else
-    their common parent, gives the text; its short headings and paragraphs stay,
-    labelled ones only if their path is content.
+    their common parent with the headings and sentences beside it, gives the text;
+    its short headings and paragraphs stay, labelled ones only if their path is
+    content.
     """
     found = blocks(page or "")
     doubtful = _doubtful(found, page or "")
@@ -222,19 +245,18 @@ def main_text(page: str | None) -> str:
     fused = [(a * (1 + b)) ** 0.5 * (LABELLED if doubt else 1)
              for a, b, (_, doubt) in zip(smooth(length), smooth(marks), order, strict=True)]
     top = max(fused)
-    content = {key: None for key, score in zip(order, fused, strict=True) if score >= 0.2 * top}
+    content = {key for key, score in zip(order, fused, strict=True) if score >= 0.2 * top}
     best = order[fused.index(top)][0]
+    kept = [b for key, b in zip(keys, found, strict=True) if not key[1] or key in content]
     named = [i for i, tag in enumerate(best) if tag.split(".")[0] in ("article", "main")]
     if named:
         root = best[:named[-1] + 1]
-    else:
-        near = [path[:-1] for path, _ in content if path[:2] == best[:2]] or [best[:-1]]
-        depth = 0
-        while all(len(p) > depth and p[depth] == near[0][depth] for p in near):
-            depth += 1
-        root = near[0][:depth]
-    return "\n".join(b.text for key, b in zip(keys, found, strict=True)
-                     if b.path[:len(root)] == root and (not key[1] or key in content))
+        return "\n".join(b.text for b in kept if b.path[:len(root)] == root)
+    near = [path[:-1] for path, _ in content if path[:2] == best[:2]] or [best[:-1]]
+    depth = 0
+    while all(len(p) > depth and p[depth] == near[0][depth] for p in near):
+        depth += 1
+    return "\n".join(b.text for b in _around(near[0][:depth], kept))
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", output_col: str = "text") -> DataFrame:

@@ -139,6 +139,15 @@ def test_main_text_keeps_articles_with_ordinary_class_names():
         assert main_text(f"<html><body class='no-sidebar'>{page}</body></html>") == whole, page
 
 
+def test_main_text_keeps_title_and_short_section_beside_the_text():
+    links = "<div class=top><a href=a>Home page</a> <a href=b>All posts.</a></div>"
+    text = "Long text, here. And more, of it. " * 20
+    for title in ("<h1>Title</h1>", "<div class=head><h1><a href=x>Title</a></h1></div>"):
+        page = f"""<html><body>{links}<div>Log in</div><div class=post>{title}<div class=entry><p>{text}</p></div>
+            <div class=more><h2>Sources</h2><p>A short section.</p></div></div></body></html>"""
+        assert main_text(page) == f"Title\n{text.strip()}\nSources\nA short section."
+
+
 def test_main_text_drops_long_comments_and_menus():
     comments = "<div id=comments>" + "<article class=comment><p>A reader, says. a lot, of things.</p></article>" * 4 + "</div>"
     menu = "<div class=menu>" + "<a href=x>Some other page, of this site.</a> " * 9 + "</div>"
