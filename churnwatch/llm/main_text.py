@@ -220,8 +220,8 @@ def main_text(page: str | None) -> str:
     """The article of a page, a line for each block.
 
     Length and punctuation of the text are summed for each path of tags. Both
-    sums are smoothed over paths that lie next to each other, fused, and lowered
-    where labels speak against a path. Paths above a share of the best one mark
+    sums are smoothed over paths that lie next to each other, and fused. Paths that
+    labels speak against are scored apart, without links, and lowered. Paths above a share of the best one mark
     the content. The closest element around them that is an article, or else
     their common parent with the headings and sentences beside it, gives the text;
     its short headings and paragraphs stay, labelled ones only if their path is
@@ -235,12 +235,15 @@ def main_text(page: str | None) -> str:
     length, marks = defaultdict(float), defaultdict(float)
     order = list(dict.fromkeys(keys))
     for key, b in zip(keys, found, strict=True):
-        length[key] += len(b.text)
+        length[key] += b.plain if key[1] else len(b.text)
         marks[key] += len(_PUNCTUATION.findall(b.text))
 
+    order.sort(key=lambda key: key[1])
+    clear = sum(not doubt for _, doubt in order)
+
     def smooth(values: dict) -> list[float]:
         row = [values[key] for key in order]
-        return [0.8 * v + 0.1 * (row[max(0, i - 1)] + row[min(len(row) - 1, i + 1)]) for i, v in enumerate(row)]
+        return [0.8 * v + 0.1 * (row[max(0, i - 1)] + row[min(clear - 1, i + 1)]) if i < clear else v for i, v in enumerate(row)]
 
     fused = [(a * (1 + b)) ** 0.5 * (LABELLED if doubt else 1)
              for a, b, (_, doubt) in zip(smooth(length), smooth(marks), order, strict=True)]

@@ -157,6 +157,12 @@ def test_main_text_drops_long_comments_and_menus():
     assert main_text("<div class=ad>Buy, now.</div><article></article>") == ""
 
 
+def test_main_text_lets_scores_decide_on_labelled_blocks():
+    notes = "".join(f"<p class={name}>{'Long text, of it. ' * 30}</p>" for name in ("social", "promo", "notice"))
+    for text, kept in (("Hi", True), ("A long text, here. " * 30, False)):
+        assert ("Long text, of it." in main_text(f"<article><h1>T</h1><p>{text}</p>{notes}</article>")) == kept
+
+
 def test_main_text_keeps_rows_and_columns(spark):
     rows = [(1, "u", PAGE, "old"), (1, "u", PAGE, "old"), (None, None, None, None), (2, "v", "<p>" + "word " * 100_000, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
