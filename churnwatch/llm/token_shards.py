@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,14 @@ from pyspark.sql import functions as F
 from churnwatch.llm.tables import saved
 from churnwatch.llm.tokens import token_ids, tokenizer_file
 from churnwatch.llm.words import mix
+from churnwatch.session import new_workspace
 
 #: Ends each document, and fills the last sequence of each input part.
 END_OF_TEXT = 49407
 
+#: Most tasks that write shards; each writes a range of them.
+WRITERS = 4096
+
 
 def permuted(index: np.ndarray, size: int, seed: int) -> np.ndarray:
     """The place of each index in a keyed permutation of 0 .. ``size`` - 1.
@@ -76,9 +82,11 @@ def token_shards(docs: DataFrame, text_col: str = "text", length: int = 1024, pe
     ``length`` ids; only the last sequence of an input part is filled up with
     ``end``. Every sequence gets a global slot by a keyed permutation, and slots
     ``s * per_shard`` onwards form shard ``s``. Returns ``shard``, ``first_slot``,
-    ``n_sequences`` and ``ids``: the shard's sequences as little-endian 16-bit
-    ids, each at a fixed stride of ``2 * length`` bytes. A reader that stopped at
-    slot ``k`` resumes in shard ``k // per_shard`` without reading earlier ones.
+    ``n_sequences``, ``ids`` and ``path``: the shard's sequences as little-endian
+    16-bit ids, each at a fixed stride of ``2 * length`` bytes, and the file below
+    ``spark.checkpoint.dir`` that holds just these bytes. A reader that stopped at
+    slot ``k`` resumes in shard ``k // per_shard``, ``k % per_shard`` strides into
+    its file. The files are there once the rows have been computed.
 
     A null or empty text is a lone ``end``; no rows give no shards. The order
     follows the input's parts: the same files read with the same split settings
@@ -99,13 +107,23 @@ def token_shards(docs: DataFrame, text_col: str = "text", length: int = 1024, pe
             yield pa.RecordBatch.from_arrays(
                 [pa.array(slot // per_shard), pa.array(slot), batch.column(2)], ["shard", "slot", "ids"])
 
+    folder = new_workspace(docs.sparkSession, "shards")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first, parts = None, 0, []
+        files, local = fs.FileSystem.from_uri(folder)
+        files.create_dir(local)
 
         def out() -> pa.RecordBatch:
+            name, data = f"shard-{shard:08d}.bin", b"".join(parts)
+            # moved into place whole, so that a task that runs again never shows half a file
+            part = f"{local}/_{name}.{uuid.uuid4().hex}"
+            with files.open_output_stream(part) as file:
+                file.write(data)
+            files.move(part, f"{local}/{name}")
             return pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int64()), pa.array([first], pa.int64()), pa.array([len(parts)], pa.int32()),
-                 pa.array([b"".join(parts)], pa.binary())], ["shard", "first_slot", "n_sequences", "ids"])
+                 pa.array([data], pa.binary()), pa.array([f"{folder}/{name}"])], ["shard", "first_slot", "n_sequences", "ids", "path"])
 
         for batch in batches:
             for own, slot, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -117,7 +135,9 @@ def token_shards(docs: DataFrame, text_col: str = "text", length: int = 1024, pe
         if parts:
             yield out()
 
-    shards = -(-total // per_shard)
-    placed = cut.mapInArrow(place, "shard long, slot long, ids binary").repartition(max(1, shards), "shard")
+    shards = max(1, -(-total // per_shard))
+    each = -(-shards // WRITERS)
+    placed = cut.mapInArrow(place, "shard long, slot long, ids binary").repartitionById(
+        -(-shards // each), F.expr(f"cast(shard div {each} as int)"))
     return placed.sortWithinPartitions("shard", "slot").mapInArrow(
-        write, "shard long, first_slot long, n_sequences int, ids binary")
+        write, "shard long, first_slot long, n_sequences int, ids binary, path string")

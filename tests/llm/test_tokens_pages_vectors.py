@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyarrow.fs import FileSystem
 
 from churnwatch.llm.embedding_duplicates import embedding_duplicates
 from churnwatch.llm.main_text import main_text, with_main_text
@@ -63,6 +64,19 @@ def test_shards_hold_all_tokens_at_their_slots(spark):
     assert token_shards(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_shard_files_are_read_from_any_slot(spark):
+    length, per_shard = 64, 16
+    shards = {r["shard"]: r for r in token_shards(documents(spark, odd_texts()), length=length, per_shard=per_shard).collect()}
+    assert len(shards) > 2 and len({r["path"] for r in shards.values()}) == len(shards)
+    for slot in (0, per_shard - 1, per_shard, 2 * per_shard + 5):
+        row, at = shards[slot // per_shard], slot % per_shard * 2 * length
+        files, path = FileSystem.from_uri(row["path"])
+        with files.open_input_file(path) as file:
+            assert file.size() == len(row["ids"])
+            file.seek(at)
+            assert file.read(2 * length) == row["ids"][at:at + 2 * length]
+
+
 def vectors(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=16)
