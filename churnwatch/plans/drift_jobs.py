@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnwatch.functions.columns import to_numeric
 from churnwatch.operators import drift
 from churnwatch.operators.drift import DriftModel, numeric_long
+from churnwatch.sources.csv import read_csv_batch
 from churnwatch.sources.tables import read_table
 from churnwatch.spec import CHURN, NUMERIC_FEATURES
 
@@ -26,6 +27,18 @@ def latest_batch(exports: DataFrame) -> str | None:
     return exports.agg(F.max("batch_id")).first()[0]
 
 
+def export_batch(spark: SparkSession, data_dir: str, batch_id: str | None = None,
+                 batch_csv: str | None = None) -> tuple[DataFrame, str | None]:
+    """The rows of one export batch and its id, from the export table or from the
+    CSV file at ``batch_csv``. A file without a ``batch_id`` column is one batch,
+    which gets the given id."""
+    exports = read_csv_batch(spark, batch_csv) if batch_csv else read_table(spark, data_dir, "subscriber_exports")
+    if batch_csv and "batch_id" not in exports.columns:
+        return exports.withColumn("batch_id", F.lit(batch_id).cast("string")), batch_id
+    batch_id = batch_id or latest_batch(exports)
+    return exports.filter(F.col("batch_id") == F.lit(batch_id)), batch_id
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "training_records"), read_table(spark, data_dir, "subscriber_exports")
 
@@ -47,11 +60,13 @@ def score_batch(training: DataFrame, production: DataFrame, threshold: float = D
 
 
 def drift_report(spark: SparkSession, data_dir: str, batch_id: str | None = None,
-                 threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+                 threshold: float = DEFAULT_THRESHOLD, batch_csv: str | None = None) -> DataFrame:
     """PSI of tenure, MonthlyCharges and TotalCharges of one export batch
     against the training table, with row counts, out-of-range counts and a
-    status explaining undefined scores. Categorical columns are not scored."""
-    training, production, _ = _batch(spark, data_dir, batch_id)
+    status explaining undefined scores. Categorical columns are not scored.
+    ``batch_csv`` is the address of a batch that was delivered as CSV."""
+    training = read_table(spark, data_dir, "training_records")
+    production, _ = export_batch(spark, data_dir, batch_id, batch_csv)
     return score_batch(training, production, threshold).select(
         "feature", "psi", "n_baseline", "n_production", "n_out_of_range", "status", "drifted"
     )

@@ -5,6 +5,8 @@ from churnwatch.operators.cleaning import MissingColumnsError
 from churnwatch.plans import table_jobs as tj
 from churnwatch.plans.cleaning_jobs import conform_schema, union_batches
 from churnwatch.plans.cycle_jobs import monthly_drift_gated_retrain
+from churnwatch.plans.drift_jobs import drift_report, latest_batch
+from churnwatch.sources.csv import write_single_csv
 from churnwatch.sources.tables import read_table
 from churnwatch.sources.versioned import VersionedTable
 from churnwatch.spec import CHURN
@@ -23,6 +25,20 @@ def test_table_job_matches_sql(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), sql, odd_dir)
 
 
+@pytest.mark.parametrize("left_out", [["batch_id", "source_file", "line_no", "landed_at"], []], ids=["record", "all columns"])
+def test_csv_batch_gives_the_parquet_result(spark, odd_dir, tmp_path, left_out):
+    exports = read_table(spark, odd_dir, "subscriber_exports")
+    batch_id = latest_batch(exports)
+    path = str(tmp_path / "delivered")
+    name = write_single_csv(exports.where(exports.batch_id == batch_id).drop(*left_out), path)
+    for job in (drift_report, tj.combine_backlog_with_batch):
+        expected = sorted(map(str, job(spark, odd_dir).collect()))
+        assert sorted(map(str, job(spark, odd_dir, batch_id, batch_csv=f"{path}/{name}").collect())) == expected
+    if left_out:
+        with pytest.raises(ValueError, match="names no batch"):
+            tj.combine_backlog_with_batch(spark, odd_dir, batch_csv=f"{path}/{name}")
+
+
 def _table(spark, tmp_path, name, data_dir):
     return tj.import_table(spark, str(tmp_path / name), data_dir, f"{name}_records")
 
