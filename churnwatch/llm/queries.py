@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwatch.llm.embedding_duplicates import embedding_duplicates
+from churnwatch.llm.fill_in_middle import fill_in_middle, restored
 from churnwatch.llm.main_text import with_main_text
 from churnwatch.llm.metric_search import best_matches
 from churnwatch.llm.near_duplicates import near_duplicates
 from churnwatch.llm.packing import packed
+from churnwatch.llm.piece_encoding import with_piece_ids, with_piece_text
 from churnwatch.llm.repeated_passages import without_repeated_passages
 from churnwatch.llm.source_mix import mixed
+from churnwatch.llm.token_alignment import aligned_tokens, with_link_counts
 from churnwatch.llm.token_counts import token_counts
 from churnwatch.llm.token_shards import token_shards
 from churnwatch.llm.toxicity import fit_toxicity, held_out
@@ -81,3 +84,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs, table(spark, folder, "labels").where(~held_out("doc_id")))
     return model.score(docs).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document, and digests of them and of the text that they decode to."""
+    encoded = with_piece_ids(table(spark, folder, "documents")).withColumn("ids_sha256", F.sha2("ids", 256))
+    return with_piece_text(encoded).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end, and whether they can be put back together."""
+    return fill_in_middle(table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer match in each document."""
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    aligned = aligned_tokens(table(spark, folder, "documents")).withColumn("groups_sha256", digest).drop("groups")
+    return with_link_counts(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
