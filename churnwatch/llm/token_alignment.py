@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import functools
 import re
-from array import array
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,36 +24,49 @@ from churnwatch.llm.tokens import byte_signs, tokenizer_file
 SPACE, LATIN = "▁", "A-Za-zÀ-ÖØ-öø-ɏ"
 
 #: Texts aligned at a time, parts remembered, and links whose pairs are counted together.
-BLOCK, REMEMBERED, LINKS = 256, 300_000, 2_000_000
+BLOCK, REMEMBERED, LINKS = 256, 500_000, 2_000_000
 
 #: Both tokenizers start anew before a space that follows other signs, and after a word of Latin letters.
 PARTS = re.compile(rf" ?[{LATIN}]++(?!\w)|.[^ ]*(?:(?<=\s) [^ ]*)*", re.S)
 
 
-def byte_ends(spans: list[tuple[int, int]], tokens: list[bytes], offsets: list[int]) -> list[int]:
-    """The byte after each token.
+class Tokens(NamedTuple):
+    """Tokens of texts that lie one behind the other: their ids and the byte after each."""
 
-    The tokenizer's spans give it, with ``offsets`` for their units. Only a token
-    that ends inside a character, and so has an empty span or one that its
-    successor reaches into, is placed by the bytes it stands for.
+    ids: np.ndarray
+    ends: np.ndarray
+
+
+def placed(ids: list[list[int]], spans: Iterable[tuple[int, int]], starts: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> Tokens:
+    """Tokens by their spans, which count from each text's entry in ``starts``; ``places`` turns the sum into bytes.
+
+    Only a token that ends inside a character, and so has an empty span or one
+    that its successor reaches into, is placed by the ``sizes`` of all tokens.
     """
-    ends, at = [], 0
-    for (begin, end), token, (following, _) in zip(spans, tokens, [*spans[1:], (len(offsets), 0)], strict=True):
-        at = at + len(token) if begin == end or following < end else offsets[end]
-        ends.append(at)
-    return ends
+    flat = np.fromiter(chain.from_iterable(ids), np.int64)
+    counted = np.fromiter(chain.from_iterable(spans), np.int64).reshape(-1, 2) + np.repeat(starts, [len(i) for i in ids])[:, None]
+    begin, end = counted.T
+    inside = (begin == end) | (np.append(begin[1:], end[-1:]) < end)
+    return Tokens(flat, np.where(inside, np.cumsum(sizes[flat]), places[end]))
+
+
+def linked(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The ends of all bytes that two tokens share, and the two tokens' ids: one link lies between each two cuts."""
+    cuts = np.union1d(a.ends, b.ends)
+    return cuts, np.stack((a.ids[np.searchsorted(a.ends, cuts)], b.ids[np.searchsorted(b.ends, cuts)]), axis=1)
 
 
-def overlaps(a: list[int], b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Pairs of tokens that share a byte, and how many tokens of each side lie before each common end."""
-    links, groups, i, j = [], [], 0, 0
-    while i < len(a):
-        links.append((i, j))
-        end = a[i], b[j]
-        i, j = i + (end[0] <= end[1]), j + (end[1] <= end[0])
-        if end[0] == end[1]:
-            groups.append((i, j))
-    return links, groups
+def grouped(a: Tokens, b: Tokens, ends: np.ndarray) -> tuple[np.ndarray, list[str]]:
+    """The common ends of both sides, and the ids between them as a line for each text, which ``ends`` bounds."""
+    common = np.intersect1d(a.ends, b.ends, assume_unique=True)
+    side = np.concatenate((2 * np.searchsorted(common, a.ends), 2 * np.searchsorted(common, b.ends) + 1))
+    order = np.argsort(side, kind="stable")
+    ids, side = np.concatenate((a.ids, b.ids))[order], side[order]
+    following = np.append(side[1:], side[-1:] + 1)
+    last = np.isin(common, ends)[side >> 1]
+    sign = np.where(following == side, 0, np.where((following == side + 1) & (side % 2 == 0), 1, 2))
+    sign[(sign == 2) & last] = 3
+    return common, "".join(chain.from_iterable(zip(map(str, ids.tolist()), map(",|;\n".__getitem__, sign.tolist()), strict=True))).split("\n")[:-1]
 
 
 class Aligner:
@@ -72,28 +85,33 @@ class Aligner:
         is_byte = model.SentencePiece.BYTE
         self._bytes_b = [bytes([int(p.piece[1:-1], 16)]) if p.type == is_byte else p.piece.replace(SPACE, " ").encode()
                          for p in model.pieces]
+        self._sizes_a = np.zeros(max(self._bytes_a) + 1, np.int64)
+        self._sizes_a[[*self._bytes_a]] = [*map(len, self._bytes_a.values())]
+        self._sizes_b = np.array([*map(len, self._bytes_b)])
         crossed = re.compile(rf"[^{SPACE}]{SPACE}|[{LATIN}][^\w{SPACE}]")
         self._whole = any(crossed.search(p.piece) for p in model.pieces if p.type == model.SentencePiece.NORMAL)
         self._known: dict[str, tuple | None] = {}
 
-    def _align(self, parts: list[str]) -> Iterator[tuple | None]:
-        """For each part: numbers of tokens, groups and links, the groups as text, and the linked ids."""
-        for part, a, b in zip(parts, self._a.encode_batch(parts, add_special_tokens=False),
-                              self._b.encode(parts, return_type="proto", num_threads=1), strict=True):
-            raw = part.encode()
-            ids_a, ids_b = a.ids, [p.id for p in b.pieces]
-            bytes_a, bytes_b = [self._bytes_a[i] for i in ids_a], [self._bytes_b[i] for i in ids_b]
-            if b"".join(bytes_a) != raw or b"".join(bytes_b) != raw:
-                yield None
-                continue
-            places = range(len(raw) + 1)
-            characters = places if len(raw) == len(part) else [0, *accumulate(len(c.encode()) for c in part)]
-            links, groups = overlaps(byte_ends(a.offsets, bytes_a, characters),
-                                     byte_ends([(p.begin, p.end) for p in b.pieces], bytes_b, places))
-            text = ";".join(",".join(map(str, ids_a[i:k])) + "|" + ",".join(map(str, ids_b[j:m]))
-                            for (i, j), (k, m) in zip([(0, 0), *groups], groups, strict=False))
-            pairs = array("I", [i for x, y in links for i in (ids_a[x], ids_b[y])]).tobytes()
-            yield len(ids_a), len(ids_b), len(groups), len(links), text, pairs
+    def _align(self, parts: list[str]) -> dict[str, tuple]:
+        """For each part that both keep as it is: numbers of tokens, groups and links, the groups as text, and the linked ids."""
+        found = [(part, a, b.pieces, a.ids, [p.id for p in b.pieces]) for part, a, b in zip(
+            parts, self._a.encode_batch(parts, add_special_tokens=False), self._b.encode(parts, return_type="proto", num_threads=1), strict=True)]
+        same = [f for f in found if b"".join(map(self._bytes_a.__getitem__, f[3])) == f[0].encode() == b"".join(map(self._bytes_b.__getitem__, f[4]))]
+        if not same:
+            return {}
+        parts, a, b, ids_a, ids_b = zip(*same, strict=True)
+        raw = "".join(parts).encode()
+        characters = np.append(np.flatnonzero(np.frombuffer(raw, np.int8) >= -64), len(raw))  # where each starts
+        before = np.cumsum([0, *map(len, parts)])
+        ends = characters[before]
+        tokens = (placed(ids_a, chain.from_iterable(x.offsets for x in a), before[:-1], characters, self._sizes_a),
+                  placed(ids_b, ((p.begin, p.end) for x in b for p in x), ends[:-1], np.arange(len(raw) + 1), self._sizes_b))
+        cuts, links = linked(*tokens)
+        common, groups = grouped(*tokens, ends[1:])
+        pairs, at = links.astype("<u4").tobytes(), np.searchsorted(cuts, ends, side="right").tolist()
+        n_groups = np.diff(np.searchsorted(common, ends, side="right")).tolist()
+        return {part: (len(x), len(y), n, end - start, text, pairs[8 * start:8 * end]) for part, x, y, n, (start, end), text in zip(
+            parts, ids_a, ids_b, n_groups, pairwise(at), groups, strict=True)}
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, str, bytes]]:
         """The same for whole texts, each read with a space before it."""
@@ -103,8 +121,7 @@ class Aligner:
             self._known.clear()
             new = {part for parts in split for part in parts}
         if new:
-            new = sorted(new)
-            self._known |= zip(new, self._align(new), strict=True)
+            self._known |= dict.fromkeys(new) | self._align(sorted(new))
         for parts in split:
             found = [self._known[part] for part in parts]
             if not found or None in found:
