@@ -24,8 +24,8 @@ SPACE = "▁"
 PARTS = tuple(re.compile(p, re.S) for p in (
     f"{SPACE}*[A-Za-zÀ-ɏ]+|\n+|{SPACE}+[^{SPACE}\nA-Za-zÀ-ɏ]*|[^{SPACE}\nA-Za-zÀ-ɏ]+", f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", ".+"))
 
-#: Texts decoded at a time.
-BLOCK = 256
+#: Texts decoded at a time, and parts and pairs of pieces remembered by each worker.
+BLOCK, REMEMBERED = 256, 300_000
 
 
 class PieceEncoder:
@@ -47,7 +47,7 @@ class PieceEncoder:
         self._matches.make_automaton()
         self._shorter = Remembered(lambda piece: next(
             (piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in scores), ""))
-        self._fits = Remembered(lambda pair: self.merged("".join(pair)) == [piece for piece in pair if piece])
+        self._fits = Remembered(lambda pair: self.merged("".join(pair)) == [piece for piece in pair if piece], REMEMBERED)
 
     def merged(self, text: str) -> list[str]:
         """``text`` after merging, again and again, the leftmost neighbours whose union scores best."""
@@ -103,7 +103,7 @@ class PieceModel:
         # whether two characters are parted depends on them alone, so no merge crosses if no piece does
         self._parts = next(parts for parts in PARTS if all(len(parts.findall(piece)) == 1 for piece in ids))
         self._ids_of_parts = Remembered(
-            lambda part: b"".join(map(self._packed.__getitem__, self._encoder.split(part))), limit=500_000)
+            lambda part: b"".join(map(self._packed.__getitem__, self._encoder.split(part))), limit=REMEMBERED)
         self._ends = [array("I", [i] if i >= 0 else []).tobytes() for i in (self.processor.bos_id(), self.processor.eos_id())]
 
     def ids(self, text: str | None) -> bytes:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -23,8 +24,8 @@ from churnwatch.llm.tokens import byte_signs, tokenizer_file
 #: How a SentencePiece model writes a space, and the letters of Latin scripts.
 SPACE, LATIN = "▁", "A-Za-zÀ-ÖØ-öø-ɏ"
 
-#: Texts aligned at a time, parts remembered, and links whose pairs are counted together.
-BLOCK, REMEMBERED, LINKS = 256, 500_000, 2_000_000
+#: Texts and different parts aligned at a time, parts remembered, and links whose pairs are counted together.
+BLOCK, NEW, REMEMBERED, LINKS = 256, 10_000, 200_000, 1_000_000
 
 #: Both tokenizers start anew before a space that follows other signs, and after a word of Latin letters.
 PARTS = re.compile(rf" ?[{LATIN}]++(?!\w)|.[^ ]*(?:(?<=\s) [^ ]*)*", re.S)
@@ -116,12 +117,12 @@ class Aligner:
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, str, bytes]]:
         """The same for whole texts, each read with a space before it."""
         split = [([f" {text}"] if self._whole else PARTS.findall(f" {text}")) if text else [] for text in texts]
-        new = {part for parts in split for part in parts if part not in self._known}
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
-            new = {part for parts in split for part in parts}
-        if new:
-            self._known |= dict.fromkeys(new) | self._align(sorted(new))
+        own = {part for parts in split for part in parts}
+        new = sorted(own - self._known.keys())
+        if len(self._known) + len(new) > REMEMBERED:  # common parts are in these texts too
+            self._known = {part: self._known[part] for part in own & self._known.keys()}
+        for at in range(0, len(new), NEW):
+            self._known |= dict.fromkeys(new[at:at + NEW]) | self._align(new[at:at + NEW])
         for parts in split:
             found = [self._known[part] for part in parts]
             if not found or None in found:
@@ -176,7 +177,7 @@ def _numbered_links(rows: DataFrame) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            block_of = np.cumsum([len(links.as_py()) // 8 for links in batch.column(len(rest))]) // LINKS
+            block_of = np.cumsum(pc.binary_length(batch.column(len(rest))).to_numpy(zero_copy_only=False)) // (8 * LINKS)
             bounds = [0, *(np.flatnonzero(np.diff(block_of)) + 1), len(batch)]
             for start, end in pairwise(bounds) if len(batch) else ():
                 part = batch.slice(start, end - start)
