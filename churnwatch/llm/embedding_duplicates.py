@@ -15,9 +15,10 @@ from churnwatch.llm.tables import block_pairs, saved
 from churnwatch.llm.words import mix
 
 #: Tables, projections per table and width of a cell. Unit vectors 0.2 apart
-#: (cosine 0.98) share a cell of one projection with probability 0.84, so they
-#: meet in at least one table with probability 1 - (1 - 0.84 ** 8) ** 32 > 0.9998.
-TABLES, PROJECTIONS, WIDTH = 32, 8, 1.0
+#: (cosine 0.98) share a cell of one projection with probability 0.92, so they
+#: meet in at least one table with probability 1 - (1 - 0.92 ** 20) ** 48 > 0.9999.
+#: Unrelated ones, 1.4 apart, share all 20 cells of a table once in 1.8 million times.
+TABLES, PROJECTIONS, WIDTH = 48, 20, 2.0
 
 #: Members of a bucket that are compared at a time.
 BLOCK = 512
