@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -45,8 +47,13 @@ def permuted(index: np.ndarray, size: int, seed: int) -> np.ndarray:
     return place.astype(np.int64)
 
 
+def _store(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address as Spark writes it, and the path in there."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+
+
 def _sequences(docs: DataFrame, path: str, length: int, end: int) -> DataFrame:
-    """Tokens of the documents of each input part in a row, cut into sequences."""
+    """Tokens of the documents of each input part in a row, cut into sequences, each compressed."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, row, rest = TaskContext.get().partitionId(), 0, b""
         stride, stop = 2 * length, np.array([end], "<u2").tobytes()
@@ -58,12 +65,15 @@ def _sequences(docs: DataFrame, path: str, length: int, end: int) -> DataFrame:
             row += n
             return pa.RecordBatch.from_arrays(
                 [pa.array([part] * n, pa.int32()), rows,
-                 pa.array([data[i * stride:(i + 1) * stride] for i in range(n)], pa.binary())], ["part", "row", "ids"])
+                 pa.array([zstandard.compress(data[i * stride:(i + 1) * stride]) for i in range(n)], pa.binary())], ["part", "row", "ids"])
 
         for batch in batches:
             ready = [rest]
             for text in batch.column(0):
-                ready.append(np.frombuffer(token_ids(text.as_py(), path), "<u4").astype("<u2").tobytes() + stop)
+                ids = np.frombuffer(token_ids(text.as_py(), path), "<u4")
+                if ids.max(initial=0) > 65_535:
+                    raise ValueError(f"{path} gives id {ids.max()}, which does not fit 16 bits")
+                ready.append(ids.astype("<u2").tobytes() + stop)
             data = b"".join(ready)
             whole = len(data) // stride * stride
             rest = data[whole:]
@@ -91,9 +101,11 @@ def token_shards(docs: DataFrame, text_col: str = "text", length: int = 1024, pe
     A null or empty text is a lone ``end``; no rows give no shards. The order
     follows the input's parts: the same files read with the same split settings
     give the same shards. ``tokenizer`` is a path that every worker can read and
-    whose ids fit 16 bits.
+    whose ids must fit 16 bits.
     """
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
+    folder = new_workspace(docs.sparkSession, "shards")
+    _store(folder)  # an address that cannot be written to fails before any work
     cut = saved(_sequences(docs.select(F.col(text_col).cast("string")), path, length, end), "sequences")
     counts = {r["part"]: r["n"] for r in cut.groupBy("part").agg(F.count("*").alias("n")).collect()}
     starts, total = {}, 0
@@ -107,11 +119,9 @@ def token_shards(docs: DataFrame, text_col: str = "text", length: int = 1024, pe
             yield pa.RecordBatch.from_arrays(
                 [pa.array(slot // per_shard), pa.array(slot), batch.column(2)], ["shard", "slot", "ids"])
 
-    folder = new_workspace(docs.sparkSession, "shards")
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first, parts = None, 0, []
-        files, local = fs.FileSystem.from_uri(folder)
+        files, local = _store(folder)
         files.create_dir(local)
 
         def out() -> pa.RecordBatch:
@@ -131,7 +141,7 @@ def token_shards(docs: DataFrame, text_col: str = "text", length: int = 1024, pe
                     if parts:
                         yield out()
                     shard, first, parts = own, slot, []
-                parts.append(ids)
+                parts.append(zstandard.decompress(ids))
         if parts:
             yield out()
 
