@@ -13,7 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Elements whose text is never shown as content.
-HIDDEN = frozenset("head script style noscript template iframe object svg math canvas audio video select textarea button".split())
+HIDDEN = frozenset("annotation annotation-xml head script style noscript template iframe object svg canvas audio video select textarea button".split())
+
+#: Elements with content of another language, in which every tag stands in the line.
+FOREIGN = frozenset(("math", "svg"))
 
 #: Elements that hold no article text.
 BOILERPLATE = frozenset("nav footer aside menu dialog".split())
@@ -39,8 +42,8 @@ ARTICLE = frozenset("article entry hentry post story".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Elements that stand in the line of text around them.
-INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span
-    strike strong sub sup time tt u var wbr""".split())
+INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label map mark meter output picture
+    progress q rb rp rt rtc ruby s samp slot small source span strike strong sub sup time tt u var wbr""".split()) | HIDDEN - {"head"} | FOREIGN
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -98,7 +101,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     path: list[Element] = []
     parts: list[str] = []
-    hidden = links = linked = 0
+    hidden = foreign = links = linked = 0
 
     def close_block() -> None:
         nonlocal linked
@@ -111,9 +114,10 @@ def blocks(page: str) -> list[Block]:
         linked = 0
 
     def leave(count: int) -> None:
-        nonlocal hidden, links
+        nonlocal hidden, foreign, links
         for p in path[count:]:
             hidden -= p.tag in HIDDEN
+            foreign -= p.tag in FOREIGN
             links -= p.tag == "a"
         del path[count:]
 
@@ -133,17 +137,18 @@ def blocks(page: str) -> list[Block]:
         if tag == "br":
             parts.append(" ")
             continue
-        if tag not in INLINE:
+        inline = tag in INLINE or hidden or foreign
+        if not inline:
             close_block()
         if closing:
             depth = max((i for i, p in enumerate(path) if p.tag == tag), default=None)
             # an inline end tag never closes the block around it
-            if depth is not None and (tag not in INLINE or all(p.tag in INLINE for p in path[depth:])):
+            if depth is not None and (tag not in INLINE or tag in HIDDEN | FOREIGN or all(p.tag in INLINE for p in path[depth:])):
                 leave(depth)
             continue
-        if tag in VOID or rest.endswith("/") and tag not in INLINE and tag in ("path", "circle", "rect"):
+        if tag in VOID or rest.endswith("/") and (foreign or tag in FOREIGN):
             continue
-        if tag not in INLINE:  # an open paragraph or item ends where the next block of its kind begins
+        if not inline:  # an open paragraph or item ends where the next block of its kind begins
             if tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                 stop = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "option": ("select",)}.get(tag, ("table",))
                 last = max((i for i, p in enumerate(path) if p.tag in stop), default=-1)
@@ -156,6 +161,7 @@ def blocks(page: str) -> list[Block]:
         path.append(element._replace(number=at) if element.labels else element)
         links += tag == "a"
         hidden += tag in HIDDEN
+        foreign += tag in FOREIGN
         if tag in _RAW_END:
             end = _RAW_END[tag].search(page, at)
             at = end.start() if end else len(page)

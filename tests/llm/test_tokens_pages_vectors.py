@@ -3,13 +3,17 @@
 import random
 
 import numpy as np
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+import pytest
+from pyarrow.fs import FileSystem, S3FileSystem
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from churnwatch.llm.embedding_duplicates import embedding_duplicates
 from churnwatch.llm.main_text import main_text, with_main_text
 from churnwatch.llm.metric_search import best_matches
 from churnwatch.llm.token_counts import LongestMatch, token_counts
-from churnwatch.llm.token_shards import END_OF_TEXT, permuted, token_shards
+from churnwatch.llm.token_shards import END_OF_TEXT, _store, permuted, token_shards
 from churnwatch.llm.tokens import token_ids, tokenizer_file
 from churnwatch.llm.toxicity import fit_toxicity, held_out
 from tests.llm.rows import documents, odd_texts, words
@@ -64,6 +68,16 @@ def test_shards_hold_all_tokens_at_their_slots(spark):
     assert token_shards(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_shards_refuse_large_ids_and_unknown_stores(spark, tmp_path):
+    large = Tokenizer(WordLevel({"a": 65_536}, unk_token="a"))
+    large.save(str(tmp_path / "large.json"))
+    with pytest.raises(Exception, match="does not fit 16 bits"):
+        token_shards(documents(spark, {1: "a"}), tokenizer=str(tmp_path / "large.json")).count()
+    assert isinstance(_store("s3a://bucket/folder?region=eu-west-1")[0], S3FileSystem)
+    with pytest.raises(pa.ArrowInvalid):
+        _store("nowhere://bucket/folder")
+
+
 def test_shard_files_are_read_from_any_slot(spark):
     length, per_shard = 64, 16
     shards = {r["shard"]: r for r in token_shards(documents(spark, odd_texts()), length=length, per_shard=per_shard).collect()}
@@ -107,6 +121,17 @@ def test_embedding_links_match_all_pairs(spark):
     assert embedding_duplicates(table.limit(0)).count() == 0
 
 
+def test_vectors_just_similar_enough_are_found(spark):
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(size=(2, 2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    near = 0.9801 * x + (1 - 0.9801**2) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+    rows = [(i, v, 1) for i, v in enumerate(np.concatenate((x, near)).tolist())]
+    found = embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sum(r["component_id"] == r["id"] - 2000 for r in found) >= 1996
+
+
 def test_best_matches_equal_a_full_search(spark):
     rng = np.random.default_rng(2)
     x = np.concatenate((rng.integers(-90, 90, (9000, 8)), np.tile([50] * 8, (400, 1))))  # two blocks, many ties
@@ -177,6 +202,17 @@ def test_main_text_lets_scores_decide_on_labelled_blocks():
         assert ("Long text, of it." in main_text(f"<article><h1>T</h1><p>{text}</p>{notes}</article>")) == kept
 
 
+def test_main_text_keeps_lines_whole_around_elements_in_them():
+    for element, text in (
+        ("<svg/>", ""), ("<svg><g><path d='x'/><text>no</text></g></svg>", ""), ("<script>var x = '<p>';</script>", ""),
+        ("<button><div>no</div></button>", ""), ("<select><option>no<option>no</select>", ""), ("<style>p{}</style>", ""),
+        ("<picture><source srcset=x><img src=y></picture>", ""), ("<ruby>kan<rt>ji</rt></ruby>", "kanji "),
+        ("<math><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>no</annotation></math>", "x=1 "),
+    ):
+        page = f"<article><h1>Title</h1><p>Press {element} to go on, now.</p><p>Next one.</p></article>"
+        assert main_text(page) == f"Title\nPress {text}to go on, now.\nNext one.", element
+
+
 def test_main_text_keeps_rows_and_columns(spark):
     rows = [(1, "u", PAGE, "old"), (1, "u", PAGE, "old"), (None, None, None, None), (2, "v", "<p>" + "word " * 100_000, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
