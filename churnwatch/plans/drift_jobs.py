@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnwatch.functions.columns import to_numeric
 from churnwatch.operators import drift
+from churnwatch.operators.distance import distribution_distances
 from churnwatch.operators.drift import DriftModel, numeric_long
 from churnwatch.sources.csv import read_csv_batch
 from churnwatch.sources.tables import read_table
@@ -91,18 +92,11 @@ def psi_single_feature(spark: SparkSession, data_dir: str, batch_id: str | None
     return model.scores(numeric_long(production, [feature])).select("feature", "psi")
 
 
-def drift_detection_run_metrics(spark: SparkSession, data_dir: str, batch_id: str | None = None,
-                                threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The drift job's run metrics as ``(metric, value)``: ``psi_<feature>``
-    for each numeric feature and ``drift_detected``."""
-    training, production, _ = _batch(spark, data_dir, batch_id)
-    scores = DriftModel.fit(training).scores(numeric_long(production))
-    psi_rows = scores.select(F.concat(F.lit("psi_"), F.col("feature")).alias("metric"),
-                             F.col("psi").alias("value"))
-    verdict_row = drift.verdict(scores, (), threshold).select(
-        F.lit("drift_detected").alias("metric"), F.col("drift_detected").cast("double").alias("value")
-    )
-    return psi_rows.unionByName(verdict_row)
+def distribution_distance_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kolmogorov-Smirnov and Wasserstein distance of each export batch from the
+    training table, per numeric feature. Missing values are left out, not filled."""
+    training, exports = _inputs(spark, data_dir)
+    return distribution_distances(numeric_long(training), numeric_long(exports, keys=["batch_id"]), "batch_id")
 
 
 def equal_width_edges(spark: SparkSession, data_dir: str) -> DataFrame:

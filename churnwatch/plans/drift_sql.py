@@ -206,3 +206,18 @@ SELECT source_file, line_no, landed_at,
        [coalesce(tenure, 'NaN'::DOUBLE), coalesce(MonthlyCharges, 'NaN'::DOUBLE),
         coalesce(TotalCharges, 'NaN'::DOUBLE)] AS numeric_features
 FROM p"""
+
+DISTRIBUTION_DISTANCE_BY_BATCH_SQL = f"""
+WITH t AS (SELECT {NUMERIC_SELECT} FROM training_records),
+p AS (SELECT batch_id AS g, {NUMERIC_SELECT} FROM subscriber_exports),
+base AS ({_long('t', False)}), prod AS ({_long('p', True)}),
+sides AS (SELECT g, feature, count(x) AS n_values FROM prod GROUP BY ALL),
+points AS (SELECT g, feature, x, 0 AS b, count(*) AS p FROM prod WHERE x IS NOT NULL GROUP BY ALL
+    UNION ALL SELECT g, feature, x, count(*), 0 FROM sides JOIN base USING (feature) WHERE x IS NOT NULL GROUP BY ALL),
+steps AS (SELECT g, feature, x, sum(b) AS b, sum(p) AS p FROM points GROUP BY ALL),
+gaps AS (SELECT g, feature, lead(x) OVER w - x AS width,
+    abs(sum(b) OVER w / sum(b) OVER (PARTITION BY g, feature) - sum(p) OVER w / sum(p) OVER (PARTITION BY g, feature)) AS gap
+    FROM steps WINDOW w AS (PARTITION BY g, feature ORDER BY x)),
+found AS (SELECT g, feature, max(gap) AS ks, coalesce(sum(gap * width), 0) AS wasserstein FROM gaps GROUP BY ALL)
+SELECT s.g AS batch_id, s.feature, n_values, CASE WHEN n_values > 0 THEN ks END AS ks, CASE WHEN n_values > 0 THEN wasserstein END AS wasserstein
+FROM sides s LEFT JOIN found f ON f.g = s.g AND f.feature = s.feature"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwatch.functions.columns import strip_ws
+from churnwatch.operators import tracking
+from churnwatch.plans.report_jobs import LATEST_RUN_METRICS_SQL
 from churnwatch.sources.tables import read_table
 
 FEATURE_IMPORTANCE_HISTORY_SQL = """
@@ -21,6 +23,13 @@ SELECT g.run_id, g.term, g.stored_at, g.coefficient, p.coefficient AS previous_c
             AND NOT isnan(o.coefficient) AND abs(o.coefficient) > abs(g.coefficient)) END AS importance_rank
 FROM full_grid g LEFT JOIN full_grid p ON p.term = g.term AND p.k = g.k - 1"""
 
+MODEL_IN_FORCE_SQL = f"""
+WITH models AS (SELECT stored_at, max(run_id) AS run_id FROM model_coefficients GROUP BY stored_at),
+accuracy AS (SELECT run_id, value AS accuracy FROM ({LATEST_RUN_METRICS_SQL}) WHERE metric = 'accuracy')
+SELECT source_file, line_no, landed_at, m.run_id, m.stored_at, a.accuracy
+FROM subscriber_exports e ASOF LEFT JOIN models m ON e.landed_at >= m.stored_at
+LEFT JOIN accuracy a ON a.run_id = m.run_id"""
+
 SURVIVAL_BY_CONTRACT_SQL = """
 WITH r AS (SELECT lower(trim(Contract)) AS contract, tenure, lower(trim(Churn)) AS churn FROM training_records WHERE tenure >= 0),
 c AS (SELECT contract, tenure, count(*) AS n, count(*) FILTER (churn = 'yes') AS churned
@@ -72,3 +81,36 @@ def survival_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     stayed = F.collect_list(1 - F.col("churned") / F.col("at_risk")).over(contract.orderBy("tenure"))
     survival = F.aggregate(stayed, F.lit(1.0), lambda product, share: product * share)
     return at_risk.select("contract", "tenure", "at_risk", "churned", survival.alias("survival"))
+
+
+def latest_at(times: DataFrame, events: DataFrame, time_col: str) -> DataFrame:
+    """For each different time, the greatest row of ``events`` among the latest at or before it.
+
+    ``events`` starts with its own time; its columns are added, NULL where nothing
+    came before. Times are ordered within their month, and each month starts with
+    the latest event of those before it, so no task orders more than one month.
+    """
+    event = F.struct(*(F.col(c) for c in events.columns))
+    asked = times.where(F.col(time_col).isNotNull()).select(F.col(time_col).alias("_at")).distinct()
+    known = events.select(F.col(events.columns[0]).alias("_at"), event.alias("_event"))
+    line = asked.withColumn("_asked", F.lit(True)).unionByName(known, allowMissingColumns=True).withColumn("_month", F.trunc("_at", "month"))
+    earlier = line.groupBy("_month").agg(F.max("_event").alias("_last")).select(F.col("_month"), F.max("_last").over(
+        Window.orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    within = F.max("_event").over(Window.partitionBy("_month").orderBy("_at"))
+    return line.withColumn("_event", within).where("_asked").join(earlier, "_month").select(
+        F.col("_at").alias(time_col), F.coalesce("_event", "_before").alias("_event")).select(time_col, "_event.*")
+
+
+def model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn model that was in force when each export row landed, with its accuracy.
+
+    That is the model stored last at or before the row's landing; of several stored
+    at one time, the one with the greatest run id. Rows that landed earlier than any
+    model have none. The model is looked up once for each landing time, not for each row.
+    """
+    exports = read_table(spark, data_dir, "subscriber_exports").select("source_file", "line_no", "landed_at")
+    models = spark.read.parquet(f"{data_dir}/model_coefficients.parquet").select("stored_at", "run_id").distinct()
+    accuracy = tracking.latest_metrics(read_table(spark, data_dir, "tracking_metrics")).where("metric = 'accuracy'").select(
+        "run_id", F.col("value").alias("accuracy"))
+    in_force = latest_at(exports, models, "landed_at").join(accuracy, "run_id", "left")
+    return exports.join(in_force, "landed_at", "left").select("source_file", "line_no", "landed_at", "run_id", "stored_at", "accuracy")

@@ -1,8 +1,7 @@
-"""Evaluation metrics checked on a fixed rule instead of a fitted model.
+"""How well a fixed rule predicts churn: whoever pays month to month leaves.
 
-The rule (predict churn exactly when the contract is 'Month-to-month') only
-gives the metric code a prediction column to score; the library's
-evaluation operators do all of the counting.
+A model that does no better than this rule isn't worth its upkeep. The metrics
+are the same as for fitted models.
 """
 
 from __future__ import annotations
@@ -12,41 +11,46 @@ from pyspark.sql import functions as F
 
 from churnwatch.functions.columns import binary_label
 from churnwatch.operators import evaluation
+from churnwatch.plans.drift_sql import WS
 from churnwatch.sources.tables import read_table
 
-WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 
-
-def rule_scored(spark: SparkSession, sf_dir: str) -> DataFrame:
-    exports = read_table(spark, sf_dir, "subscriber_exports")
+def rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and the rule's prediction of every export row whose label is known."""
+    exports = read_table(spark, data_dir, "subscriber_exports")
     return exports.select(
         binary_label("Churn").alias("label"),
         F.when(F.col("Contract") == "Month-to-month", 1).otherwise(0).alias("prediction"),
     ).filter(F.col("label").isNotNull())
 
 
-def confusion_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return evaluation.confusion_counts(rule_scored(spark, sf_dir))
+def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per label and prediction."""
+    return evaluation.confusion_counts(rule_scored(spark, data_dir))
 
 
-def _metric(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return evaluation.weighted_metrics(evaluation.confusion_counts(rule_scored(spark, sf_dir))).select(name)
+def _metric(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return evaluation.weighted_metrics(evaluation.confusion_counts(rule_scored(spark, data_dir))).select(name)
 
 
-def accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _metric(spark, sf_dir, "accuracy")
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rows that the rule predicts right."""
+    return _metric(spark, data_dir, "accuracy")
 
 
-def weighted_f1(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _metric(spark, sf_dir, "f1_score")
+def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 of both classes, weighted by their true share."""
+    return _metric(spark, data_dir, "f1_score")
 
 
-def weighted_precision(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _metric(spark, sf_dir, "precision")
+def weighted_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision of both classes, weighted by their true share."""
+    return _metric(spark, data_dir, "precision")
 
 
-def weighted_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _metric(spark, sf_dir, "recall")
+def weighted_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of both classes, weighted by their true share."""
+    return _metric(spark, data_dir, "recall")
 
 
 _SCORED = f"""

@@ -2,13 +2,14 @@ import pytest
 
 from churnwatch.plans import drift_jobs as dj
 from churnwatch.plans import drift_sql as sql
+from churnwatch.plans.cycle_jobs import drift_detection_run
 from tests.oracle import assert_matches
 
 CASES = [
     (dj.drift_report, sql.DRIFT_REPORT_SQL),
     (dj.drift_verdict, sql.DRIFT_VERDICT_SQL),
     (dj.psi_single_feature, sql.PSI_SINGLE_FEATURE_SQL),
-    (dj.drift_detection_run_metrics, sql.DRIFT_DETECTION_RUN_SQL),
+    (drift_detection_run, sql.DRIFT_DETECTION_RUN_SQL),
     (dj.equal_width_edges, sql.EQUAL_WIDTH_EDGES_SQL),
     (dj.baseline_histogram, sql.BASELINE_HISTOGRAM_SQL),
     (dj.aligned_histogram, sql.ALIGNED_HISTOGRAM_SQL),

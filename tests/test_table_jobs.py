@@ -10,7 +10,7 @@ from churnwatch.sources.csv import write_single_csv
 from churnwatch.sources.tables import read_table
 from churnwatch.sources.versioned import VersionedTable
 from churnwatch.spec import CHURN
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, spark_rows
 
 CASES = [
     (tj.combine_backlog_with_batch, tj.COMBINE_BACKLOG_WITH_BATCH_SQL),
@@ -131,3 +131,27 @@ def test_csv_round_trip_keeps_spaces_empty_and_null(spark, tmp_path):
     back = csv_io.read_csv(spark, str(tmp_path / "out" / name), df.schema, multi_line=True).collect()
     got = sorted((r.s1, r.s2, r.s3, r.s4, str(r.d)) for r in back)
     assert got == sorted((a, b, c, d, str(e)) for a, b, c, d, e in rows)
+
+
+def test_rebuilt_training_table_matches_sql_and_stays(spark, data_dir, odd_dir, tmp_path):
+    for folder in (data_dir, odd_dir):
+        assert_matches(tj.rebuild_training_table(spark, folder), tj.REBUILD_TRAINING_TABLE_SQL, folder)
+    table = tj.import_table(spark, str(tmp_path / "training"), data_dir, "training_records")
+    exports = read_table(spark, data_dir, "subscriber_exports")
+    before = table.read(1).count()
+    once, twice = (table.read(tables.rebuild_from_exports(table, exports)) for _ in range(2))
+    assert spark_rows(once) == spark_rows(twice) and once.count() != before == table.read(1).count()
+
+
+def test_csv_folder_with_other_column_orders(spark, odd_dir, tmp_path):
+    exports = read_table(spark, odd_dir, "subscriber_exports")
+    batch = exports.where(exports.batch_id == latest_batch(exports)).drop("line_no")
+    path = str(tmp_path / "delivered")
+    names = [write_single_csv(batch.where(f"pmod(hash(customerID), 2) = {i}").select(*columns), f"{path}/{i}")
+             for i, columns in enumerate((batch.columns, batch.columns[::-1]))]
+    assert len(names) == 2
+    expected = sorted(map(str, drift_report(spark, odd_dir).collect()))
+    assert sorted(map(str, drift_report(spark, odd_dir, batch_csv=path).collect())) == expected
+    write_single_csv(batch.drop("Contract", "tenure").withColumnRenamed("Churn", "churn"), f"{path}/2")
+    with pytest.raises(MissingColumnsError, match="tenure, Contract, Churn"):
+        drift_report(spark, odd_dir, batch_csv=path)
