@@ -204,8 +204,21 @@ def fit_preprocessing(raw: DataFrame, spec: RecordSpec = CHURN) -> PipelineModel
     return model
 
 
+def labelled(features: DataFrame, spec: RecordSpec = CHURN) -> DataFrame:
+    """``features`` and a 0/1 ``label`` of the rows whose label is yes or no."""
+    return features.withColumn("label", binary_label(spec.label).cast("double")).filter(
+        F.col("label").isNotNull()).select("features", "label")
+
+
+def logistic_regression(max_iter: int = DEFAULT_MAX_ITER, penalty: float = 0.0) -> LogisticRegression:
+    """The churn classifier before fitting. ``penalty`` is the factor of half the
+    sum of squared coefficients, which is added to the mean log loss."""
+    return LogisticRegression(maxIter=max_iter, regParam=penalty, fitIntercept=True, standardization=penalty == 0,
+                              featuresCol="features", labelCol="label")
+
+
 def fit_churn_model(raw: DataFrame, spec: RecordSpec = CHURN, max_iter: int = DEFAULT_MAX_ITER,
-                    include_label: bool = False) -> ChurnModel:
+                    include_label: bool = False, penalty: float = 0.0) -> ChurnModel:
     """Fit preprocessing and logistic regression on a raw training table.
 
     The classifier sees prepared rows (non-zero tenure) with a yes/no label;
@@ -214,17 +227,9 @@ def fit_churn_model(raw: DataFrame, spec: RecordSpec = CHURN, max_iter: int = DE
     prep, prepared = _fit_preprocessing(raw, spec, include_label)
     try:
         after_fill = PipelineModel(stages=prep.stages[2:])
-        train = (
-            after_fill.transform(prepared)
-            .withColumn("label", binary_label(spec.label).cast("double"))
-            .filter(F.col("label").isNotNull())
-            .select("features", "label")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        train = labelled(after_fill.transform(prepared), spec).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lr = LogisticRegression(maxIter=max_iter, regParam=0.0, fitIntercept=True, standardization=True,
-                                    featuresCol="features", labelCol="label")
-            classifier = lr.fit(train)
+            classifier = logistic_regression(max_iter, penalty).fit(train)
             # Training-set confusion counts from the cached rows (probability > 0.5).
             p = vector_to_array("probability")[1]
             confusion = [
