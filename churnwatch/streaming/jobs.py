@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwatch.operators import drift, quality, runlog
+from churnwatch.operators.cleaning import MissingColumnsError
 from churnwatch.operators.drift import DriftModel, numeric_long
 from churnwatch.operators.model import ChurnModel
 from churnwatch.operators.tables import batches_not_in, canonical_rows
@@ -37,8 +38,30 @@ from churnwatch.spec import CHURN
 DRIFT_FILE_EXPERIMENT = "subscriber_drift_file"
 
 
-def export_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed export files as a stream, read with the declared schema."""
+def check_landed_files(spark: SparkSession, landing_dir: str, root: str) -> None:
+    """Fail if a landed file lacks a declared column, naming file and columns.
+
+    A stream reads every file under the declared schema and would take a column that
+    is not there for NULL. Only the footers of files not checked before are read;
+    the list of checked files lies below ``root``.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir).select("path")
+    known = f"{root}/checked"
+    if exists(spark, known):
+        files = files.join(spark.read.schema("path string").parquet(known), "path", "left_anti")
+    new = [r["path"] for r in files.collect()]
+    with ThreadPoolExecutor(16) as pool:
+        for path, columns in zip(new, pool.map(lambda path: spark.read.parquet(path).columns, new), strict=True):
+            missing = [c for c in CHURN.export_schema().names if c not in columns]
+            if missing:
+                raise MissingColumnsError(missing, path)
+    if new:
+        spark.createDataFrame([(path,) for path in new], "path string").coalesce(1).write.mode("append").parquet(known)
+
+
+def export_stream(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed export files as a stream, read with the declared schema once their own columns are checked."""
+    check_landed_files(spark, landing_dir, root)
     reader = spark.readStream.schema(CHURN.export_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -143,7 +166,7 @@ def dedup_landing(spark: SparkSession, landing_dir: str, root: str,
     def process(batch: DataFrame, epoch: int) -> None:
         store.write(store.keep_first(batch), epoch)
 
-    run_to_end(export_stream(spark, landing_dir, max_files_per_trigger), f"{root}/checkpoints/dedup", process)
+    run_to_end(export_stream(spark, landing_dir, root, max_files_per_trigger), f"{root}/checkpoints/dedup", process)
     return store.first_landings().dropDuplicates()
 
 
@@ -170,7 +193,7 @@ def monitor_backlog(spark: SparkSession, landing_dir: str, root: str, training:
         runlog.append(runlog.metric_frame(long, DRIFT_FILE_EXPERIMENT, run_id, F.col("batch_id")), log_path)
         kept.unpersist()
 
-    run_to_end(export_stream(spark, landing_dir, max_files_per_trigger), f"{root}/checkpoints/monitor", process)
+    run_to_end(export_stream(spark, landing_dir, root, max_files_per_trigger), f"{root}/checkpoints/monitor", process)
     arrived = canonical_rows(store.first_landings())
     old = batches_not_in(canonical_rows(initial_backlog), arrived)
     return arrived.unionByName(old)
@@ -196,7 +219,7 @@ def drift_monitor(spark: SparkSession, landing_dir: str, root: str, training: Da
     fitted = sorted(map(str, model.params.collect()))
     root = f"{root}/baseline-{hashlib.md5(repr(fitted).encode()).hexdigest()}"
     report_path = f"{root}/report"
-    sums = drift.bucket_sums(numeric_long(export_stream(spark, landing_dir, max_files_per_trigger),
+    sums = drift.bucket_sums(numeric_long(export_stream(spark, landing_dir, root, max_files_per_trigger),
                                           keys=["batch_id"]),
                              model.edges, ["batch_id"], model.bins)
 
@@ -221,7 +244,7 @@ def intake_quarantine(spark: SparkSession, landing_dir: str, root: str,
     ``rows``, one folder per reason (``reason=ok`` holds the clean rows). Its
     counts per batch and reason are taken from what was stored, so a micro-batch
     that is replayed replaces both; the totals are returned."""
-    stream = export_stream(spark, landing_dir, max_files_per_trigger).withColumn("reason", quality.intake_reason())
+    stream = export_stream(spark, landing_dir, root, max_files_per_trigger).withColumn("reason", quality.intake_reason())
     rows_path, counts_path = f"{root}/rows", f"{root}/counts"
 
     def route(batch: DataFrame, epoch: int) -> None:
@@ -239,7 +262,7 @@ def feature_stats(spark: SparkSession, landing_dir: str, root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count, mean, minimum and maximum of each numeric feature per
     batch (missing values ignored), kept by a stateful aggregation."""
-    long = numeric_long(export_stream(spark, landing_dir, max_files_per_trigger), keys=["batch_id"])
+    long = numeric_long(export_stream(spark, landing_dir, root, max_files_per_trigger), keys=["batch_id"])
     stats = long.groupBy("batch_id", "feature").agg(
         F.count("x").alias("n_values"), F.avg("x").alias("mean"), F.min("x").alias("min"), F.max("x").alias("max"),
     )
@@ -255,10 +278,9 @@ def score_stream(spark: SparkSession, landing_dir: str, root: str, model_path: s
     """Score rows as they land with a stored model (loaded once, never refit);
     results go to an exactly-once parquet sink."""
     model = ChurnModel.load(model_path)
-    scored = model.pipeline.transform(export_stream(spark, landing_dir, max_files_per_trigger))
-    p = vector_to_array("probability")[1]
-    out = scored.select("source_file", "line_no", "landed_at", p.alias("probability"),
-                        (p > F.lit(0.5)).cast("int").alias("prediction"))
+    scored = model.score(export_stream(spark, landing_dir, root, max_files_per_trigger))
+    out = scored.select("source_file", "line_no", "landed_at", F.col("churn_probability").alias("probability"),
+                        F.col("churn_prediction").alias("prediction"))
     sink = f"{root}/scores"
     run_to_end(out, f"{root}/checkpoints/scores", sink_path=sink)
     return spark.read.parquet(sink).select("source_file", "line_no", "landed_at", "probability", "prediction")

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwatch.operators import model as churn_model
+from churnwatch.operators.cleaning import MissingColumnsError
 from churnwatch.operators.drift import DriftModel, numeric_long
 from churnwatch.plans import drift_jobs, drift_sql, report_jobs, stream_jobs
 from churnwatch.sources.tables import read_table
@@ -127,3 +128,24 @@ def test_intake_counts_survive_restart(spark, data_dir, exports, tmp_path):
 ])
 def test_streams_over_table_files_equal_sql(spark, data_dir, job, sql):
     assert_matches(job(spark, data_dir), sql, data_dir)
+
+
+def test_streams_stop_at_files_that_lack_columns(spark, data_dir, exports, tmp_path):
+    training, backlog = (read_table(spark, data_dir, name) for name in ("training_records", "backlog_records"))
+    few = exports.where("batch_id = '2024-06'")
+    model = str(tmp_path / "model")
+    churn_model.fit_churn_model(training).save(model)
+    landing = str(tmp_path / "in")
+    land(few, landing, 1)
+    streams = {
+        "dedup": jobs.dedup_landing, "intake": jobs.intake_quarantine, "stats": jobs.feature_stats,
+        "drift": lambda s, d, r: jobs.drift_monitor(s, d, r, training),
+        "backlog": lambda s, d, r: jobs.monitor_backlog(s, d, r, training, backlog),
+        "scores": lambda s, d, r: jobs.score_stream(s, d, r, model),
+    }
+    before = {name: stream(spark, landing, str(tmp_path / name)).count() for name, stream in streams.items()}
+    assert before["dedup"] > 0 and before["scores"] == few.count()
+    few.drop("Contract").withColumnRenamed("Churn", "churn").coalesce(1).write.mode("append").parquet(landing)
+    for name, stream in streams.items():
+        with pytest.raises(MissingColumnsError, match="missing required columns: Contract, Churn"):
+            stream(spark, landing, str(tmp_path / name))
