@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
@@ -10,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -74,6 +74,7 @@ class Aligner:
     """Aligns a byte-level tokenizer with a SentencePiece model, both read from files."""
 
     def __init__(self, bytes_path: str, pieces_path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each core a task of its own
         self._a = Tokenizer.from_file(bytes_path)
         self._a.encode_special_tokens = True
         byte_of = {sign: byte for byte, sign in enumerate(byte_signs())}
@@ -148,7 +149,7 @@ def aligned_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``n_groups``, ``n_links``, ``groups`` and ``links``. A group ends where tokens
     of both end; ``groups`` lists their ids, as in ``5,7|9;8|2,3``. A link is a
     pair of tokens that share a byte; ``links`` holds the two ids of each as
-    little-endian 32-bit numbers.
+    little-endian 32-bit numbers, compressed with Zstandard.
 
     Null and empty texts, and texts whose characters B changes, have no tokens:
     counts of 0 and empty groups and links. All rows stay, null and repeated ids
@@ -163,7 +164,8 @@ def aligned_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 part = batch.slice(at, BLOCK)
                 *counts, groups, links = zip(*_aligner(*paths).align(part.column(1).to_pylist()), strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, pa.int64()) for c in counts), pa.array(groups, pa.string()), pa.array(links, pa.binary())], names)
+                    [part.column(0), *(pa.array(c, pa.int64()) for c in counts), pa.array(groups, pa.string()),
+                     pa.array(map(zstandard.compress, links), pa.binary())], names)
 
     rows = docs.select(docs[id_col], docs[text_col].cast("string"))
     return rows.mapInArrow(align, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, n_a long, n_b long, n_groups long, "
@@ -177,11 +179,11 @@ def _numbered_links(rows: DataFrame) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            block_of = np.cumsum(pc.binary_length(batch.column(len(rest))).to_numpy(zero_copy_only=False)) // (8 * LINKS)
+            block_of = np.cumsum(batch.column("n_links").to_numpy()) // LINKS
             bounds = [0, *(np.flatnonzero(np.diff(block_of)) + 1), len(batch)]
             for start, end in pairwise(bounds) if len(batch) else ():
                 part = batch.slice(start, end - start)
-                own = part.column(len(rest)).to_pylist()
+                own = [zstandard.decompress(links.as_py()) for links in part.column(len(rest))]
                 links = np.frombuffer(b"".join(own), "<i8")
                 pairs, numbers, times = np.unique(links, return_inverse=True, return_counts=True)
                 cuts = np.cumsum([len(links) // 8 for links in own])[:-1]
