@@ -6,7 +6,7 @@ import functools
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import chain, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,12 @@ SPACE, LATIN = "▁", "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Texts and different parts aligned at a time, parts remembered, and links whose pairs are counted together.
 BLOCK, NEW, REMEMBERED, LINKS = 256, 10_000, 200_000, 1_000_000
 
+#: Parts that may follow each other in one text without changing each other's tokens, and how many do.
+WORD, WORDS = re.compile(f" [{LATIN}]+"), 100
+
+#: What follows a token: another of its side and group, the other side, the next group, or the next part.
+FOLLOWING = ",|;\n"
+
 #: Both tokenizers start anew before a space that follows other signs, and after a word of Latin letters.
 PARTS = re.compile(rf" ?[{LATIN}]++(?!\w)|.[^ ]*(?:(?<=\s) [^ ]*)*", re.S)
 
@@ -57,8 +63,11 @@ def linked(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return cuts, np.stack((a.ids[np.searchsorted(a.ends, cuts)], b.ids[np.searchsorted(b.ends, cuts)]), axis=1)
 
 
-def grouped(a: Tokens, b: Tokens, ends: np.ndarray) -> tuple[np.ndarray, list[str]]:
-    """The common ends of both sides, and the ids between them as a line for each text, which ``ends`` bounds."""
+def grouped(a: Tokens, b: Tokens, ends: np.ndarray, written: list[str]) -> tuple[np.ndarray, list[str]]:
+    """The common ends of both sides, and the ids between them as a line for each part, which ``ends`` bounds.
+
+    ``written`` holds each id with each sign of FOLLOWING.
+    """
     common = np.intersect1d(a.ends, b.ends, assume_unique=True)
     side = np.concatenate((2 * np.searchsorted(common, a.ends), 2 * np.searchsorted(common, b.ends) + 1))
     order = np.argsort(side, kind="stable")
@@ -67,7 +76,7 @@ def grouped(a: Tokens, b: Tokens, ends: np.ndarray) -> tuple[np.ndarray, list[st
     last = np.isin(common, ends)[side >> 1]
     sign = np.where(following == side, 0, np.where((following == side + 1) & (side % 2 == 0), 1, 2))
     sign[(sign == 2) & last] = 3
-    return common, "".join(chain.from_iterable(zip(map(str, ids.tolist()), map(",|;\n".__getitem__, sign.tolist()), strict=True))).split("\n")[:-1]
+    return common, "".join(map(written.__getitem__, (len(FOLLOWING) * ids + sign).tolist())).split("\n")[:-1]
 
 
 class Aligner:
@@ -92,38 +101,52 @@ class Aligner:
         self._sizes_b = np.array([*map(len, self._bytes_b)])
         crossed = re.compile(rf"[^{SPACE}]{SPACE}|[{LATIN}][^\w{SPACE}]")
         self._whole = any(crossed.search(p.piece) for p in model.pieces if p.type == model.SentencePiece.NORMAL)
+        self._written = [f"{i}{sign}" for i in range(max(len(self._sizes_a), len(self._sizes_b))) for sign in FOLLOWING]
         self._known: dict[str, tuple | None] = {}
 
-    def _align(self, parts: list[str]) -> dict[str, tuple]:
-        """For each part that both keep as it is: numbers of tokens, groups and links, the groups as text, and the linked ids."""
-        found = [(part, a, b.pieces, a.ids, [p.id for p in b.pieces]) for part, a, b in zip(
-            parts, self._a.encode_batch(parts, add_special_tokens=False), self._b.encode(parts, return_type="proto", num_threads=1), strict=True)]
-        same = [f for f in found if b"".join(map(self._bytes_a.__getitem__, f[3])) == f[0].encode() == b"".join(map(self._bytes_b.__getitem__, f[4]))]
-        if not same:
-            return {}
-        parts, a, b, ids_a, ids_b = zip(*same, strict=True)
+    def _align(self, texts: list[list[str]]) -> dict[str, tuple]:
+        """Numbers of tokens, groups and links, the groups as text, and the linked ids of each part that both keep as it is.
+
+        Each of ``texts`` is a list of parts that are encoded together.
+        """
+        joined = ["".join(parts) for parts in texts]
+        found = [(parts, a.ids, a.offsets, b["ids"], b["offsets"]) for parts, a, b in zip(
+            texts, self._a.encode_batch(joined, add_special_tokens=False),
+            self._b.encode(joined, return_type="offset_mapping", return_bytes=True, num_threads=1), strict=True)]
+        same = [b"".join(map(self._bytes_a.__getitem__, f[1])) == text.encode() == b"".join(map(self._bytes_b.__getitem__, f[3]))
+                for f, text in zip(found, joined, strict=True)]
+        alone = [[part] for parts, kept in zip(texts, same, strict=True) if not kept and len(parts) > 1 for part in parts]
+        aligned = self._align(alone) if alone else {}
+        if not any(same):
+            return aligned
+        texts, ids_a, spans_a, ids_b, spans_b = zip(*compress(found, same), strict=True)
+        parts = [*chain.from_iterable(texts)]
         raw = "".join(parts).encode()
         characters = np.append(np.flatnonzero(np.frombuffer(raw, np.int8) >= -64), len(raw))  # where each starts
         before = np.cumsum([0, *map(len, parts)])
-        ends = characters[before]
-        tokens = (placed(ids_a, chain.from_iterable(x.offsets for x in a), before[:-1], characters, self._sizes_a),
-                  placed(ids_b, ((p.begin, p.end) for x in b for p in x), ends[:-1], np.arange(len(raw) + 1), self._sizes_b))
-        cuts, links = linked(*tokens)
-        common, groups = grouped(*tokens, ends[1:])
+        ends, starts = characters[before], before[np.cumsum([0, *map(len, texts[:-1])])]
+        a = placed(ids_a, chain.from_iterable(spans_a), starts, characters, self._sizes_a)
+        b = placed(ids_b, chain.from_iterable(spans_b), characters[starts], np.arange(len(raw) + 1), self._sizes_b)
+        cuts, links = linked(a, b)
+        common, groups = grouped(a, b, ends[1:], self._written)
         pairs, at = links.astype("<u4").tobytes(), np.searchsorted(cuts, ends, side="right").tolist()
-        n_groups = np.diff(np.searchsorted(common, ends, side="right")).tolist()
-        return {part: (len(x), len(y), n, end - start, text, pairs[8 * start:8 * end]) for part, x, y, n, (start, end), text in zip(
-            parts, ids_a, ids_b, n_groups, pairwise(at), groups, strict=True)}
+        counts = (np.diff(np.searchsorted(x, ends, side="right")).tolist() for x in (a.ends, b.ends, common))
+        return aligned | {part: (*n, end - start, text, pairs[8 * start:8 * end]) for part, n, (start, end), text in zip(
+            parts, zip(*counts, strict=True), pairwise(at), groups, strict=True)}
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, str, bytes]]:
         """The same for whole texts, each read with a space before it."""
         split = [([f" {text}"] if self._whole else PARTS.findall(f" {text}")) if text else [] for text in texts]
-        own = {part for parts in split for part in parts}
-        new = sorted(own - self._known.keys())
+        own = {*chain.from_iterable(split)}
+        new = [*(own - self._known.keys())]
         if len(self._known) + len(new) > REMEMBERED:  # common parts are in these texts too
             self._known = {part: self._known[part] for part in own & self._known.keys()}
         for at in range(0, len(new), NEW):
-            self._known |= dict.fromkeys(new[at:at + NEW]) | self._align(new[at:at + NEW])
+            words, others = [], []
+            for part in new[at:at + NEW]:
+                (words if WORD.fullmatch(part) else others).append(part)
+            together = [words[i:i + WORDS] for i in range(0, len(words), WORDS)]
+            self._known |= dict.fromkeys(new[at:at + NEW]) | self._align([*together, *([part] for part in others)])
         for parts in split:
             found = [self._known[part] for part in parts]
             if not found or None in found:
