@@ -144,6 +144,13 @@ def bucket_sums(long: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
     )
 
 
+def add_sums(sums: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add up ``bucket_sums`` of several groups per ``(keys, feature)``."""
+    fixed = {"lo", "hi", "width"}
+    return sums.groupBy(*keys, "feature").agg(*(
+        (F.max(c) if c in fixed else F.sum(c)).alias(c) for c, kind in sums.dtypes if kind in ("bigint", "double")))
+
+
 def finish_summary(sums: DataFrame, keys: Sequence[str] = (), bins: int = BINS) -> DataFrame:
     """Turn bucket sums into a summary: rows without a value go to the bucket
     (or out-of-range side) of their group's mean, which is where filling them

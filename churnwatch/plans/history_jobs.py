@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from churnwatch.functions.columns import strip_ws
 from churnwatch.operators import tracking
+from churnwatch.operators.summaries import batch_summaries, compare_with_months_before, summarize_batches
 from churnwatch.plans.report_jobs import LATEST_RUN_METRICS_SQL
+from churnwatch.session import new_workspace
 from churnwatch.sources.tables import read_table
 
 FEATURE_IMPORTANCE_HISTORY_SQL = """
@@ -114,3 +116,14 @@ def model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_id", F.col("value").alias("accuracy"))
     in_force = latest_at(exports, models, "landed_at").join(accuracy, "run_id", "left")
     return exports.join(in_force, "landed_at", "left").select("source_file", "line_no", "landed_at", "run_id", "stored_at", "accuracy")
+
+
+def drift_against_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the values of each batch lie among those of the twelve months before it.
+
+    Works from one stored summary per batch. This job builds all of them; a
+    deployment keeps the folder and adds each new batch with ``summarize_batches``.
+    """
+    folder = new_workspace(spark, "batch-summaries")
+    summarize_batches(read_table(spark, data_dir, "subscriber_exports"), folder)
+    return compare_with_months_before(batch_summaries(spark, folder))

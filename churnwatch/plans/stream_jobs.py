@@ -69,6 +69,17 @@ def streaming_retrain_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.retrain_trigger(spark, _files(data_dir, "tracking_metrics"), new_workspace(spark, "stream-log"))
 
 
+def streaming_rolling_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the three months up to each batch; rows that land too late are only counted."""
+    return jobs.rolling_drift(spark, _exports(data_dir), new_workspace(spark, "stream-rolling"),
+                              read_table(spark, data_dir, "training_records"))
+
+
+def drift_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift runs from which on a feature drifts more than before."""
+    return jobs.drift_change_points(spark, _files(data_dir, "tracking_metrics"), new_workspace(spark, "stream-changes"))
+
+
 _CANON = ", ".join(CHURN.canonical)
 _FIRST = """
 f AS (SELECT source_file, min(landed_at) AS first_at FROM subscriber_exports GROUP BY source_file),

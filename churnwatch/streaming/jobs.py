@@ -18,19 +18,25 @@ split into micro-batches or where it is stopped and restarted.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from math import inf, isfinite
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from churnwatch.functions.columns import month_start
 from churnwatch.operators import drift, quality, runlog
 from churnwatch.operators.cleaning import MissingColumnsError
 from churnwatch.operators.drift import DriftModel, numeric_long
+from churnwatch.operators.level_test import level_changes
 from churnwatch.operators.model import ChurnModel
 from churnwatch.operators.tables import batches_not_in, canonical_rows
-from churnwatch.operators.tracking import DRIFT_EXPERIMENT, decision
+from churnwatch.operators.tracking import DRIFT_EXPERIMENT, DRIFT_METRICS, decision
 from churnwatch.sources.tables import TRACKING_METRICS_SCHEMA
 from churnwatch.sources.versioned import exists
 from churnwatch.spec import CHURN
@@ -201,6 +207,11 @@ def monitor_backlog(spark: SparkSession, landing_dir: str, root: str, training:
 
 # -- running drift report ---------------------------------------------------------------
 
+def _baseline_folder(model: DriftModel, root: str) -> str:
+    fitted = sorted(map(str, model.params.collect()))
+    return f"{root}/baseline-{hashlib.md5(repr(fitted).encode()).hexdigest()}"
+
+
 def drift_monitor(spark: SparkSession, landing_dir: str, root: str, training: DataFrame,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Drift report per batch over every landed row (late and repeated
@@ -216,8 +227,7 @@ def drift_monitor(spark: SparkSession, landing_dir: str, root: str, training: Da
     its own report and progress: after the training table has changed, the next
     call starts a new report from all landed files."""
     model = DriftModel.fit(training)
-    fitted = sorted(map(str, model.params.collect()))
-    root = f"{root}/baseline-{hashlib.md5(repr(fitted).encode()).hexdigest()}"
+    root = _baseline_folder(model, root)
     report_path = f"{root}/report"
     sums = drift.bucket_sums(numeric_long(export_stream(spark, landing_dir, root, max_files_per_trigger),
                                           keys=["batch_id"]),
@@ -236,6 +246,40 @@ def drift_monitor(spark: SparkSession, landing_dir: str, root: str, training: Da
         "batch_id", "feature", "psi", "n_production", "n_out_of_range", "status", "drift_detected")
 
 
+def rolling_drift(spark: SparkSession, landing_dir: str, root: str, training: DataFrame,
+                  max_files_per_trigger: int | None = None, months: int = 3, late_after_days: int = 30) -> DataFrame:
+    """Drift of each batch together with the ``months - 1`` calendar months before it,
+    kept current as files land.
+
+    A row is late if it lands more than ``late_after_days`` days after its month has
+    ended. Late rows are counted in ``n_late`` and never change a score, so a
+    score is final once that time has passed. Rows without a ``batch_id`` are left out.
+
+    The streaming state holds bucket sums per batch, lateness and feature. Windows
+    are added up from these, so a row is read once though it counts in several. As
+    in ``drift_monitor``, each baseline has its own state."""
+    model = DriftModel.fit(training)
+    root = _baseline_folder(model, root)
+    month_end = F.add_months(month_start("batch_id"), 1).cast("timestamp")
+    late = F.col("landed_at") > month_end + F.make_dt_interval(F.lit(late_after_days))
+    landed = export_stream(spark, landing_dir, root, max_files_per_trigger).where("batch_id is not null") \
+        .withColumn("late", F.coalesce(late, F.lit(False)))
+    keys, path = ["batch_id", "late"], f"{root}/sums"
+    sums = drift.bucket_sums(numeric_long(landed, keys=keys), model.edges, keys, model.bins)
+    run_to_end(sums, f"{root}/checkpoints/rolling", lambda b, e: _upsert(b, keys, path), output_mode="update")
+
+    stored = spark.read.schema(sums.schema).parquet(path)
+    batches = stored.select("batch_id").distinct()
+    following = F.transform(F.sequence(F.lit(0), F.lit(months - 1)),
+                            lambda i: F.date_format(F.add_months(month_start("batch_id"), i), "yyyy-MM"))
+    windows = drift.add_sums(stored.withColumn("batch_id", F.explode(following)), keys)
+    counted = drift.finish_summary(windows.where("not late"), ["batch_id"], model.bins)
+    frame = drift.expand_features(batches, ["batch_id"], model.features).join(counted, ["batch_id", "feature"], "left")
+    n_late = windows.where("late").select("batch_id", "feature", F.col("n_rows").alias("n_late"))
+    return model.score_summary(frame, ["batch_id"]).join(n_late, ["batch_id", "feature"], "left").select(
+        "batch_id", "feature", "psi", "n_production", F.coalesce("n_late", F.lit(0)).alias("n_late"), "status")
+
+
 # -- intake, statistics, scoring, decisions ----------------------------------------------
 
 def intake_quarantine(spark: SparkSession, landing_dir: str, root: str,
@@ -301,3 +345,47 @@ def retrain_trigger(spark: SparkSession, log_dir: str, root: str,
     out = spark.read.schema(T.StructType([T.StructField("drift_detected", T.DoubleType()),
                                           T.StructField("run_id", T.StringType())])).parquet(path)
     return out.select("run_id", "drift_detected", decision(F.col("drift_detected")).alias("decision"))
+
+
+def drift_change_points(spark: SparkSession, log_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the run log and report from which drift run on a feature drifts more than before.
+
+    Each drift score has a series of its own: the current value of every run, in the
+    order in which runs started (see ``level_changes``). Returns ``metric``, the
+    ``run_id`` and ``started_at`` of the run that showed the change,
+    ``level_before`` and ``changed_since``. Missing, NaN and infinite scores are left
+    out, and so are log rows without a run or time.
+
+    A score may be logged again, and a run's first row may come last. The state
+    therefore holds one short entry per run, and each micro-batch tests the series
+    anew and replaces its changes, so that neither the cut into micro-batches nor a
+    restart alters the result."""
+    scores = [m for m in DRIFT_METRICS if m.startswith("psi_")]
+    rows = metric_log_stream(spark, log_dir, max_files_per_trigger).where(
+        (F.col("experiment_name") == DRIFT_EXPERIMENT) & F.col("run_id").isNotNull() & F.col("logged_at").isNotNull())
+    series = rows.select(F.explode(F.array(*map(F.lit, scores))).alias("series"), "run_id",
+                         F.unix_micros("logged_at").alias("at"), "metric", "value")
+
+    def test(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        runs = json.loads(state.get[0]) if state.exists else {}
+        for part in parts:
+            for run, at, metric, value in part[["run_id", "at", "metric", "value"]].itertuples(index=False):
+                started, *current = runs.get(run, (at, None, None))
+                if metric == key[0]:  # the latest value counts, then the larger one, and NaN is the largest
+                    new = [int(at), None if pd.isna(value) else float(value)]
+                    current = max(current, new, key=lambda c: (c[0] or 0, inf if c[1] is None else c[1]))
+                runs[run] = [min(started, int(at)), *current]
+        state.update((json.dumps(runs),))
+        places = sorted((started, run, value) for run, (started, _, value) in runs.items() if value is not None and isfinite(value))
+        found = [(key[0], c.at[1], c.at[0], c.level_before, c.since[0]) for c in level_changes(((s, r), v) for s, r, v in places)]
+        # a row without a run replaces changes that no longer hold
+        yield pd.DataFrame([*found, (key[0], None, None, None, None)], columns=["metric", "run_id", "started", "level_before", "since"]
+                           ).astype({"started": "Int64", "since": "Int64", "level_before": "float64"})
+
+    schema = "metric string, run_id string, started long, level_before double, since long"
+    changes = series.groupBy("series").applyInPandasWithState(test, schema, "runs string", "update", GroupStateTimeout.NoTimeout)
+    path = f"{root}/changes"
+    run_to_end(changes, f"{root}/checkpoints/changes", lambda b, e: _upsert(b, ["metric"], path), output_mode="update")
+    return spark.read.schema(schema).parquet(path).where("run_id is not null").select(
+        "metric", "run_id", F.timestamp_micros("started").alias("started_at"), "level_before",
+        F.timestamp_micros("since").alias("changed_since"))
