@@ -25,7 +25,7 @@ from churnwatch.llm.tokens import byte_signs, tokenizer_file
 SPACE, LATIN = "▁", "A-Za-zÀ-ÖØ-öø-ɏ"
 
 #: Texts and different parts aligned at a time, parts remembered, and links whose pairs are counted together.
-BLOCK, NEW, REMEMBERED, LINKS = 256, 10_000, 200_000, 1_000_000
+BLOCK, NEW, REMEMBERED, LINKS = 64, 2_500, 100_000, 1_000_000
 
 #: Parts that may follow each other in one text without changing each other's tokens, and how many do.
 WORD, WORDS = re.compile(f" [{LATIN}]+"), 100
