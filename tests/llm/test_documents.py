@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -166,7 +167,7 @@ def test_pipeline_stages_keep_columns_on_odd_rows(spark, tmp_path):
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     # insults in invented text, so that odd ids count as toxic
     texts = odd_texts() | {i: " ".join([*words(i, 40), *["you idiot"] * (i % 2)]) for i in range(100, 200)}
-    docs = documents(spark, texts)
+    docs = documents(spark, texts).withColumns({name: F.lit(name) for name in ("_text", "_times", "_copy", "times", "row")})
     for at, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
         before, docs = docs, corpus_pipeline.saved(stage(spark, docs, str(tmp_path)), "stage")
         assert docs.columns == before.columns
