@@ -46,18 +46,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Texts that lose nothing stay as written. Documents of which nothing is left are dropped.
     """
-    cut = without_repeated_passages(docs).where("n_removed > 0").groupBy("id").agg(F.first("text").alias("_text"))
-    joined = docs.join(cut, docs["doc_id"] == cut["id"], "left").where("_text is null or _text <> ''")
-    new = {"text": F.coalesce("_text", docs["text"]),
-           "n_chars": F.when(F.col("_text").isNull(), docs["n_chars"]).otherwise(F.length("_text"))}
-    return joined.select(*(new[c].cast(t).alias(c) if c in new else docs[c] for c, t in docs.dtypes))
+    cut = without_repeated_passages(docs).where("n_removed > 0").groupBy("id").agg(F.first("text").alias("text"))
+    left = cut["text"]
+    new = {"text": F.coalesce(left, docs["text"]), "n_chars": F.when(left.isNull(), docs["n_chars"]).otherwise(F.length(left))}
+    return docs.join(cut, docs["doc_id"] == cut["id"], "left").where(left.isNull() | (left != "")).select(
+        *(new[c].cast(t).alias(c) if c in new else docs[c] for c, t in docs.dtypes))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    times = mixed(docs).groupBy("id").agg(F.max("times").alias("_times")).withColumnRenamed("id", "_id")
-    return docs.join(times, docs["doc_id"].eqNullSafe(times["_id"])).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select(*(docs[c] for c in docs.columns))
+    times = mixed(docs).groupBy("id").agg(F.max("times").alias("times"))
+    return docs.join(times, docs["doc_id"].eqNullSafe(times["id"])).select(
+        F.struct(*(docs[c] for c in docs.columns)).alias("row"),
+        F.explode(F.array_repeat(F.lit(1), times["times"])).alias("copy")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
