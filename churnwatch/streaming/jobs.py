@@ -140,7 +140,8 @@ class LandingStore:
             )
         else:
             in_batch = in_batch.select("source_file", F.col("batch_first").alias("keep_at"))
-        return batch.join(in_batch, "source_file").filter(F.col("landed_at") == F.col("keep_at")).drop("keep_at")
+        # One row per file: sent to all tasks, so that the landed rows stay where they are.
+        return batch.join(F.broadcast(in_batch), "source_file").filter(F.col("landed_at") == F.col("keep_at")).drop("keep_at")
 
     def write(self, kept: DataFrame, epoch: int) -> None:
         """Store the kept rows, then record their landings. The ledger entry is
@@ -159,7 +160,7 @@ class LandingStore:
             return self.spark.createDataFrame([], CHURN.export_schema())
         rows = self.spark.read.schema(CHURN.export_schema()).parquet(self.rows_path)
         firsts = self.first_landed().withColumnRenamed("first_at", "landed_at")
-        return rows.join(firsts, ["source_file", "landed_at"], "left_semi") \
+        return rows.join(F.broadcast(firsts), ["source_file", "landed_at"], "left_semi") \
             .select(*[f.name for f in CHURN.export_schema().fields])
 
 
@@ -173,7 +174,8 @@ def dedup_landing(spark: SparkSession, landing_dir: str, root: str,
         store.write(store.keep_first(batch), epoch)
 
     run_to_end(export_stream(spark, landing_dir, root, max_files_per_trigger), f"{root}/checkpoints/dedup", process)
-    return store.first_landings().dropDuplicates()
+    # Few lines are repeated. Bringing copies together first keeps tasks from searching their own part for them in vain.
+    return store.first_landings().repartition("source_file", "line_no").dropDuplicates()
 
 
 def monitor_backlog(spark: SparkSession, landing_dir: str, root: str, training: DataFrame,
