@@ -143,25 +143,34 @@ class LandingStore:
         # One row per file: sent to all tasks, so that the landed rows stay where they are.
         return batch.join(F.broadcast(in_batch), "source_file").filter(F.col("landed_at") == F.col("keep_at")).drop("keep_at")
 
-    def write(self, kept: DataFrame, epoch: int) -> None:
-        """Store the kept rows, then record their landings. The ledger entry is
-        read back from the rows just written, so no plan overwrites a path it
-        reads."""
+    def write(self, kept: DataFrame, epoch: int) -> DataFrame:
+        """Store the kept rows, record their landings and return the stored rows.
+        The ledger entry is read back from the rows just written, so no plan
+        overwrites a path it reads."""
         _write_epoch(kept, epoch, self.rows_path)
         part = f"{self.rows_path}/epoch={epoch}"
-        if exists(self.spark, part):
-            landed = self.spark.read.schema(CHURN.export_schema()).parquet(part) \
-                .select("source_file", "landed_at", "batch_id").distinct()
-            _write_epoch(landed, epoch, self.ledger_path)
+        if not exists(self.spark, part):
+            return self.spark.createDataFrame([], CHURN.export_schema())
+        stored = self.spark.read.schema(CHURN.export_schema()).parquet(part)
+        _write_epoch(stored.select("source_file", "landed_at", "batch_id").distinct(), epoch, self.ledger_path)
+        return stored
+
+    def _of_first_landings(self, rows: DataFrame) -> DataFrame:
+        firsts = self.first_landed().withColumnRenamed("first_at", "landed_at")
+        return rows.join(F.broadcast(firsts), ["source_file", "landed_at"], "left_semi")
 
     def first_landings(self) -> DataFrame:
         """Rows of each file's earliest landing (repeated lines kept)."""
         if self.ledger() is None:
             return self.spark.createDataFrame([], CHURN.export_schema())
         rows = self.spark.read.schema(CHURN.export_schema()).parquet(self.rows_path)
-        firsts = self.first_landed().withColumnRenamed("first_at", "landed_at")
-        return rows.join(F.broadcast(firsts), ["source_file", "landed_at"], "left_semi") \
-            .select(*[f.name for f in CHURN.export_schema().fields])
+        return self._of_first_landings(rows).select(*[f.name for f in CHURN.export_schema().fields])
+
+    def batches(self) -> DataFrame:
+        """``batch_id`` of the first landings, taken from the ledger."""
+        if self.ledger() is None:
+            return self.spark.createDataFrame([], "batch_id string")
+        return self._of_first_landings(self.ledger()).select("batch_id")
 
 
 def dedup_landing(spark: SparkSession, landing_dir: str, root: str,
@@ -190,8 +199,7 @@ def monitor_backlog(spark: SparkSession, landing_dir: str, root: str, training:
     log_path = f"{root}/metrics"
 
     def process(batch: DataFrame, epoch: int) -> None:
-        kept = store.keep_first(batch).persist()
-        store.write(kept, epoch)
+        kept = store.write(store.keep_first(batch), epoch)
         keys = ["source_file", "landed_at", "batch_id"]
         scores = model.scores(numeric_long(kept, keys=keys), keys=keys)
         long = drift.metric_rows(scores, keys)
@@ -199,11 +207,10 @@ def monitor_backlog(spark: SparkSession, landing_dir: str, root: str, training:
         # later one, its metrics replace the later landing's run.
         run_id = F.md5(F.col("source_file"))
         runlog.append(runlog.metric_frame(long, DRIFT_FILE_EXPERIMENT, run_id, F.col("batch_id")), log_path)
-        kept.unpersist()
 
     run_to_end(export_stream(spark, landing_dir, root, max_files_per_trigger), f"{root}/checkpoints/monitor", process)
     arrived = canonical_rows(store.first_landings())
-    old = batches_not_in(canonical_rows(initial_backlog), arrived)
+    old = batches_not_in(canonical_rows(initial_backlog), store.batches())
     return arrived.unionByName(old)
 
 

@@ -1,7 +1,11 @@
 """Jobs over large tables move whole rows at most as often as they have to."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from churnwatch.operators.tables import first_landings
+from churnwatch.plans.table_jobs import load_csv_exports
+from churnwatch.sources.csv import write_single_csv
 from churnwatch.streaming import jobs
 from tests.small_tables import write_tables
 
@@ -24,3 +28,11 @@ def test_clean_landing_moves_rows_once(spark, tables):
     got = jobs.dedup_landing(spark, f"{tables}/subscriber_exports.parquet", f"{tables}/state")
     assert "SortMergeJoin" not in plan(got)
     assert got.count() == 5
+
+
+def test_backlog_monitor_moves_no_rows(spark, tables):
+    training, backlog = (spark.read.parquet(f"{tables}/{name}_records.parquet") for name in ("training", "backlog"))
+    old = training.withColumn("batch_id", F.when(F.col("tenure") == 1, "2019-12").otherwise("2020-02"))
+    got = jobs.monitor_backlog(spark, f"{tables}/subscriber_exports.parquet", f"{tables}/state", training, backlog.union(old))
+    assert "SortMergeJoin" not in plan(got)
+    assert sorted(r["batch_id"] for r in got.collect()) == ["2019-12"] + ["2020-01"] * 3 + ["2020-02"] * 2
