@@ -36,3 +36,9 @@ def test_backlog_monitor_moves_no_rows(spark, tables):
     got = jobs.monitor_backlog(spark, f"{tables}/subscriber_exports.parquet", f"{tables}/state", training, backlog.union(old))
     assert "SortMergeJoin" not in plan(got)
     assert sorted(r["batch_id"] for r in got.collect()) == ["2019-12"] + ["2020-01"] * 3 + ["2020-02"] * 2
+
+
+def test_lines_of_first_landings_are_moved_once(spark, tables):
+    got = first_landings(spark.read.parquet(f"{tables}/subscriber_exports.parquet"))
+    assert "SortMergeJoin" not in plan(got)
+    assert got.count() == 5
