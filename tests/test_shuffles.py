@@ -42,3 +42,12 @@ def test_lines_of_first_landings_are_moved_once(spark, tables):
     got = first_landings(spark.read.parquet(f"{tables}/subscriber_exports.parquet"))
     assert "SortMergeJoin" not in plan(got)
     assert got.count() == 5
+
+
+def test_writing_to_few_partitions_does_not_sort(spark, tables, tmp_path):
+    spark.sql(f"CREATE TABLE lanes (x LONG, lane LONG) USING parquet PARTITIONED BY (lane) LOCATION '{tmp_path}/lanes'")
+    try:
+        steps = spark.sql("EXPLAIN INSERT INTO lanes SELECT id, id % 2 FROM range(9)").first()[0]
+    finally:
+        spark.sql("DROP TABLE lanes")
+    assert "WriteFiles" in steps and "Sort" not in steps
