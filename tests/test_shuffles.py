@@ -51,3 +51,12 @@ def test_writing_to_few_partitions_does_not_sort(spark, tables, tmp_path):
     finally:
         spark.sql("DROP TABLE lanes")
     assert "WriteFiles" in steps and "Sort" not in steps
+
+
+def test_loading_csv_files_moves_no_records(spark, tables):
+    name = write_single_csv(spark.read.parquet(f"{tables}/subscriber_exports.parquet").drop("line_no"), f"{tables}/csv")
+    files = spark.range(1).select(F.lit(f"file:{tables}/csv/{name}").alias("path"), F.lit("2020-01").alias("batch_id"),
+                                  F.lit("f").alias("source_file"), F.current_timestamp().alias("landed_at"))
+    got = load_csv_exports(spark, files)
+    assert "SortMergeJoin" not in plan(got)
+    assert got.count() == 5
