@@ -158,8 +158,8 @@ class ChurnModel:
         return cls(reader.load(f"{path}/model"), spec, stored_signature=T.StructType.fromJson(schemas["input"]))
 
 
-def _fit_preprocessing(raw: DataFrame, spec: RecordSpec,
-                       include_label: bool = False) -> tuple[PipelineModel, DataFrame]:
+def fit_and_prepare(raw: DataFrame, spec: RecordSpec,
+                    include_label: bool = False) -> tuple[PipelineModel, DataFrame]:
     """Fit the preprocessing stages; also return the prepared rows (whole-table
     means filled, zero-tenure rows dropped, only the columns later stages
     read), persisted, for the caller to reuse and unpersist. The raw table is
@@ -199,7 +199,7 @@ def _fit_preprocessing(raw: DataFrame, spec: RecordSpec,
 
 def fit_preprocessing(raw: DataFrame, spec: RecordSpec = CHURN) -> PipelineModel:
     """Fit the preprocessing stages on a raw training table."""
-    model, prepared = _fit_preprocessing(raw, spec)
+    model, prepared = fit_and_prepare(raw, spec)
     prepared.unpersist()
     return model
 
@@ -224,7 +224,7 @@ def fit_churn_model(raw: DataFrame, spec: RecordSpec = CHURN, max_iter: int = DE
     The classifier sees prepared rows (non-zero tenure) with a yes/no label;
     they come from the cache filled while fitting the preprocessing.
     """
-    prep, prepared = _fit_preprocessing(raw, spec, include_label)
+    prep, prepared = fit_and_prepare(raw, spec, include_label)
     try:
         after_fill = PipelineModel(stages=prep.stages[2:])
         train = labelled(after_fill.transform(prepared), spec).persist(StorageLevel.MEMORY_AND_DISK)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 
 from churnwatch.functions.columns import binary_label
 from churnwatch.operators.evaluation import weighted_metrics_by
-from churnwatch.operators.model import ChurnModel, fit_preprocessing, labelled, logistic_regression
+from churnwatch.operators.model import ChurnModel, fit_and_prepare, labelled, logistic_regression
 from churnwatch.sources.versioned import VersionedTable
 from churnwatch.spec import CHURN, RecordSpec
 
@@ -32,13 +33,13 @@ def cross_validated(raw: DataFrame, candidates: Sequence[tuple[int, float]], fol
     the other folds. A fold's rows are encoded once for all candidates and judged in
     one pass. Folds without a labelled row don't count.
     """
-    dealt = fold_of(raw, folds)
+    dealt = fold_of(raw, folds).persist(StorageLevel.MEMORY_AND_DISK)
     found: dict[tuple[int, float], list[float]] = {c: [] for c in candidates}
     for fold in range(folds):
         others = dealt.where(F.col("fold") != fold).drop("fold")
-        encoder = fit_preprocessing(others, spec)
-        train, judged = (labelled(encoder.transform(rows.where("tenure <> 0")), spec).persist(StorageLevel.MEMORY_AND_DISK)
-                         for rows in (others, dealt.where(F.col("fold") == fold).drop("fold")))
+        encoder, prepared = fit_and_prepare(others, spec)
+        train = labelled(PipelineModel(encoder.stages[2:]).transform(prepared), spec).persist(StorageLevel.MEMORY_AND_DISK)
+        judged = labelled(encoder.transform(dealt.where((F.col("fold") == fold) & (F.col("tenure") != 0)).drop("fold")), spec)
         right, scored = [], judged
         for i, (iterations, penalty) in enumerate(candidates):
             classifier = logistic_regression(iterations, penalty).fit(train)
@@ -50,7 +51,8 @@ def cross_validated(raw: DataFrame, candidates: Sequence[tuple[int, float]], fol
             if accuracy is not None:
                 found[candidate].append(accuracy)
         train.unpersist()
-        judged.unpersist()
+        prepared.unpersist()
+    dealt.unpersist()
     return {c: sum(values) / len(values) for c, values in found.items() if values}
 
 

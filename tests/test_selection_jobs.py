@@ -17,6 +17,19 @@ def test_equal_rows_share_a_fold(spark, data_dir):
     assert len(sizes) == 3 and max(sizes) < 1.2 * min(sizes)
 
 
+def test_cross_validation_reads_the_training_rows_once(spark, small_dir):
+    training = read_table(spark, small_dir, "training_records")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    selection.cross_validated(training.mapInArrow(counted, training.schema), [(2, 0.0)])
+    assert read.value == training.count()
+
+
 def test_best_candidate_breaks_ties_by_iterations_then_penalty():
     assert selection.best_candidate({(2, 0.0): 0.7, (20, 0.0): 0.8, (20, 0.1): 0.8}) == (20, 0.1)
     assert selection.best_candidate({(20, 0.1): 0.8, (2, 0.0): 0.8}) == (2, 0.0)
