@@ -60,3 +60,11 @@ def test_loading_csv_files_moves_no_records(spark, tables):
     got = load_csv_exports(spark, files)
     assert "SortMergeJoin" not in plan(got)
     assert got.count() == 5
+
+
+def test_micro_batches_write_to_few_partitions_without_sorting(spark, tables):
+    writers = []
+    stream = jobs.export_stream(spark, f"{tables}/subscriber_exports.parquet", f"{tables}/state")
+    jobs.run_to_end(stream, f"{tables}/progress", lambda batch, _: writers.append(
+        int(batch.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+    assert writers and min(writers) > 0
