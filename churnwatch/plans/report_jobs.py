@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnwatch.operators import quality, tracking
 from churnwatch.operators.drift import numeric_long
 from churnwatch.plans.drift_sql import WS
-from churnwatch.session import new_workspace
+from churnwatch.session import new_workspace, partitioned_writer
 from churnwatch.sources.tables import read_table
 from churnwatch.spec import CHURN
 
@@ -244,7 +244,7 @@ def split_intake(exports: DataFrame, path: str) -> None:
     clean lane reads back with the declared record schema."""
     tagged = exports.withColumn("reason", quality.intake_reason()).withColumn(
         "lane", F.when(F.col("reason") == "ok", F.lit("clean")).otherwise(F.lit("quarantine")))
-    tagged.write.mode("errorifexists").partitionBy("lane", "batch_id").parquet(path)
+    partitioned_writer(tagged, "lane", "batch_id").mode("errorifexists").parquet(path)
 
 
 def batch_intake_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ from churnwatch.operators.level_test import level_changes
 from churnwatch.operators.model import ChurnModel
 from churnwatch.operators.tables import batches_not_in, canonical_rows
 from churnwatch.operators.tracking import DRIFT_EXPERIMENT, DRIFT_METRICS, decision
+from churnwatch.session import partitioned_writer
 from churnwatch.sources.tables import TRACKING_METRICS_SCHEMA
 from churnwatch.sources.versioned import exists
 from churnwatch.spec import CHURN
@@ -83,13 +84,11 @@ def metric_log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger:
 
 
 def _write_epoch(df: DataFrame, epoch: int, path: str) -> None:
-    (df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
+    _upsert(df.withColumn("epoch", F.lit(epoch).cast("long")), ["epoch"], path)
 
 
 def _upsert(df: DataFrame, keys: list[str], path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(path))
+    partitioned_writer(df, *keys).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None] | None = None,

@@ -68,3 +68,21 @@ def test_micro_batches_write_to_few_partitions_without_sorting(spark, tables):
     jobs.run_to_end(stream, f"{tables}/progress", lambda batch, _: writers.append(
         int(batch.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
     assert writers and min(writers) > 0
+
+
+def test_micro_batches_are_written_without_sorting_in_a_session_without_job_settings(spark, tables, monkeypatch):
+    files, write, writers = "spark.sql.maxConcurrentOutputFileWriters", jobs._upsert, []
+
+    def watched(df, keys, path):
+        write(df, keys, path)
+        writers.append(int(df.sparkSession.conf.get(files)))
+
+    monkeypatch.setattr(jobs, "_upsert", watched)
+    before = spark.conf.get(files)
+    spark.conf.unset(files)
+    try:
+        got = jobs.intake_quarantine(spark, f"{tables}/subscriber_exports.parquet", f"{tables}/state")
+        assert got.agg(F.sum("n")).first()[0] == 5
+    finally:
+        spark.conf.set(files, before)
+    assert writers and min(writers) > 0
