@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -17,20 +15,51 @@ BLOCK, QUERIES, PAGE = 8192, 4096, 256
 #: Children of an inner node.
 FANOUT = 16
 
+#: Score and id of a match that is still missing.
+NO_SCORE, NO_ID = -np.iinfo(np.int64).max, np.iinfo(np.int64).max
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From each point to each centre."""
+    squares = (points ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1) - 2 * points @ centres.T
+    return np.sqrt(np.maximum(squares, 0.0))
+
 
 @dataclass
 class Node:
     centre: np.ndarray
     radius: float
-    to_parent: float
     rows: np.ndarray
-    distances: np.ndarray
     children: list[Node] = field(default_factory=list)
 
-    @cached_property
-    def below(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Centres, radii and distances to this centre of the children."""
-        return tuple(np.array([getattr(c, name) for c in self.children]) for name in ("centre", "radius", "to_parent"))
+
+class Matches:
+    """The ``k`` best scores and ids found so far for each query, best first; equal scores go to the smaller id."""
+
+    def __init__(self, own_ids: np.ndarray, k: int):
+        self.own_ids = own_ids
+        self.scores, self.ids = np.full((len(own_ids), k), NO_SCORE), np.full((len(own_ids), k), NO_ID)
+
+    def add(self, asking: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in the ``scores`` of the queries ``asking`` (rows) with the vectors ``ids`` (columns)."""
+        k = self.scores.shape[1]
+        last = self.scores[asking, -1:]
+        better = (scores > last) | ((scores == last) & (ids < self.ids[asking, -1:]))
+        better &= ids != self.own_ids[asking, None]
+        some = better.any(axis=1)
+        asking, scores, better = asking[some], scores[some], better[some]
+        if not len(asking):
+            return
+        if len(ids) > k:
+            better &= scores >= np.partition(np.where(better, scores, NO_SCORE), -k, axis=1)[:, -k, None]
+        query, column = np.nonzero(better)
+        query = np.concatenate((np.repeat(np.arange(len(asking)), k), query))
+        score = np.concatenate((self.scores[asking].ravel(), scores[better].astype(np.int64)))
+        found = np.concatenate((self.ids[asking].ravel(), ids[column]))
+        order = np.lexsort((found, -score, query))
+        query = query[order]
+        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        self.scores[asking], self.ids[asking] = score[best].reshape(-1, k), found[best].reshape(-1, k)
 
 
 class MetricTree:
@@ -38,73 +67,80 @@ class MetricTree:
 
     One more coordinate gives all vectors the same length, so that the largest
     inner product is the smallest distance to a query. Every node stores its
-    covering radius and the distance to its parent's centre; pages store the
-    distance of each vector to the page's centre.
+    covering radius. Many queries go down the tree together, so that each page is
+    compared with all queries that need it at once.
     """
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray):
-        self.vectors, self.ids = vectors.astype(np.int64), ids
+        order = np.argsort(ids, kind="stable")
+        self.vectors, self.ids = vectors[order].astype(np.int64), ids[order]
         squares = (self.vectors ** 2).sum(axis=1)
         self.longest = int(squares.max())
-        self.points = np.column_stack((vectors.astype(np.float64), np.sqrt(self.longest - squares)))
-        self.root = self._node(np.arange(len(ids)), self.points[0], 0.0)
+        self.points = np.column_stack((self.vectors.astype(np.float64), np.sqrt(self.longest - squares)))
+        self.root = self._node(np.arange(len(ids)), self.points[0])
 
-    def _node(self, rows: np.ndarray, centre: np.ndarray, to_parent: float) -> Node:
-        distances = np.linalg.norm(self.points[rows] - centre, axis=1)
-        node = Node(centre, float(distances.max()), to_parent, rows, distances)
+    def _node(self, rows: np.ndarray, centre: np.ndarray) -> Node:
+        node = Node(centre, float(np.linalg.norm(self.points[rows] - centre, axis=1).max()), rows)
         if len(rows) > PAGE and node.radius > 0:
             centres = self.points[rows[np.linspace(0, len(rows) - 1, FANOUT).astype(int)]]
-            nearest = ((centres ** 2).sum(axis=1) - 2 * self.points[rows] @ centres.T).argmin(axis=1)
+            nearest = _distances(self.points[rows], centres).argmin(axis=1)
             groups = np.unique(nearest)
             if len(groups) > 1:
-                node.children = [
-                    self._node(rows[nearest == k], centres[k], float(np.linalg.norm(centres[k] - centre))) for k in groups]
+                node.children = [self._node(rows[nearest == g], centres[g]) for g in groups]
         return node
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, int]]:
-        """The ``k`` largest (score, -id), without ``own_id``."""
-        query = query.astype(np.int64)
-        point, square = np.append(query.astype(np.float64), 0.0), int((query ** 2).sum())
-        most = square + self.longest
-        # a distance of d means a score of (most - d * d) / 2; one more covers rounding
-        reach = lambda scores: np.sqrt(max(0.0, most - 2 * scores[0][0] + 1.0)) if len(scores) == k else np.inf
-        best: list[tuple[int, int]] = []
-        to_root = float(np.linalg.norm(point - self.root.centre))
-        queue, turn = [(0.0, 0, to_root, self.root)], 0
-        while queue:
-            least, _, to_centre, node = heapq.heappop(queue)
-            limit = reach(best)
-            if least > limit:
-                break
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> Matches:
+        """The ``k`` largest scores of each query, without the vectors that have its own id."""
+        queries = queries.astype(np.int64)
+        squares = (queries ** 2).sum(axis=1)
+        points = np.column_stack((queries.astype(np.float64), np.zeros(len(queries))))
+        # doubles hold all sums of products below 2 ** 53 exactly, and are multiplied much faster
+        exact = np.float64 if float(self.longest) * float(squares.max(initial=0)) < 2.0 ** 106 else np.int64
+        vectors, queries = self.vectors.astype(exact), queries.astype(exact)
+        most, matches = squares.astype(np.float64) + self.longest, Matches(own_ids, k)
+
+        def visit(node: Node, asking: np.ndarray, distances: np.ndarray) -> None:
+            # a distance of d means a score of (most - d * d) / 2; a little more covers rounding
+            last = matches.scores[asking, -1]
+            reach = np.sqrt(np.maximum(0.0, most[asking] * (1 + 1e-8) - 2.0 * last + 1.0))
+            asking = asking[distances - node.radius <= reach]
+            if not len(asking):
+                return
             if node.children:
-                centres, radii, to_parent = node.below
-                near = np.flatnonzero(np.abs(to_parent - to_centre) - radii <= limit)
-                distances = np.linalg.norm(centres[near] - point, axis=1)
-                for i, distance in zip(near.tolist(), distances.tolist(), strict=True):
-                    turn += 1
-                    heapq.heappush(queue, (max(0.0, distance - float(radii[i])), turn, distance, node.children[i]))
-                continue
-            rows = node.rows[np.abs(node.distances - to_centre) <= limit]
-            rows = rows[self.ids[rows] != own_id]
-            scores = self.vectors[rows] @ query
-            if len(rows) > k:
-                high = scores >= np.partition(scores, len(rows) - k)[len(rows) - k]
-                rows, scores = rows[high], scores[high]
-            found = zip(scores.tolist(), (-self.ids[rows]).tolist(), strict=True)
-            best = sorted(heapq.nlargest(k, [*best, *found]))
-        return best
+                distances = _distances(points[asking], np.stack([c.centre for c in node.children]))
+                nearest = distances.argmin(axis=1)
+                for first in (True, False):  # what the nearest child holds spares most queries the others
+                    for i, child in enumerate(node.children):
+                        turn = (nearest == i) == first
+                        visit(child, asking[turn], distances[turn, i])
+                return
+            for at in range(0, len(node.rows), PAGE):
+                rows = node.rows[at:at + PAGE]
+                matches.add(asking, queries[asking] @ vectors[rows].T, self.ids[rows])
+
+        visit(self.root, np.arange(len(queries)), _distances(points, self.root.centre[None])[:, 0])
+        return matches
+
+
+def _matrix(vectors: pd.Series, size: int) -> np.ndarray:
+    """The vectors as rows, filled up with zeros."""
+    filled = np.zeros((len(vectors), size), np.int64)
+    if len(vectors):
+        filled[np.arange(size) < vectors.map(len).to_numpy()[:, None]] = np.concatenate(vectors.to_numpy())
+    return filled
 
 
 def _found(group: pd.DataFrame, k: int) -> pd.DataFrame:
     rows, queries = group[~group["asks"]], group[group["asks"]]
-    out = []
-    if len(rows):
+    out = {"query_id": [], "id": [], "score": []}
+    if len(rows) and len(queries):
         size = max(group["vector"].map(len))
-        matrix = lambda part: np.stack([np.pad(v, (0, size - len(v))) for v in part["vector"]])
-        tree = MetricTree(matrix(rows), rows["id"].to_numpy())
-        for own, query in zip(queries["id"].tolist(), matrix(queries) if len(queries) else [], strict=True):
-            out += [(own, -other, score) for score, other in tree.search(query, own, k)]
-    return pd.DataFrame(out, columns=["query_id", "id", "score"]).astype("int64")
+        tree = MetricTree(_matrix(rows["vector"], size), rows["id"].to_numpy())
+        own = queries["id"].to_numpy()
+        matches = tree.search(_matrix(queries["vector"], size), own, k)
+        found = matches.scores > NO_SCORE
+        out = {"query_id": np.repeat(own, found.sum(axis=1)), "id": matches.ids[found], "score": matches.scores[found]}
+    return pd.DataFrame(out).astype("int64")
 
 
 def best_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -117,8 +153,8 @@ def best_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     other rows are all returned. No rows or no queries give no rows.
 
     Rows and queries are dealt by hash into blocks of bounded size. Each pair of
-    blocks is one task, which builds a tree over its rows and searches it best
-    first; the best of all blocks are then ranked.
+    blocks is one task, which builds a tree over its rows and takes all its queries
+    through it together; the best of all blocks are then ranked.
     """
     vectors, queries = (t.where("id is not null and vector is not null").select("id", "vector") for t in (vectors, queries))
     blocks = lambda table, size: max(1, -(-table.count() // size))

@@ -1,6 +1,7 @@
 """Token, page, vector and toxicity operators against plain versions and round trips."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from tokenizers.models import WordLevel
 
 from churnwatch.llm.embedding_duplicates import embedding_duplicates
 from churnwatch.llm.main_text import main_text, with_main_text
-from churnwatch.llm.metric_search import best_matches
+from churnwatch.llm.metric_search import MetricTree, best_matches
 from churnwatch.llm.token_counts import LongestMatch, token_counts
 from churnwatch.llm.token_shards import END_OF_TEXT, _store, permuted, token_shards
 from churnwatch.llm.tokens import token_ids, tokenizer_file
@@ -149,6 +150,20 @@ def test_best_matches_equal_a_full_search(spark):
     assert best_matches(few, few).count() == 6 and best_matches(few.limit(0), few).count() == 0
 
 
+@pytest.mark.parametrize("largest", [90, 2 ** 29])
+def test_tree_takes_many_queries_at_once(largest):
+    rng = np.random.default_rng(3)
+    x, ids = rng.integers(-largest, largest, (6000, 24)), rng.permutation(6000)
+    began = time.process_time()
+    found = MetricTree(x, ids).search(x[:1500], ids[:1500], 3)
+    assert time.process_time() - began < 8  # one at a time, they take several times as long
+    scores = x[:1500] @ x.T
+    scores[np.arange(1500), np.arange(1500)] = -np.iinfo(np.int64).max
+    for row, got_scores, got_ids in zip(scores, found.scores, found.ids, strict=True):
+        best = np.lexsort((ids, -row))[:3]
+        assert got_scores.tolist() == row[best].tolist() and got_ids.tolist() == ids[best].tolist()
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href=x>Menu, menu. menu<li>b</ul></nav><div class="ad">Buy. now, this, long, text, with marks.</div>
 <article><header><h1>One &amp; two</h1></header><p><b>Some <br>text<p>three&nbsp;<i>fo</i>ur.</p><form><p>Your, name?</form>
