@@ -5,12 +5,14 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, compress, pairwise
+from itertools import chain, count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -24,17 +26,16 @@ from churnwatch.llm.tokens import byte_signs, tokenizer_file
 #: How a SentencePiece model writes a space, and the letters of Latin scripts.
 SPACE, LATIN = "▁", "A-Za-zÀ-ÖØ-öø-ɏ"
 
-#: Texts and different parts aligned at a time, parts remembered, and links whose pairs are counted together.
-BLOCK, NEW, REMEMBERED, LINKS = 64, 2_500, 100_000, 1_000_000
+#: Bytes of texts and different parts aligned at a time, parts encoded as one text, parts remembered, and links whose
+#: pairs are counted together.
+BLOCK, NEW, JOINED, REMEMBERED, LINKS = 300_000, 2_500, 100, 200_000, 1_000_000
 
-#: Parts that may follow each other in one text without changing each other's tokens, and how many do.
-WORD, WORDS = re.compile(f" [{LATIN}]+"), 100
+#: What follows a token: another of its side and group, the other side, or the next group.
+FOLLOWING = ",|;"
 
-#: What follows a token: another of its side and group, the other side, the next group, or the next part.
-FOLLOWING = ",|;\n"
-
-#: Both tokenizers start anew before a space that follows other signs, and after a word of Latin letters.
-PARTS = re.compile(rf" ?[{LATIN}]++(?!\w)|.[^ ]*(?:(?<=\s) [^ ]*)*", re.S)
+#: Both tokenizers start anew before a space that follows other signs, after a word of Latin letters, and on both sides of
+#: a line end that other signs follow.
+PARTS = re.compile(rf"\n(?=\S)| ?[{LATIN}]++(?!\w)|.[^ \n]*(?:(?:(?<=\s) |\n(?!\S))[^ \n]*)*", re.S)
 
 
 class Tokens(NamedTuple):
@@ -63,8 +64,8 @@ def linked(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return cuts, np.stack((a.ids[np.searchsorted(a.ends, cuts)], b.ids[np.searchsorted(b.ends, cuts)]), axis=1)
 
 
-def grouped(a: Tokens, b: Tokens, ends: np.ndarray, written: list[str]) -> tuple[np.ndarray, list[str]]:
-    """The common ends of both sides, and the ids between them as a line for each part, which ``ends`` bounds.
+def grouped(a: Tokens, b: Tokens, written: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The common ends of both sides, and all ids as text, by group and side.
 
     ``written`` holds each id with each sign of FOLLOWING.
     """
@@ -73,10 +74,27 @@ def grouped(a: Tokens, b: Tokens, ends: np.ndarray, written: list[str]) -> tuple
     order = np.argsort(side, kind="stable")
     ids, side = np.concatenate((a.ids, b.ids))[order], side[order]
     following = np.append(side[1:], side[-1:] + 1)
-    last = np.isin(common, ends)[side >> 1]
     sign = np.where(following == side, 0, np.where((following == side + 1) & (side % 2 == 0), 1, 2))
-    sign[(sign == 2) & last] = 3
-    return common, "".join(map(written.__getitem__, (len(FOLLOWING) * ids + sign).tolist())).split("\n")[:-1]
+    return common, written.take(pa.array(len(FOLLOWING) * ids + sign))
+
+
+def joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The large strings or binaries between each two of ``bounds`` as one."""
+    _, offsets, data = values.buffers()
+    ends = np.frombuffer(offsets, np.int64)[values.offset + bounds]
+    return pa.Array.from_buffers(values.type, len(bounds) - 1, [None, pa.py_buffer(ends), data])
+
+
+def summed(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of ``values`` between each two of ``bounds``."""
+    return np.diff(np.append(0, np.cumsum(values))[bounds])
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``limit``, by the size of each row."""
+    if len(batch):
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+        yield from (batch.slice(start, end - start) for start, end in pairwise([0, *cuts.tolist(), len(batch)]))
 
 
 class Aligner:
@@ -99,61 +117,82 @@ class Aligner:
         self._sizes_a = np.zeros(max(self._bytes_a) + 1, np.int64)
         self._sizes_a[[*self._bytes_a]] = [*map(len, self._bytes_a.values())]
         self._sizes_b = np.array([*map(len, self._bytes_b)])
-        crossed = re.compile(rf"[^{SPACE}]{SPACE}|[{LATIN}][^\w{SPACE}]")
-        self._whole = any(crossed.search(p.piece) for p in model.pieces if p.type == model.SentencePiece.NORMAL)
-        self._written = [f"{i}{sign}" for i in range(max(len(self._sizes_a), len(self._sizes_b))) for sign in FOLLOWING]
-        self._known: dict[str, tuple | None] = {}
+        crossed = re.compile(rf"[^{SPACE}]{SPACE}|[{LATIN}][^\w{SPACE}]|.\n|\n.", re.S)
+        self._uncut = any(crossed.search(p.piece) for p in model.pieces if p.type == model.SentencePiece.NORMAL)
+        self._written = pa.array([f"{i}{sign}" for i in range(max(len(self._sizes_a), len(self._sizes_b))) for sign in FOLLOWING],
+                                 pa.large_string())
+
+    def parts(self, text: str | None) -> list[str]:
+        """Parts of a text, read with a space before it, whose tokens don't depend on each other."""
+        return ([f" {text}"] if self._uncut else PARTS.findall(f" {text}")) if text else []
 
-    def _align(self, texts: list[list[str]]) -> dict[str, tuple]:
-        """Numbers of tokens, groups and links, the groups as text, and the linked ids of each part that both keep as it is.
+    def _encoded(self, texts: list[list[str]]) -> Iterator[tuple]:
+        """Parts, ids and spans by A, and ids and spans by B, of texts given as lists of parts.
 
-        Each of ``texts`` is a list of parts that are encoded together.
+        If a tokenizer changes a text, its parts are encoded one by one, and one that is changed alone is emptied.
         """
-        joined = ["".join(parts) for parts in texts]
-        found = [(parts, a.ids, a.offsets, b["ids"], b["offsets"]) for parts, a, b in zip(
-            texts, self._a.encode_batch(joined, add_special_tokens=False),
-            self._b.encode(joined, return_type="offset_mapping", return_bytes=True, num_threads=1), strict=True)]
-        same = [b"".join(map(self._bytes_a.__getitem__, f[1])) == text.encode() == b"".join(map(self._bytes_b.__getitem__, f[3]))
-                for f, text in zip(found, joined, strict=True)]
-        alone = [[part] for parts, kept in zip(texts, same, strict=True) if not kept and len(parts) > 1 for part in parts]
-        aligned = self._align(alone) if alone else {}
-        if not any(same):
-            return aligned
-        texts, ids_a, spans_a, ids_b, spans_b = zip(*compress(found, same), strict=True)
+        whole = ["".join(parts) for parts in texts]
+        for parts, text, a, b in zip(texts, whole, self._a.encode_batch(whole, add_special_tokens=False), self._b.encode(
+                whole, return_type="offset_mapping", return_bytes=True, num_threads=1), strict=True):
+            ids_a, ids_b = a.ids, b["ids"]
+            if b"".join(map(self._bytes_a.__getitem__, ids_a)) == text.encode() == b"".join(map(self._bytes_b.__getitem__, ids_b)):
+                yield parts, ids_a, a.offsets, ids_b, b["offsets"]
+            elif len(parts) > 1:
+                yield from self._encoded([[part] for part in parts])
+            else:
+                yield [""], [], [], [], []
+
+    def aligned(self, parts: list[str]) -> pa.RecordBatch:
+        """Numbers of tokens, groups and links, the groups as text, and the linked ids of each part; nothing if one side changes it."""
+        starts = [i for i, part in enumerate(parts) if i % JOINED == 0 or part[0] != " " or parts[i - 1][-1].isspace()]
+        found = self._encoded([parts[i:j] for i, j in pairwise([*starts, len(parts)])])
+        texts, ids_a, spans_a, ids_b, spans_b = zip(*found, strict=True) if parts else [()] * 5
         parts = [*chain.from_iterable(texts)]
         raw = "".join(parts).encode()
         characters = np.append(np.flatnonzero(np.frombuffer(raw, np.int8) >= -64), len(raw))  # where each starts
         before = np.cumsum([0, *map(len, parts)])
-        ends, starts = characters[before], before[np.cumsum([0, *map(len, texts[:-1])])]
+        ends, starts = characters[before], before[np.cumsum([0, *map(len, texts)])[:-1]]
         a = placed(ids_a, chain.from_iterable(spans_a), starts, characters, self._sizes_a)
         b = placed(ids_b, chain.from_iterable(spans_b), characters[starts], np.arange(len(raw) + 1), self._sizes_b)
         cuts, links = linked(a, b)
-        common, groups = grouped(a, b, ends[1:], self._written)
-        pairs, at = links.astype("<u4").tobytes(), np.searchsorted(cuts, ends, side="right").tolist()
-        counts = (np.diff(np.searchsorted(x, ends, side="right")).tolist() for x in (a.ends, b.ends, common))
-        return aligned | {part: (*n, end - start, text, pairs[8 * start:8 * end]) for part, n, (start, end), text in zip(
-            parts, zip(*counts, strict=True), pairwise(at), groups, strict=True)}
-
-    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, str, bytes]]:
-        """The same for whole texts, each read with a space before it."""
-        split = [([f" {text}"] if self._whole else PARTS.findall(f" {text}")) if text else [] for text in texts]
-        own = {*chain.from_iterable(split)}
-        new = [*(own - self._known.keys())]
-        if len(self._known) + len(new) > REMEMBERED:  # common parts are in these texts too
-            self._known = {part: self._known[part] for part in own & self._known.keys()}
-        for at in range(0, len(new), NEW):
-            words, others = [], []
-            for part in new[at:at + NEW]:
-                (words if WORD.fullmatch(part) else others).append(part)
-            together = [words[i:i + WORDS] for i in range(0, len(words), WORDS)]
-            self._known |= dict.fromkeys(new[at:at + NEW]) | self._align([*together, *([part] for part in others)])
-        for parts in split:
-            found = [self._known[part] for part in parts]
-            if not found or None in found:
-                yield 0, 0, 0, 0, "", b""
-            else:
-                *counts, groups, pairs = zip(*found, strict=True)
-                yield *map(sum, counts), ";".join(groups), b"".join(pairs)
+        common, written = grouped(a, b, self._written)
+        at_a, at_b, at_group, at_link = (np.searchsorted(x, ends, side="right") for x in (a.ends, b.ends, common, cuts))
+        pairs = pa.Array.from_buffers(pa.large_binary(), len(parts), [None, pa.py_buffer(8 * at_link), pa.py_buffer(links.astype("<u4").tobytes())])
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(np.diff(at), pa.int32()) for at in (at_a, at_b, at_group, at_link)), joined(written, at_a + at_b), pairs],
+            ["n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+
+
+class AlignedParts:
+    """Aligns texts from their parts, of which it remembers the most common ones."""
+
+    def __init__(self, aligner: Aligner):
+        self._aligner = aligner
+        self._numbers = defaultdict(count().__next__)  # of parts, which are rows of the next two
+        self._known, self._uses = aligner.aligned([]), np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the half of all parts that was met most often."""
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[:len(self._uses) // 2])
+        parts = [*self._numbers]
+        self._numbers = defaultdict(count(len(kept)).__next__, zip(map(parts.__getitem__, kept.tolist()), count()))
+        self._known, self._uses = self._known.take(pa.array(kept)), self._uses[kept] // 2
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """Numbers of tokens, groups and links, the groups as text, and the linked ids, compressed, of each text."""
+        if len(self._known) > REMEMBERED:
+            self._forget()
+        split = [*map(self._aligner.parts, texts)]
+        bounds = np.cumsum([0, *map(len, split)])
+        numbers = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(split)), np.int64, bounds[-1])
+        new = [*islice(reversed(self._numbers), len(self._numbers) - len(self._known))][::-1]
+        self._known = pa.concat_batches([self._known, *(self._aligner.aligned(new[at:at + NEW]) for at in range(0, len(new), NEW))])
+        self._uses = np.append(self._uses, np.zeros(len(new), np.int64)) + np.bincount(numbers, minlength=len(self._known))
+        *counts, groups, links = self._known.take(pa.array(numbers)).columns
+        kept = summed(counts[0].to_numpy() > 0, bounds) == np.diff(bounds)
+        groups, links = (pc.if_else(pa.array(kept), joined(c, bounds), pa.scalar("", c.type)) for c in (groups, links))
+        return [*(pa.array(summed(c.to_numpy(), bounds) * kept) for c in counts), pc.utf8_rtrim(groups, ";").cast(pa.string()),
+                pa.array([zstandard.compress(pairs.as_buffer()) for pairs in links], pa.binary())]
 
 
 @functools.cache
@@ -182,13 +221,13 @@ def aligned_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     names = [id_col, "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, memory = AlignedParts(_aligner(*paths)), pa.default_memory_pool()
         for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.slice(at, BLOCK)
-                *counts, groups, links = zip(*_aligner(*paths).align(part.column(1).to_pylist()), strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, pa.int64()) for c in counts), pa.array(groups, pa.string()),
-                     pa.array(map(zstandard.compress, links), pa.binary())], names)
+            for part in slices(batch, pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), BLOCK):
+                yield pa.RecordBatch.from_arrays([part.column(0), *known.align(part.column(1).to_pylist())], names)
+                memory.release_unused()  # Arrow would hold it
+        del known  # the worker may get another kind of task next
+        memory.release_unused()
 
     rows = docs.select(docs[id_col], docs[text_col].cast("string"))
     return rows.mapInArrow(align, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, n_a long, n_b long, n_groups long, "
@@ -202,10 +241,7 @@ def _numbered_links(rows: DataFrame) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            block_of = np.cumsum(batch.column("n_links").to_numpy()) // LINKS
-            bounds = [0, *(np.flatnonzero(np.diff(block_of)) + 1), len(batch)]
-            for start, end in pairwise(bounds) if len(batch) else ():
-                part = batch.slice(start, end - start)
+            for part in slices(batch, batch.column("n_links").to_numpy(), LINKS):
                 own = [zstandard.decompress(links.as_py()) for links in part.column(len(rest))]
                 links = np.frombuffer(b"".join(own), "<i8")
                 pairs, numbers, times = np.unique(links, return_inverse=True, return_counts=True)

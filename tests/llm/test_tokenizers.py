@@ -12,12 +12,13 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
+from churnwatch.llm import token_alignment
 from churnwatch.llm.fill_in_middle import CharacterIndex, fill_in_middle, restored
 from churnwatch.llm.piece_encoding import PieceEncoder, PieceModel, with_piece_ids, with_piece_text
 from churnwatch.llm.queries import piece_round_trip, rearranged_documents, tokenizer_alignment
-from churnwatch.llm.token_alignment import aligned_tokens, with_link_counts
+from churnwatch.llm.token_alignment import AlignedParts, Aligner, aligned_tokens, with_link_counts
 from churnwatch.llm.tokens import byte_signs, tokenizer_file
-from tests.llm.rows import documents, odd_texts
+from tests.llm.rows import documents, odd_texts, words
 
 PARTS = ["the", " ", "  ", "\n", "\r", "a", "ing", "'s", "'", "é", "龘", "😀", "́", "1", "23", ".", ",", "%%", "<|endoftext|>",
          "</s>", "<0x0A>", "　", "\xa0", "\x1c", "\x00", "_", "ß", "²", " Word", "ж"]
@@ -160,6 +161,28 @@ def test_alignment_equals_comparing_all_tokens(spark, library):
     assert {r["doc_id"]: (*(r[c] for c in COLUMNS), r["groups"]) for r in rows} == plain_alignment(texts, library)
 
 
+@pytest.fixture
+def aligner():
+    return Aligner(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def test_parts_align_as_in_their_whole_text(aligner, monkeypatch):
+    texts = [None, "", *random_texts(7, 3000), *random_texts(8, 3000, ["\n", "\r", "\t", " ", "The", " a", ".", "'", "s", "1", "▁"])]
+    by_parts = AlignedParts(aligner).align(texts)
+    monkeypatch.setattr(aligner, "parts", lambda text: [f" {text}"] if text else [])
+    assert by_parts == AlignedParts(aligner).align(texts)
+
+
+def test_common_parts_are_aligned_once(aligner, monkeypatch):
+    monkeypatch.setattr(token_alignment, "REMEMBERED", 100)
+    met, aligned = Counter(), aligner.aligned
+    monkeypatch.setattr(aligner, "aligned", lambda parts: met.update(parts) or aligned(parts))
+    known = AlignedParts(aligner)
+    for i in range(40):
+        known.align([" ".join(words(i, 60)) + i % 2 * 5 * ".\nCommon common"])
+    assert met[" common"] == met["Common"] == 1 and sum(met.values()) > 1500
+
+
 def test_alignment_of_odd_rows(spark):
     docs = documents(spark, odd_texts())
     rows = with_link_counts(aligned_tokens(docs.union(docs))).collect()
